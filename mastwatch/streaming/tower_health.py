@@ -1,0 +1,140 @@
+"""Tables that the live dashboard reads: tower status, degradation alerts and silences."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from mastwatch.functions import named
+from mastwatch.functions.aggregates import IS_DEGRADED, POOR_COUNT, merged
+from mastwatch.functions.clocks import MICROS, MINUTE, period_number, utc_date
+from mastwatch.operators.kpi import with_watermark
+from mastwatch.schemas import DOUBLE, LONG, STRING, TIMESTAMP
+from mastwatch.sinks.merge import merge
+from mastwatch.sinks.table import ByDate, Load, Table
+from mastwatch.streaming import tower_state
+from mastwatch.streaming.runner import Runner, drain
+
+_LATEST_READING = {
+    "last_publish_ts": TIMESTAMP,
+    "last_delivery_id": LONG,
+    "province": STRING,
+    "technology": STRING,
+    "latency_ms": DOUBLE,
+    "packet_loss": DOUBLE,
+    "network_quality": STRING,
+}
+
+
+def status_table(spark: SparkSession, path: str) -> Table:
+    """One row per tower: its running totals and its latest reading."""
+    totals = {"tower_id": STRING, "event_count": LONG, "poor_count": LONG}
+    return Table(spark, path, totals | _LATEST_READING)
+
+
+def alert_table(spark: SparkSession, path: str) -> Table:
+    """One row per alert; ``cleared_ts`` is null while it is open."""
+    columns = {
+        "tower_id": STRING,
+        "raised_ts": TIMESTAMP,
+        "cleared_ts": TIMESTAMP,
+        "bad_windows": LONG,
+        "worst_latency_ms": DOUBLE,
+    }
+    return Table(spark, path, columns, ByDate("raised_date", utc_date("raised_ts")))
+
+
+def silence_table(spark: SparkSession, path: str) -> Table:
+    """One row per silence; ``resumed_ts`` is null while it lasts."""
+    columns = {"tower_id": STRING, "last_seen_ts": TIMESTAMP, "resumed_ts": TIMESTAMP}
+    return Table(spark, path, columns, ByDate("last_seen_date", utc_date("last_seen_ts")))
+
+
+def start_status(events: DataFrame, table: Table, runner: Runner) -> StreamingQuery:
+    """Keep the status table current. An old event adds to the counts but is no new reading."""
+    newest = f"max(struct({', '.join(_LATEST_READING)}))"
+    reading = {name: f"{newest}.{name}" for name in _LATEST_READING}
+
+    def store(batch: DataFrame, load: Load) -> None:
+        news = batch.groupBy("tower_id").agg(
+            *named(event_count="count(*)", poor_count=POOR_COUNT, **reading)
+        )
+        table.purge()
+        merge(table, news, merged("event_count", "poor_count") | reading, load)
+
+    renamed = {"publish_ts": "last_publish_ts", "delivery_id": "last_delivery_id"}
+    readings = events.withColumnsRenamed(renamed).select("tower_id", *_LATEST_READING)
+    return runner.for_each_batch(readings, "tower_status", store)
+
+
+def start_alerts(
+    closed_kpis: DataFrame, table: Table, runner: Runner, run_length: int = 3
+) -> StreamingQuery:
+    """Raise an alert after a run of degraded windows, and clear it after a run of good ones.
+
+    ``closed_kpis`` is a stream of tower KPI rows in which no batch goes back in time.
+    """
+    changes = (
+        closed_kpis.selectExpr(
+            "tower_id",
+            "unix_micros(window_end) AS ends",
+            f"{IS_DEGRADED} AS is_bad",
+            "avg_latency_ms",
+        )
+        .groupBy("tower_id")
+        .applyInPandasWithState(
+            partial(tower_state.track_alerts, run_length=run_length),
+            tower_state.ALERT_CHANGE,
+            tower_state.ALERT_STATE,
+            "append",
+            "NoTimeout",
+        )
+        .select("*", *_as_timestamps("raised", "cleared"))
+    )
+    return _start_updates(changes, table, runner, "alerts", keys=("tower_id", "raised_ts"))
+
+
+def start_silences(
+    events: DataFrame, table: Table, runner: Runner, limit_seconds: int = 10 * MINUTE
+) -> StreamingQuery:
+    """Report a tower as soon as the watermark shows it silent, and record when it resumes."""
+    heartbeats = events.select(
+        "tower_id", "publish_ts", *named(minute=period_number("publish_ts", MINUTE))
+    ).mapInArrow(
+        tower_state.fold_heartbeats,
+        "tower_id string, publish_ts_min timestamp_ltz, publish_ts_max timestamp_ltz",
+    )
+    changes = (
+        with_watermark(heartbeats.withColumnRenamed("publish_ts_max", "publish_ts"))
+        .select("*", *named(first="unix_micros(publish_ts_min)", last="unix_micros(publish_ts)"))
+        .drop("publish_ts_min")
+        .groupBy("tower_id")
+        .applyInPandasWithState(
+            partial(tower_state.track_silence, limit=limit_seconds * MICROS),
+            tower_state.SILENCE_CHANGE,
+            tower_state.SILENCE_STATE,
+            "append",
+            "EventTimeTimeout",
+        )
+        .select("*", *_as_timestamps("last_seen", "resumed"))
+    )
+    return _start_updates(changes, table, runner, "silences", keys=("tower_id", "last_seen_ts"))
+
+
+def _as_timestamps(*names: str) -> list:
+    return named(**{f"{name}_ts": f"timestamp_micros({name})" for name in names})
+
+
+def _start_updates(
+    changes: DataFrame, table: Table, runner: Runner, name: str, keys: tuple[str, ...]
+) -> StreamingQuery:
+    """Merge changed rows into a table whose other columns only ever grow or get filled in."""
+    greatest = {column: f"max({column})" for column in table.columns if column not in keys}
+
+    def store(batch: DataFrame, load: Load) -> None:
+        if table.version().has(load):
+            drain(batch)
+        table.purge()
+        merge(table, batch, greatest, load)
+
+    return runner.for_each_batch(changes.select(*table.columns), name, store)

@@ -1,0 +1,88 @@
+"""The per-tower state machines behind alerts and silences.
+
+They see at most a few rows per tower and minute, never single events. This module imports nothing
+else of the package and is sent along with the tasks, so executors need not have it installed.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Times are microseconds since the epoch.
+ALERT_STATE = "streak long, raised long, bad_windows long, worst_latency_ms double"
+ALERT_CHANGE = "tower_id string, raised long, cleared long, bad_windows long, worst_latency_ms double"
+SILENCE_STATE = "last_seen long, is_reported boolean, waiting array<array<long>>"
+SILENCE_CHANGE = "tower_id string, last_seen long, resumed long"
+
+
+def track_alerts(
+    key: tuple[str], frames: Iterable[pd.DataFrame], state: GroupState, run_length: int
+) -> Iterator[pd.DataFrame]:
+    """Follow a tower through newly closed windows, and emit each alert that they touch.
+
+    ``streak`` counts the latest windows that speak against the present condition: bad ones while no
+    alert is open, good ones while one is.
+    """
+    streak, raised, bad_windows, worst = state.get if state.exists else (0, None, 0, 0.0)
+    windows = pd.concat(frames).sort_values("ends")[["ends", "is_bad", "avg_latency_ms"]]
+    changes = []
+    for ends, is_bad, latency in windows.itertuples(index=False, name=None):
+        streak = streak + 1 if is_bad == (raised is None) else 0
+        bad_windows, worst = bad_windows + is_bad, max(worst, latency)
+        if streak == run_length and raised is None:
+            streak, raised, bad_windows, worst = 0, ends, 1, latency
+        elif streak == run_length:
+            changes.append((*key, raised, ends, bad_windows, worst))
+            streak, raised = 0, None
+    if raised is not None:
+        changes.append((*key, raised, None, bad_windows, worst))
+    state.update((streak, raised, bad_windows, worst))
+    if changes:
+        yield pd.DataFrame(changes, dtype=object)
+
+
+def fold_heartbeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce one input partition to the first and last ``publish_ts`` per tower and minute."""
+    if batches := list(batches):
+        minutes = pa.Table.from_batches(batches).group_by(["tower_id", "minute"], use_threads=False)
+        spans = minutes.aggregate([("publish_ts", "min"), ("publish_ts", "max")])
+        yield from spans.select(["tower_id", "publish_ts_min", "publish_ts_max"]).to_batches()
+
+
+def track_silence(
+    key: tuple[str], frames: Iterable[pd.DataFrame], state: GroupState, limit: int
+) -> Iterator[pd.DataFrame]:
+    """Emit a tower's silences of more than ``limit`` as they begin and again as they end.
+
+    Heartbeats wait until the watermark reaches them, as an earlier one may still come. A timeout
+    brings the tower back when the next of them is due, or when it has been quiet for too long.
+    """
+    last_seen, is_reported, waiting = state.get if state.exists else (None, False, [])
+    watermark = state.getCurrentWatermarkMs() * 1000
+    arrived = [span for frame in frames for span in frame[["first", "last"]].to_numpy().tolist()]
+    spans = sorted([*waiting, *arrived])
+    changes = []
+    for first, last in (span for span in spans if span[0] <= watermark):
+        if is_reported or (last_seen is not None and first - last_seen > limit):
+            changes.append((*key, last_seen, first))
+        last_seen, is_reported = last if last_seen is None else max(last_seen, last), False
+
+    waiting = [span for span in spans if span[0] > watermark]
+    wake_after = [waiting[0][0] - 1] if waiting else []
+    if last_seen is not None and not is_reported:
+        is_reported = watermark - last_seen > limit
+        if is_reported:
+            changes.append((*key, last_seen, None))
+        else:
+            wake_after.append(last_seen + limit)
+    state.update((last_seen, is_reported, waiting))
+    if wake_after:
+        state.setTimeoutTimestamp(min(wake_after) // 1000)
+    if changes:
+        yield pd.DataFrame(changes, dtype=object)
