@@ -11,7 +11,7 @@ from mastwatch.operators.events import once_per_message
 from mastwatch.operators.ordering import top_n
 from mastwatch.session import pinned
 
-_SKETCH_GROUPS = 256
+_SKETCH_GROUPS = 100
 
 
 def tower_subscribers(events: DataFrame) -> DataFrame:
@@ -64,21 +64,22 @@ def rolling_reach(summaries: DataFrame, days: int = 7) -> DataFrame:
 def heavy_subscribers(events: DataFrame, share: float = 0.002) -> DataFrame:
     """Every subscriber with ``share`` of all events, and none with less than half of that.
 
-    A frequent-items sketch errs by at most 3.5 / capacity of the total, here under a quarter of
-    ``share``, so cutting halfway between the two limits is safe. The tasks' sketches are merged in
-    two steps to keep the last task small.
+    Each part of the input is read into a frequent-items sketch, and the parts' leading items are
+    added up. What a sketch errs by and what its list leaves out come to less than a quarter of
+    ``share``, so cutting halfway between the two limits is safe.
     """
-    candidates, capacity = round(2 / share), round(20 / share)
-    sketches = events.groupBy(*named(part=f"spark_partition_id() % {_SKETCH_GROUPS}")).agg(
-        *named(events="count(*)", sketch=f"approx_top_k_accumulate(subscriber_id, {capacity})")
+    listed, capacity = round(10 / share), round(40 / share)
+    parts = pinned(
+        events.groupBy(*named(part=f"spark_partition_id() % {_SKETCH_GROUPS}")).agg(
+            *named(events="count(*)", leaders=f"approx_top_k(subscriber_id, {listed}, {capacity})")
+        )
     )
     return (
-        sketches.agg(
-            *named(total_count="sum(events)", sketch=f"approx_top_k_combine(sketch, {capacity})")
-        )
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "total_count")
-        .where(f"count >= {0.75 * share} * total_count")
-        .toDF("subscriber_id", "event_estimate", "total_count")
+        parts.selectExpr("inline(leaders)")
+        .groupBy(*named(subscriber_id="item"))
+        .agg(*named(event_estimate="sum(count)"))
+        .withColumn("total_count", parts.agg(F.sum("events")).scalar())
+        .where(f"event_estimate >= {0.75 * share} * total_count")
     )
 
 

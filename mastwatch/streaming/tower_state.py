@@ -44,7 +44,7 @@ def track_alerts(
         changes.append((*key, raised, None, bad_windows, worst))
     state.update((streak, raised, bad_windows, worst))
     if changes:
-        yield pd.DataFrame(changes, dtype=object)
+        yield _frame(changes, ALERT_CHANGE)
 
 
 def fold_heartbeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,4 +85,9 @@ def track_silence(
     if wake_after:
         state.setTimeoutTimestamp(min(wake_after) // 1000)
     if changes:
-        yield pd.DataFrame(changes, dtype=object)
+        yield _frame(changes, SILENCE_CHANGE)
+
+
+def _frame(rows: list[tuple], schema: str) -> pd.DataFrame:
+    names = [field.split()[0] for field in schema.split(",")]
+    return pd.DataFrame(rows, columns=names, dtype=object)
