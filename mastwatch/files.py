@@ -16,6 +16,11 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system and not through a service."""
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self, name: str = "") -> bool:
         """Whether a file or folder has that name."""
         return self._system.exists(self._resolve(name))

@@ -13,7 +13,7 @@ MICROS = 1_000_000
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 # The accepted subset of ISO 8601. Spark's own cast is laxer: it also takes "2025" or "18:00:00".
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_DATE = r"\d\d\d\d-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
 _ZONE = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 _TIMESTAMP_PATTERN = rf"\A{_DATE}(?:[T ]{_TIME}(?:{_ZONE})?)?\z"
@@ -21,7 +21,8 @@ _TIMESTAMP_PATTERN = rf"\A{_DATE}(?:[T ]{_TIME}(?:{_ZONE})?)?\z"
 
 def is_timestamp(text: str) -> str:
     """Whether the text is a real date, alone or with a time of day and perhaps a zone."""
-    return f"({text} RLIKE r'{_TIMESTAMP_PATTERN}' AND {_written_date(text)} IS NOT NULL)"
+    is_real_date = f"coalesce({_written_date(text)} >= DATE'0001-01-01', false)"
+    return f"({text} RLIKE r'{_TIMESTAMP_PATTERN}' AND {is_real_date})"
 
 
 def instant(text: str) -> str:
@@ -79,4 +80,5 @@ def midnight_of(date: str) -> str:
 
 
 def _written_date(text: str) -> str:
-    return f"try_cast(substr({text}, 1, 10) AS DATE)"
+    """The cast stops reading where the time of day begins."""
+    return f"try_cast({text} AS DATE)"

@@ -10,22 +10,27 @@ def let_last_key_win(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def members(text: str) -> str:
-    """The top-level keys and VARIANT values of the text; null unless it is exactly one object.
+def ends_at_first_brace(text: str) -> str:
+    """Whether only white space follows the first closing brace, so nothing trails an object."""
+    body = rf"if(endswith({text}, '}}'), {text}, rtrim(' \t\r\n', {text}))"
+    all_but_last = f"string(substr(binary({body}), 1, octet_length({body}) - 1))"
+    return f"(NOT contains({all_but_last}, '}}'))"
+
+
+def is_one_value(text: str) -> str:
+    """Whether the text is exactly one standard JSON value.
 
     Spark stops reading after the first value and overlooks whatever follows. So the text is read
     as the head of an array whose second item is the text's own digest. No text can contain that,
     hence it comes second only if one value and nothing else precedes it.
     """
     sealed = f"""try_parse_json(concat('[', {text}, ',"', md5({text}), '"]'))"""
-    return f"""transform(array({sealed}), sealed -> CASE
-        WHEN try_variant_get(sealed, '$[1]', 'string') = md5({text})
-        THEN try_variant_get(sealed, '$[0]', 'map<string, variant>') END)[0]"""
+    return f"(try_variant_get({sealed}, '$[1]', 'string') <=> md5({text}))"
 
 
-def ends_at_first_brace(text: str) -> str:
-    """Whether the first closing brace is the last character, so nothing can trail the object."""
-    return f"octet_length(substring_index({text}, '}}', 1)) = octet_length({text}) - 1"
+def members(text: str) -> str:
+    """The keys and VARIANT values of the object with which the text starts; null if there is none."""
+    return f"try_variant_get(try_parse_json({text}), '$', 'map<string, variant>')"
 
 
 def json_type(variant: str) -> str:
@@ -35,6 +40,11 @@ def json_type(variant: str) -> str:
         'OBJECT', 'object', 'ARRAY', 'array', 'number')"""
 
 
+def is_number_or_null(variant: str) -> str:
+    """Whether a value is a JSON number, a JSON null or absent."""
+    return f"coalesce(schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE|VOID)', true)"
+
+
 def other_members(text: str, known_keys: Sequence[str]) -> str:
     """The JSON text of the members besides the known ones; null if there are none.
 
@@ -42,7 +52,6 @@ def other_members(text: str, known_keys: Sequence[str]) -> str:
     spares most messages a second parse.
     """
     commas = f"octet_length({text}) - octet_length(replace({text}, ','))"
-    parsed = f"try_cast(try_parse_json({text}) AS MAP<STRING, VARIANT>)"
-    others = f"to_json(map_filter({parsed}, (key, value) -> key NOT IN {tuple(known_keys)}))"
+    others = f"to_json(map_filter({members(text)}, (key, value) -> key NOT IN {tuple(known_keys)}))"
     return f"""CASE WHEN {commas} >= {len(known_keys)}
         THEN get(array_remove(array({others}), '{{}}'), 0) END"""

@@ -1,37 +1,18 @@
 """Merges the small files that streaming appends leave behind. It can run beside the live job."""
 
+import math
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Row
 
 from mastwatch.functions import named
-from mastwatch.functions.numeric import ceil_div
-from mastwatch.session import concurrently
+from mastwatch.schemas import DATE, LONG
+from mastwatch.session import concurrently, from_records
 from mastwatch.sinks.table import Table, VerificationError, date_of
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
-def file_census(table: Table, folders: list[str] | None = None) -> DataFrame:
-    """Per date: its files and bytes, and its rows with a checksum that ignores their order."""
-    nulls = ", ".join(f"{name} IS NULL" for name in table.columns)
-    digest = f"xxhash64({', '.join(table.columns)}, {nulls})"
-    return (
-        table.scan(folders)
-        .groupBy(table.partition.column, "_metadata.file_path", "_metadata.file_size")
-        .agg(*named(rows="count(*)", checksum=f"sum(shiftright({digest}, 32))"))
-        .groupBy(table.partition.column)
-        .agg(
-            *named(
-                files="count(*)",
-                bytes="sum(file_size)",
-                rows="sum(rows)",
-                checksum="sum(CAST(checksum AS DECIMAL(19, 0)))",
-            )
-        )
-    )
-
-
 def compact(
     table: Table, dates: Collection[str] | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
@@ -42,22 +23,49 @@ def compact(
     """
     date = table.partition.column
     folders = table.folders(dates)
-    wanted = named(wanted=ceil_div("bytes", target_bytes))
-    before = file_census(table, folders).select("*", *wanted).collect()
-    crowded = {str(row[date]): row for row in before if row.files > row.wanted}
+    before = _census(table, folders)
+    wanted = {day: math.ceil(row.bytes / target_bytes) for day, row in before.items()}
+    crowded = {day: row for day, row in before.items() if row.files > wanted[day]}
 
     def rewrite(day: str) -> list[str]:
         rows = table.scan([name for name in folders if date_of(name) == day])
-        return table.stage(rows.coalesce(crowded[day].wanted))
+        return table.stage(rows.coalesce(wanted[day]))
 
     staged = [name for names in concurrently(table.spark, rewrite, crowded) for name in names]
-    after = {str(row[date]): row for row in file_census(table, staged).collect()}
+    after = _census(table, staged)
     if _content(after) != _content(crowded):
         raise VerificationError("the compacted files don't hold the same rows as the old ones")
     table.commit(staged, retire=[name for name in folders if date_of(name) in crowded])
 
-    report = [(row[date], row.files, after.get(str(row[date]), row).files) for row in before]
-    return table.spark.createDataFrame(report, f"{date} date, files_before long, files_after long")
+    report = [
+        {date: row[date], "files_before": row.files, "files_after": after.get(day, row).files}
+        for day, row in before.items()
+    ]
+    return from_records(table.spark, report, {date: DATE, "files_before": LONG, "files_after": LONG})
+
+
+def _census(table: Table, folders: list[str]) -> dict[str, Row]:
+    """Per date: its files and bytes, and its rows with a checksum that ignores their order."""
+    if not folders:
+        return {}
+    date = table.partition.column
+    nulls = ", ".join(f"{name} IS NULL" for name in table.columns)
+    digest = f"xxhash64({', '.join(table.columns)}, {nulls})"
+    dates = (
+        table.scan(folders)
+        .groupBy(date, "_metadata.file_path", "_metadata.file_size")
+        .agg(*named(rows="count(*)", checksum=f"sum(shiftright({digest}, 32))"))
+        .groupBy(date)
+        .agg(
+            *named(
+                files="count(*)",
+                bytes="sum(file_size)",
+                rows="sum(rows)",
+                checksum="sum(CAST(checksum AS DECIMAL(19, 0)))",
+            )
+        )
+    )
+    return {str(row[date]): row for row in dates.collect()}
 
 
 def _content(census: dict[str, Row]) -> dict[str, tuple]:

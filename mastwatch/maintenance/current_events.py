@@ -7,7 +7,7 @@ from mastwatch.functions import named
 from mastwatch.operators.joins import Lookup
 from mastwatch.operators.ordering import top_n
 from mastwatch.schemas import GOLD_EVENTS, LONG, STRING, TIMESTAMP
-from mastwatch.session import pinned, spooled
+from mastwatch.session import pinned
 from mastwatch.sinks.lake import BY_PUBLISH_DATE
 from mastwatch.sinks.table import Table
 
@@ -28,22 +28,26 @@ def current_events_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, CURRENT_EVENTS, BY_PUBLISH_DATE)
 
 
-def upsert_events(table: Table, events: DataFrame, origin: str) -> None:
-    """Insert the events with a new id, and let newer versions replace the stored ones.
-
-    Only ids and revisions of the stored table are compared, and only dates that lose a row are
-    rewritten. Offering the same events again writes nothing.
-    """
+def newest_versions(events: DataFrame, origin: str) -> DataFrame:
+    """One row per ``event_id`` of the events, in the table's columns."""
     if "delivery_id" not in events.columns:
         events = events.select("*", *named(delivery_id="bigint(NULL)"))
     offered = events.withColumn("origin", F.lit(origin)).select(*CURRENT_EVENTS)
-    newest = top_n(offered, ["event_id"], [F.expr(_REVISION).desc()], 1).drop("place")
+    return top_n(offered, ["event_id"], [F.expr(_REVISION).desc()], 1).drop("place")
+
+
+def upsert_events(table: Table, newest: DataFrame) -> None:
+    """Merge :func:`newest_versions` in: insert new ids, and let newer versions replace stored ones.
+
+    Only ids and revisions of the stored table are compared, and only dates that lose a row are
+    rewritten. Offering the same rows again writes nothing. They are read twice, so store them first
+    if they are costly to compute.
+    """
     folders = table.folders()
     if not folders:
         table.append(newest)
         return
 
-    newest = spooled(newest)
     stored = table.scan(folders).select("event_id", "publish_date", *named(stored=_REVISION))
     winners = pinned(
         newest.select("event_id", *named(offered=_REVISION))

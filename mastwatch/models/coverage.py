@@ -1,11 +1,14 @@
 """What service to expect from signal, technology, place and time alone.
 
-Both models have two parts. A regression on hashed features learns what holds across the network, in
-a fixed size however many technologies or provinces appear. A table of corrections then learns how
-each tower differs, in and out of peak hours; it shrinks towards zero where events are few.
+Both models have two parts. A regression learns what holds across the network. It is fitted to one
+weighted row per set of conditions, with hashed features, so its cost and size don't grow with the
+events. A table of corrections then learns how each tower differs, in and out of peak hours; those
+shrink towards zero where events are few.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -19,15 +22,15 @@ from mastwatch.models.logistic import fit_chance
 from mastwatch.operators.events import once_per_message
 from mastwatch.operators.joins import Lookup
 from mastwatch.operators.periods import hold_out
-from mastwatch.session import spooled
+from mastwatch.session import pinned, spooled
 
-_CONDITIONS = ("signal_strength_dbm", "technology", "tower_id", "province", "hour", "is_peak_hour")
+_CONDITIONS = ["technology", "province", "hour", "whole_dbm"]
 _SITE = ["tower_id", "is_peak_hour"]
 _PRIOR_EVENTS = 10
 _FEATURES = {
-    "signal": "(signal_strength_dbm + 80) / 10",
-    "signal_squared": "pow((signal_strength_dbm + 80) / 10, 2)",
-    "band": "concat(technology, ' at ', floor(signal_strength_dbm / 5))",
+    "signal": "(whole_dbm + 80) / 10",
+    "signal_squared": "pow((whole_dbm + 80) / 10, 2)",
+    "band": "concat(technology, ' at ', floor(whole_dbm / 5))",
     "hour_of_day": "string(hour)",
 }
 
@@ -41,15 +44,15 @@ class DownloadModel:
 
     @classmethod
     def fit(cls, events: DataFrame) -> "DownloadModel":
-        """Learn on a logarithmic scale, with median corrections, so that outages weigh little."""
-        examples = _with_features(events).select("*", *named(label="log1p(download_mb)"))
-        trainer = LinearRegression(regParam=0.001, solver="normal")
+        """Learn on a logarithmic scale. Residuals are clipped, so that outages weigh little."""
+        examples = _examples(events, label="avg(log1p(download_mb))")
+        trainer = LinearRegression(regParam=0.001, solver="normal", weightCol="weight")
         regression = None if examples.isEmpty() else trainer.fit(examples)
-        trust = f"count(*) / (count(*) + {_PRIOR_EVENTS})"
+        residual = "least(greatest(log1p(download_mb) - prediction, -0.4), 0.4)"
         corrections = (
-            _regress(regression, examples)
+            _with_score(events, partial(_regress, regression), "prediction")
             .groupBy(*_SITE)
-            .agg(*named(correction=f"percentile_approx(label - prediction, 0.5, 200) * {trust}"))
+            .agg(*named(correction=f"sum({residual}) / (count(*) + {_PRIOR_EVENTS})"))
         )
         return cls(regression, corrections)
 
@@ -68,7 +71,7 @@ class DownloadModel:
 
     def predict(self, events: DataFrame) -> DataFrame:
         """Add ``predicted_download_mb``. A tower not seen in training gets no correction."""
-        scored = _regress(self.regression, _with_features(events))
+        scored = _with_score(events, partial(_regress, self.regression), "prediction")
         predicted = "greatest(expm1(prediction + coalesce(correction, 0)), 0)"
         corrected = Lookup(self.corrections, _SITE).attach(scored, "left")
         return corrected.select(*events.columns, *named(predicted_download_mb=predicted))
@@ -85,27 +88,47 @@ def download_holdout(events: DataFrame, model_path: str) -> DataFrame:
 def poor_quality_holdout(events: DataFrame) -> DataFrame:
     """The chance of Poor service for each event of the latest seven publish dates."""
     earlier, held_out = _split(events.select("*", *named(is_poor=IS_POOR)), "is_poor")
-    examples = _with_features(earlier)
-    with_chance = fit_chance(examples, "is_poor", penalty=0.001)
-    # One Newton step on each tower's log odds; an even chance weighs a quarter per event.
+    with_chance = fit_chance(_examples(earlier, "is_poor"), "is_poor", 0.001, weight="weight")
+    # One damped Newton step on each tower's log odds. An even chance weighs a quarter per event.
     step = f"sum(int(is_poor) - chance) / (sum(chance * (1 - chance)) + {_PRIOR_EVENTS / 4})"
-    corrections = with_chance(examples).groupBy(*_SITE).agg(*named(odds=f"exp(2 * tanh({step} / 2))"))
-    corrected = "coalesce(chance * odds / (chance * odds + 1 - chance), chance)"
+    corrections = (
+        _with_score(earlier, with_chance, "chance")
+        .groupBy(*_SITE)
+        .agg(*named(odds=f"exp(2 * tanh({step} / 2))"))
+    )
+    corrected = "coalesce(chance * odds / (chance * odds + (1 - chance)), chance)"
     return (
         Lookup(corrections, _SITE)
-        .attach(with_chance(_with_features(held_out)), "left")
-        .select("message_id", "is_poor", *named(poor_probability=f"least({corrected}, 1)"))
+        .attach(_with_score(held_out, with_chance, "chance"), "left")
+        .select("message_id", "is_poor", *named(poor_probability=corrected))
     )
 
 
 def _split(events: DataFrame, outcome: str) -> tuple[DataFrame, DataFrame]:
-    return hold_out(spooled(once_per_message(events, "publish_ts", *_CONDITIONS, outcome)))
+    known = ("publish_ts", "technology", "province", "hour", "signal_strength_dbm", *_SITE)
+    return hold_out(spooled(once_per_message(events, *known, outcome)))
+
+
+def _with_conditions(events: DataFrame) -> DataFrame:
+    return events.withColumn("whole_dbm", F.rint("signal_strength_dbm"))
+
+
+def _examples(events: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
+    groups = _with_conditions(events).groupBy(*_CONDITIONS, *keys)
+    return pinned(_with_features(groups.agg(*named(weight="count(*)", **aggregates))))
+
+
+def _with_score(events: DataFrame, score: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """Score each set of conditions once, and look the events' scores up."""
+    events = _with_conditions(events)
+    scores = score(_with_features(events.select(*_CONDITIONS).distinct()))
+    return Lookup(scores.select(*_CONDITIONS, name), _CONDITIONS).attach(events)
 
 
-def _with_features(events: DataFrame) -> DataFrame:
+def _with_features(conditions: DataFrame) -> DataFrame:
     inputs = [*_FEATURES, "technology", "province"]
     hasher = FeatureHasher(numFeatures=512, inputCols=inputs, outputCol="features")
-    return hasher.transform(events.select("*", *named(**_FEATURES)))
+    return hasher.transform(conditions.select("*", *named(**_FEATURES)))
 
 
 def _regress(regression: LinearRegressionModel | None, examples: DataFrame) -> DataFrame:

@@ -7,17 +7,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.functions import named
+
 
 def fit_chance(
-    examples: DataFrame, outcome: str, penalty: float
+    examples: DataFrame, outcome: str, penalty: float, weight: str = "1"
 ) -> Callable[[DataFrame], DataFrame]:
     """Learn a boolean outcome from ``features``; the result adds its ``chance`` to other rows.
 
     If the examples don't show both outcomes, every row gets their smoothed rate.
     """
-    total, positive = examples.selectExpr("count(*)", f"count_if({outcome})").first()
+    labelled = examples.select("features", *named(label=f"double({outcome})", weight=weight))
+    total, positive = labelled.selectExpr("sum(weight)", "sum(weight * label)").fillna(0).first()
     if positive in (0, total):
         return lambda rows: rows.withColumn("chance", F.lit((positive + 1) / (total + 2)))
-    trainer = LogisticRegression(regParam=penalty, tol=1e-4)
-    model = trainer.fit(examples.selectExpr("features", f"double({outcome}) AS label"))
-    return lambda rows: model.transform(rows).withColumn("chance", vector_to_array("probability")[1])
+    model = LogisticRegression(regParam=penalty, tol=1e-4, weightCol="weight").fit(labelled)
+    chance = vector_to_array("probability")[1]
+    return lambda rows: model.transform(rows).withColumn("chance", chance)

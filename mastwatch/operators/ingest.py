@@ -1,6 +1,6 @@
 """From message bytes to typed event fields. No payload, however broken, fails a task."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions import json_text, named
@@ -39,24 +39,22 @@ def parse(decoded: DataFrame) -> DataFrame:
     parse; only those with an error, nested objects or trailing characters get a second look.
     """
     json_text.let_last_key_win(decoded.sparkSession)
-    last_measures_are_numbers = f"""forall(
-        map_entries({json_text.members("message")}),
-        member -> member.key NOT IN {MEASURES}
-            OR {json_text.json_type("member.value")} IN ('number', 'null'))"""
-    status = f"""CASE
+    members = json_text.members("message")
+    has_right_types = [json_text.is_number_or_null(f"{members}['{name}']") for name in MEASURES]
+    is_parsed = f"""CASE
+        WHEN typed IS NULL THEN false
+        WHEN typed.unread IS NULL AND {json_text.ends_at_first_brace("message")} THEN true
+        WHEN NOT {json_text.is_one_value("message")} THEN false
+        WHEN typed.unread IS NULL THEN true
+        ELSE {members} IS NOT NULL AND {" AND ".join(has_right_types)} END"""
+    status = """CASE
+        WHEN fields IS NOT NULL THEN 'parsed'
         WHEN message IS NULL THEN 'bad_encoding'
-        WHEN typed.unread IS NULL AND {json_text.ends_at_first_brace("message")} THEN 'parsed'
-        WHEN {last_measures_are_numbers} THEN 'parsed'
         ELSE 'malformed' END"""
-    fields = {
-        field: f"if(status = 'parsed', typed.{key}, NULL)"
-        for field, key in zip(EVENT, PAYLOAD_KEYS, strict=True)
-    }
-    typed = _computed_once(decoded, "typed", F.from_json("message", _PAYLOAD, _STANDARD_JSON))
-    judged = _computed_once(typed, "status", F.expr(status))
-    return judged.select(*decoded.columns, "status", *named(**fields))
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, or pushdown would copy it into every later predicate."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    fields = {name: f"fields.{key}" for name, key in zip(EVENT, PAYLOAD_KEYS, strict=True)}
+    # The generator is a fence: without it, pushdown copies the parse into every later predicate.
+    return (
+        decoded.withColumn("typed", F.from_json("message", _PAYLOAD, _STANDARD_JSON))
+        .selectExpr("*", f"explode(array(if({is_parsed}, typed, NULL))) AS fields")
+        .select(*decoded.columns, *named(status=status, **fields))
+    )

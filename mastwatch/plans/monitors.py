@@ -8,11 +8,10 @@ from mastwatch.models.outliers import fit_download_lines, score_downloads
 from mastwatch.operators.events import refine
 from mastwatch.operators.kpi import tower_kpi
 from mastwatch.session import spooled, work_folder
-from mastwatch.sinks.lake import BY_PUBLISH_DATE
 from mastwatch.sinks.table import Table
 from mastwatch.sources.messages import Inbox
 from mastwatch.sources.tables import history, live_stream, message_stream, messages, stream_table
-from mastwatch.streaming import dedup, monitors, tower_health
+from mastwatch.streaming import alerts, dedup, monitors, silences, status
 from mastwatch.streaming.runner import Runner, await_all
 
 
@@ -37,40 +36,37 @@ def stream_event_time_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's events without redeliveries and retries; an id is remembered for an hour."""
     folder, runner = _workplace(spark, "dedup")
-    kept = Table(spark, f"{folder}/events", dedup.KEPT_EVENTS, BY_PUBLISH_DATE)
-    seen = Table(spark, f"{folder}/seen", dedup.SEEN_IDS)
+    table = dedup.unique_events_table(spark, f"{folder}/events")
     inbox = Inbox(spark, f"{folder}/inbox")
     for _ in inbox.deliver_in_order(messages(spark, data_dir), HOUR):
-        await_all(dedup.start_dedup(refine(inbox.stream()), kept, seen, runner))
-    return kept.read()
+        await_all(dedup.start_dedup(refine(inbox.stream()), table, runner))
+    return table.read()
 
 
 def stream_tower_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tower's latest reading and running totals, updated after every half hour's arrivals."""
     folder, runner = _workplace(spark, "tower_status")
-    status = tower_health.status_table(spark, f"{folder}/status")
+    table = status.status_table(spark, f"{folder}/status")
     inbox = Inbox(spark, f"{folder}/inbox")
     for _ in inbox.deliver_in_order(messages(spark, data_dir), 30 * MINUTE):
-        await_all(tower_health.start_status(refine(inbox.stream()), status, runner))
-    return status.read().drop("last_delivery_id")
+        await_all(status.start_status(refine(inbox.stream()), table, runner))
+    return table.read().drop("last_delivery_id")
 
 
 def stream_degradation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts raised after three bad minutes of a tower in a row, and cleared after three good."""
     folder, runner = _workplace(spark, "alerts")
-    alerts = tower_health.alert_table(spark, f"{folder}/alerts")
-    await_all(runner.append_files(tower_kpi(live_stream(spark, data_dir)), "kpi", f"{folder}/kpi"))
-    closed = spark.readStream.schema(schemas.struct(schemas.GOLD_TOWER_KPI)).parquet(f"{folder}/kpi")
-    await_all(tower_health.start_alerts(closed, alerts, runner))
-    return alerts.read()
+    table = alerts.alert_table(spark, f"{folder}/alerts")
+    await_all(alerts.start_alerts(tower_kpi(live_stream(spark, data_dir)), table, runner))
+    return table.read()
 
 
 def stream_silent_towers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times at which towers stopped sending for over ten minutes, and when they resumed."""
     folder, runner = _workplace(spark, "silences")
-    silences = tower_health.silence_table(spark, f"{folder}/silences")
-    await_all(tower_health.start_silences(live_stream(spark, data_dir), silences, runner))
-    return silences.read()
+    table = silences.silence_table(spark, f"{folder}/silences")
+    await_all(silences.start_silences(live_stream(spark, data_dir), table, runner))
+    return table.read()
 
 
 def stream_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,15 +83,19 @@ def faulty_senders(rows: DataFrame, min_rows: int = 30) -> DataFrame:
 def duplicate_audit(events: DataFrame) -> DataFrame:
     """The event ids that occur more than once, as redeliveries, retries or conflicts.
 
-    Rows are folded into messages, messages into versions and versions into ids. Each step combines
+    A first pass over eight-byte digests of the ids picks out the few rows worth a close look. Those
+    are folded into messages, messages into versions and versions into ids. Each step combines
     within tasks first, so an id shared by a great many events is no burden.
     """
+    events = events.withColumn("digest", F.xxhash64("event_id"))
+    repeated = events.groupBy("digest").count().where("count > 1").select("digest")
+    suspects = Lookup(repeated, ["digest"]).attach(events, "left_semi")
     folded = {
         "row_count": "sum(row_count)",
         "first_publish_ts": "min(first_publish_ts)",
         "last_publish_ts": "max(last_publish_ts)",
     }
-    messages = events.groupBy("message_id", *EVENT).agg(
+    messages = suspects.groupBy("message_id", *EVENT).agg(
         *named(
             row_count="count(*)",
             first_publish_ts="min(publish_ts)",
@@ -164,6 +168,7 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
         AND json_type = if(json_key IN {MEASURES}, 'number', 'string')"""
     return (
         decode(messages)
+        .where(f"{json_text.ends_at_first_brace('message')} OR {json_text.is_one_value('message')}")
         .selectExpr("publish_ts", f"explode({json_text.members('message')}) AS (json_key, value)")
         .groupBy("json_key", *named(json_type=json_text.json_type("value")))
         .agg(

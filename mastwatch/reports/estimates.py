@@ -89,7 +89,7 @@ def stratified_sample(events: DataFrame, size: int = 20, seed: int = 0) -> DataF
     The messages with the least hashes are drawn, so the draw doesn't depend on the input's order.
     """
     stratum = ["tower_id", "network_quality"]
-    messages = pinned(once_per_message(events, *stratum, "publish_ts", "latency_ms"))
+    messages = once_per_message(events, *stratum, "publish_ts", "latency_ms")
     sizes = messages.groupBy(*stratum).agg(*named(stratum_size="count(*)"))
     drawn = top_n(messages, stratum, [F.xxhash64(F.lit(seed), "message_id"), "message_id"], size)
     slot = f"row_number() OVER (PARTITION BY {', '.join(stratum)} ORDER BY message_id)"

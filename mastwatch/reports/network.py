@@ -10,6 +10,7 @@ from mastwatch.operators.kpi import kpi_by, with_means
 from mastwatch.operators.ordering import order_statistics, percentile
 from mastwatch.schemas import TIME_SLOT
 
+_CUBE_FILTERS = ("province", "technology", "is_peak_hour")
 _MERGED_KPI = merged(*KPI_SUM_COLUMNS) | {"poor_share": "sum(poor_count) / sum(event_count)"}
 
 
@@ -67,35 +68,20 @@ def kpi_cube(events: DataFrame) -> DataFrame:
     """KPIs and exact subscriber counts by date, province, technology and peak, with all subtotals.
 
     A null dimension stands for all of its values. Events are reduced to the finest cells before
-    anything is multiplied by the 16 subtotals. Each subscriber's cells, however many events they
-    stand for, then meet in one task, so the sixteenfold rows are counted off without a shuffle.
+    anything is multiplied by the 16 subtotals.
     """
-    dimensions = ("event_date", "province", "technology", "is_peak_hour")
-    subsets = f"explode(sequence(0, {2 ** len(dimensions) - 1})) AS subset"
-    kept = [f"if(getbit(subset, {n}) = 1, {d}, NULL) AS {d}" for n, d in enumerate(dimensions)]
-    dated = events.select("*", *named(event_date=clocks.utc_date("timestamp")))
-
     kpis = with_means(
-        dated.groupBy(*dimensions)
+        events.groupBy(*named(event_date=clocks.utc_date("timestamp")), *_CUBE_FILTERS)
         .agg(*named(**kpi_sums(), poor_count=POOR_COUNT))
-        .selectExpr("*", subsets)
-        .selectExpr(*kept, *KPI_SUM_COLUMNS, "poor_count")
-        .groupBy(*dimensions)
+        .cube("event_date", *_CUBE_FILTERS)
         .agg(*named(**_MERGED_KPI))
     )
-    reach = (
-        dated.select(*dimensions, "subscriber_id")
-        .distinct()
-        .repartition("subscriber_id")
-        .selectExpr("*", subsets)
-        .selectExpr(*kept, "subscriber_id")
-        .distinct()
-        .groupBy(*dimensions)
-        .agg(*named(subscriber_count="count(*)"))
+    same_cell = " AND ".join(f"kpis.{d} <=> reach.{d}" for d in ("event_date", *_CUBE_FILTERS))
+    return (
+        kpis.alias("kpis")
+        .join(_subscriber_cube(events).alias("reach"), F.expr(same_cell))
+        .selectExpr("kpis.* EXCEPT (poor_share)", "subscriber_count", "poor_share")
     )
-    same_cell = F.expr(" AND ".join(f"kpis.{name} <=> reach.{name}" for name in dimensions))
-    columns = [*(f"kpis.{name}" for name in kpis.columns[:-1]), "subscriber_count", "poor_share"]
-    return kpis.alias("kpis").join(reach.alias("reach"), same_cell).select(*columns)
 
 
 def latency_percentiles(events: DataFrame) -> DataFrame:
@@ -123,3 +109,27 @@ def signal_response_curve(events: DataFrame, band_db: int = 5) -> DataFrame:
         )
         .select("*", *named(coverage_share=coverage_share))
     )
+
+
+def _subscriber_cube(events: DataFrame) -> DataFrame:
+    """The exact number of subscribers in every cell of the cube.
+
+    A subscriber's active dates are packed into the bits of one number per 64 days. Those few rows
+    meet in one task, where they are spread over the subtotals and combined without another shuffle.
+    """
+    day = clocks.period_number("timestamp", clocks.DAY)
+    keys = ["first_day", *_CUBE_FILTERS]
+    kept = [f"if(getbit(subset, {bit}) = 1, {key}, NULL) AS {key}" for bit, key in enumerate(keys)]
+    return (
+        events.groupBy("subscriber_id", *named(first_day=f"{day} & -64"), *_CUBE_FILTERS)
+        .agg(*named(days=f"bit_or(shiftleft(1L, int({day} & 63)))"))
+        .repartition("subscriber_id")
+        .selectExpr("*", f"explode(sequence(0, {2 ** len(keys) - 1})) AS subset")
+        .selectExpr("subscriber_id", "days", *kept)
+        .groupBy("subscriber_id", *keys)
+        .agg(*named(days="if(first_day IS NULL, 1L, bit_or(days))"))
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(days, bit) = 1")
+        .groupBy(*named(event_date="date_from_unix_date(int(first_day + bit))"), *_CUBE_FILTERS)
+        .agg(*named(subscriber_count="count(*)"))
+    )

@@ -13,7 +13,8 @@ from mastwatch.functions.aggregates import merged
 from mastwatch.functions.features import IS_POOR
 from mastwatch.operators.joins import Lookup
 from mastwatch.operators.periods import PUBLISH_DAY, latest_day
-from mastwatch.session import pinned, spooled
+from mastwatch.schemas import DOUBLE, LONG, STRING
+from mastwatch.session import from_records, pinned, spooled
 
 DIMENSIONS = ("province", "technology", "tower_id", "handset_model", "hour")
 UNKNOWN_HANDSET = "(unknown)"
@@ -22,9 +23,12 @@ _COUNTS = ("baseline_count", "baseline_poor", "recent_count", "recent_poor")
 _EXCESS = "recent_poor - recent_count * try_divide(baseline_poor, baseline_count)"
 _FALSE_ALARM_CHANCE = 0.05
 _MIN_POOR_EVENTS = 5
-_CAUSE = """cause_rank long, province string, technology string, tower_id string,
-    handset_model string, hour long, baseline_count long, baseline_poor long, recent_count long,
-    recent_poor long, evidence double"""
+_CAUSE = {
+    "cause_rank": LONG,
+    **{name: LONG if name == "hour" else STRING for name in DIMENSIONS},
+    **dict.fromkeys(_COUNTS, LONG),
+    "evidence": DOUBLE,
+}
 
 
 def root_causes(
@@ -51,14 +55,14 @@ def root_causes(
 
     causes = []
     while len(causes) < max_causes and (best := _strongest(segments, chance_level)):
-        causes.append((len(causes) + 1, *best))
+        causes.append({"cause_rank": len(causes) + 1, **best.asDict()})
         explained = cells.where(_is_in(best)).selectExpr(*DIMENSIONS, *_negated(_COUNTS))
         cells = cells.where(~_is_in(best))
         remaining = segments.union(_segments(explained, max_dimensions)).groupBy(*DIMENSIONS)
         segments = pinned(_candidates(remaining.agg(*named(**merged(*_COUNTS)))))
 
     rise = "try_divide(recent_poor, recent_count) - try_divide(baseline_poor, baseline_count)"
-    return events.sparkSession.createDataFrame(causes, _CAUSE).select(
+    return from_records(events.sparkSession, causes, _CAUSE).select(
         "cause_rank",
         *DIMENSIONS,
         "baseline_count",
@@ -95,9 +99,16 @@ def _cells(events: DataFrame, subscribers: DataFrame, recent_days: int) -> DataF
 
 
 def _segments(cells: DataFrame, max_dimensions: int) -> DataFrame:
-    sizes = range(1, max_dimensions + 1)
-    subsets = [list(subset) for size in sizes for subset in combinations(DIMENSIONS, size)]
-    return cells.groupingSets(subsets, *DIMENSIONS).agg(*named(**merged(*_COUNTS)))
+    """The counts of every segment. A tower implies its province and gets one more dimension."""
+    broad = [name for name in DIMENSIONS if name != "tower_id"]
+    wide = [list(kept) for n in range(max_dimensions) for kept in combinations(broad, n + 1)]
+    details = [name for name in broad if name != "province" and max_dimensions > 1]
+    local = [["tower_id"], *(["tower_id", name] for name in details)]
+    counts = named(**merged(*_COUNTS))
+    across_towers = cells.groupBy(*broad).agg(*counts).groupingSets(wide, *broad).agg(*counts)
+    per_tower = cells.groupingSets(local, "tower_id", *details).agg(*counts)
+    both = per_tower.unionByName(across_towers, allowMissingColumns=True)
+    return both.select(*DIMENSIONS, *_COUNTS)
 
 
 def _candidates(segments: DataFrame) -> DataFrame:

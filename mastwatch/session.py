@@ -6,8 +6,12 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from mastwatch.schemas import Columns, struct
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -69,6 +73,11 @@ def spooled(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def from_records(spark: SparkSession, records: list[dict], columns: Columns) -> DataFrame:
+    """A few local records as a DataFrame. Going through Arrow spares starting Python workers."""
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct(columns))))
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mastwatch.files import Folder
 from mastwatch.functions import named
 from mastwatch.schemas import DATE, STRING, Columns, struct
+from mastwatch.session import from_records
 
 # By default the JSON writer leaves out nulls and cuts times to milliseconds.
 _FORMAT_OPTIONS = {
@@ -122,11 +123,11 @@ class Table:
     def scan(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of the table, or of some data folders, with the partition column."""
         folders = self.folders() if folders is None else folders
+        if not folders:
+            return from_records(self.spark, [], self.columns | self._dates)
         schema = struct(self.columns | {"write": STRING, "batch": STRING} | self._dates)
         paths = [f"{self._data.path}/{name}" for name in folders]
         reader = self.spark.read.options(basePath=self._data.path, **self._options)
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0).drop("write", "batch")
         return reader.load(paths, self._format, schema).drop("write", "batch")
 
     def read(self) -> DataFrame:

@@ -1,54 +1,55 @@
 """Drops redeliveries and senders' retries from a stream that arrives in order of ``receive_ts``.
 
-Spark's ``dropDuplicatesWithinWatermark`` keeps an arbitrary copy and doesn't extend its memory when
-a copy comes again. So the recently seen ids are kept in a table, which each batch renews.
+Spark's ``dropDuplicatesWithinWatermark`` won't do: it keeps an arbitrary copy, and doesn't extend
+its memory when a copy comes again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mastwatch import schemas
 from mastwatch.functions import named
 from mastwatch.functions.clocks import HOUR, period_number, shifted
+from mastwatch.schemas import GOLD_EVENTS, LONG, STRING, TIMESTAMP
+from mastwatch.session import pinned
+from mastwatch.sinks.lake import BY_PUBLISH_DATE
 from mastwatch.sinks.table import Load, Table
-from mastwatch.streaming.runner import Runner, cached
+from mastwatch.streaming.runner import Runner
 
-KEPT_EVENTS = {"delivery_id": schemas.LONG, "publish_ts": schemas.TIMESTAMP, **schemas.GOLD_EVENTS}
-SEEN_IDS = {"event_id": schemas.STRING, "last_receive_ts": schemas.TIMESTAMP}
+_KEPT = {"delivery_id": LONG, "publish_ts": TIMESTAMP, **GOLD_EVENTS}
+_SEEN = {"event_id": STRING, "last_receive_ts": TIMESTAMP}
+
+
+def unique_events_table(spark: SparkSession, path: str) -> Table:
+    """One row per kept delivery: its id, its publish time and the Gold columns."""
+    return Table(spark, path, _KEPT, BY_PUBLISH_DATE)
 
 
 def start_dedup(
-    events: DataFrame, kept: Table, seen: Table, runner: Runner, memory_seconds: int = HOUR
+    events: DataFrame, table: Table, runner: Runner, memory_seconds: int = HOUR
 ) -> StreamingQuery:
-    """Append to ``kept`` each delivery whose ``event_id`` was not received within the memory."""
+    """Append each delivery whose ``event_id`` was not received in the last ``memory_seconds``."""
 
-    def store(batch: DataFrame, load: Load) -> None:
-        remembered = seen.folders()
-        with cached(_sightings(batch, seen.scan(remembered), memory_seconds)) as sightings:
-            # In this order, a batch that is cut off in between is judged by the same memory again.
-            kept.append(sightings.where("is_fresh").select("first.*"), load)
-            seen.replace(remembered, _still_remembered(sightings, memory_seconds), load)
-        seen.purge()
+    def advance(batch: DataFrame, seen: DataFrame, load: Load) -> DataFrame:
+        sightings = pinned(_sightings(batch, seen, memory_seconds))
+        table.append(sightings.where("is_fresh").select("first.*"), load)
+        oldest = sightings.selectExpr(shifted("max(last_receive_ts)", -memory_seconds)).scalar()
+        return sightings.where("is_latest").where(F.col("last_receive_ts") >= oldest)
 
-    return runner.for_each_batch(events.select("receive_ts", *KEPT_EVENTS), "dedup", store)
+    return runner.with_memory(events.select("receive_ts", *_KEPT), "dedup", _SEEN, advance)
 
 
 def _sightings(batch: DataFrame, seen: DataFrame, memory_seconds: int) -> DataFrame:
     """One row per id and period as long as the memory, after the id's remembered row.
 
-    Only a period's first delivery can be fresh, so any number of copies is folded before a shuffle.
+    Only a period's first delivery can be fresh, so any number of copies folds before the shuffle.
     """
     in_order = "OVER (PARTITION BY event_id ORDER BY period NULLS FIRST)"
     forgotten_at = shifted(f"lag(last_receive_ts) {in_order}", memory_seconds)
+    first = f"min(struct(receive_ts, {', '.join(_KEPT)}))"
     return (
         batch.groupBy("event_id", *named(period=period_number("receive_ts", memory_seconds)))
-        .agg(
-            *named(
-                first=f"min(struct(receive_ts, {', '.join(KEPT_EVENTS)}))",
-                last_receive_ts="max(receive_ts)",
-            )
-        )
+        .agg(*named(first=first, last_receive_ts="max(receive_ts)"))
         .unionByName(seen, allowMissingColumns=True)
         .selectExpr(
             "*",
@@ -56,8 +57,3 @@ def _sightings(batch: DataFrame, seen: DataFrame, memory_seconds: int) -> DataFr
             f"lead(period) {in_order} IS NULL AS is_latest",
         )
     )
-
-
-def _still_remembered(sightings: DataFrame, memory_seconds: int) -> DataFrame:
-    oldest = sightings.selectExpr(shifted("max(last_receive_ts)", -memory_seconds)).scalar()
-    return sightings.where("is_latest").where(F.col("last_receive_ts") >= oldest)

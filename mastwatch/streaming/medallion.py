@@ -44,12 +44,14 @@ def start_live_job(
     for the life of the runner's checkpoints.
     """
     tables = {layer: lake[layer] for layer in layers}
-    events = refine(messages, thresholds)
+    events = with_extra_fields(refine(messages, thresholds))
+    event_views = dict.fromkeys(("silver", "gold_events"), lambda batch: batch)
+    stored = {name for layer in event_views if layer in tables for name in tables[layer].columns}
     kpi_keys = [key for layer, keys in KPI_LAYERS.items() if layer in tables for key in keys]
     kpi_views = {layer: partial(roll_up, keys=keys) for layer, keys in KPI_LAYERS.items()}
     branches = {
         "bronze": (messages, {"bronze": decode, "quarantine": rejects}),
-        "events": (events, {"silver": with_extra_fields, "gold_events": lambda batch: batch}),
+        "events": (events.select(*sorted({"publish_ts", *stored})), event_views),
         KPI_QUERY: (window_sums(events, kpi_keys, windows), kpi_views),
     }
     queries = []

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mastwatch.files import Folder
+from mastwatch.schemas import Columns
 from mastwatch.session import is_local
 from mastwatch.sinks.table import Load, Table
 
@@ -25,6 +27,13 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# A mounted disk renames atomically and keeps checksums by itself, at a fraction of the cost.
+_ON_A_MOUNTED_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -53,10 +62,14 @@ class Runner:
         def store(batch: DataFrame, load: Load) -> None:
             pending = [table for table in outputs if not table.version().has(load)]
             if not pending:
-                drain(batch)
-            with cached(batch, when=len(pending) > 1):
+                _drain(batch)
+            elif len(pending) > 1:
+                batch.persist()
+            try:
                 for table in pending:
                     table.append(outputs[table](batch), load)
+            finally:
+                batch.unpersist()
 
         return self.for_each_batch(stream, name, store)
 
@@ -77,11 +90,36 @@ class Runner:
 
         return self._start(stream.sparkSession, stream.writeStream.foreachBatch(handle), name)
 
+    def with_memory(
+        self,
+        stream: DataFrame,
+        name: str,
+        columns: Columns,
+        advance: Callable[[DataFrame, DataFrame, Load], DataFrame],
+    ) -> StreamingQuery:
+        """Run stateful logic that is written with DataFrames, its state in a table.
+
+        ``advance`` gets a batch and the rows that it returned for the batch before, and stores its
+        results under the load. The memory is renewed last, so a batch that was cut off is repeated
+        from the same state. Unlike with per-key Python state, rows combine before the shuffle.
+        """
+        memory = Table(stream.sparkSession, f"{self.checkpoints}/{name}/memory", columns)
+
+        def store(batch: DataFrame, load: Load) -> None:
+            known = memory.version()
+            if known.has(load):
+                _drain(batch)
+            else:
+                memory.replace(known.folders, advance(batch, memory.scan(known.folders), load), load)
+                memory.purge()
+
+        return self.for_each_batch(stream, name, store)
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         checkpoint = f"{self.checkpoints}/{name}"
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
-        with _streaming_defaults(spark):
+        with _streaming_defaults(spark, checkpoint):
             return writer.outputMode("append").trigger(**trigger).start()
 
 
@@ -108,24 +146,15 @@ def rows_dropped_as_late(query: StreamingQuery) -> int:
     )
 
 
-def drain(batch: DataFrame) -> None:
+def _drain(batch: DataFrame) -> None:
     """Compute a batch that is already stored, since Spark saves state only as its rows are read."""
     batch.write.format("noop").mode("overwrite").save()
 
 
 @contextmanager
-def cached(rows: DataFrame, when: bool = True) -> Iterator[DataFrame]:
-    """Keep a batch's rows while they are used more than once."""
-    try:
-        yield rows.persist() if when else rows
-    finally:
-        rows.unpersist()
-
-
-@contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
+def _streaming_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     """Fill in the settings that the session leaves open, while a starting query copies them."""
-    defaults = dict(_DEFAULTS)
+    defaults = _DEFAULTS | (_ON_A_MOUNTED_DISK if Folder(spark, checkpoint).is_mounted else {})
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
