@@ -1,4 +1,4 @@
-"""All ready-to-run jobs by name, for the command line."""
+"""Jobs and reports by name, for the command line."""
 
 from inspect import getmembers, isfunction
 
@@ -13,6 +13,9 @@ from mastwatch.plans import (
     subscribers,
     towers,
 )
+from mastwatch.reports import network as network_reports
+from mastwatch.reports import tower_history
+from mastwatch.reports import towers as tower_reports
 
 _MODULES = (events, medallion, network, towers, audits, maintenance, subscribers, monitors, models)
 
@@ -22,3 +25,22 @@ JOBS = {
     for name, job in getmembers(module, isfunction)
     if job.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# The dashboard reports that need nothing but the 21 columns of the Gold events table.
+GOLD_REPORTS = {
+    "tower_scorecard": tower_reports.scorecard,
+    "abnormal_towers": tower_reports.abnormal_towers,
+    "tower_peak_slowdown": tower_reports.peak_slowdown,
+    "worst_towers_by_province": tower_reports.worst_by_province,
+    "tower_rolling_week": tower_history.rolling_week,
+    "tower_busy_hour": tower_history.busy_hour,
+    "tower_latency_shift": tower_history.latency_shift,
+    "degradation_episodes": tower_history.degradation_episodes,
+    "quality_mix": network_reports.quality_mix,
+    "performance_trend": network_reports.performance_trend,
+    "peak_comparison": network_reports.peak_comparison,
+    "weekday_hour_profile": network_reports.weekday_hour_profile,
+    "network_kpi_cube": network_reports.kpi_cube,
+    "latency_percentiles": network_reports.latency_percentiles,
+    "signal_response_curve": network_reports.signal_response_curve,
+}

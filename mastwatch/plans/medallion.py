@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from mastwatch.functions.clocks import MINUTE
 from mastwatch.maintenance.backfill import (
     append_gold,
-    archived_messages,
     backfill,
+    rebuild_from_bronze,
     replay_text_archive,
 )
-from mastwatch.operators.events import refine
 from mastwatch.reports.towers import tower_load
 from mastwatch.session import work_folder
 from mastwatch.sinks.lake import LAYERS, Lake
@@ -85,9 +84,9 @@ def replay_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_bronze_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the stream, then rebuild the Gold tables and all tower KPIs from Bronze alone."""
+    """Archive the stream, rebuild Silver and Gold from Bronze alone, and give the tower KPIs."""
     lake = _streamed(spark, data_dir, "bronze")
-    append_gold(refine(archived_messages(lake)), lake, Load("bronze"))
+    rebuild_from_bronze(lake)
     return lake["gold_tower_kpi"].read()
 
 

@@ -9,5 +9,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(rows: DataFrame, column: str, path: str) -> None:
-    """Write a text column to a new folder, one value per line."""
-    rows.select(column).write.text(path)
+    """Write a text column to a new folder, one value per line.
+
+    Readers swallow a byte order mark at the start of a file, so an empty line goes before one.
+    """
+    line = rf"if(startswith({column}, '\uFEFF'), concat('\n', {column}), {column})"
+    rows.selectExpr(line).write.text(path)
