@@ -46,6 +46,8 @@ def _backfill(options: Options) -> None:
     else:
         dates = rebuild_from_bronze(lake, *span)
     print("replaced:", *dates)
+    for layer in LAYERS:
+        _list_retired(lake[layer].purge())
 
 
 def _import_text(options: Options) -> None:
@@ -59,6 +61,7 @@ def _compact(options: Options) -> None:
     for layer in options.layer or LAYERS:
         for row in compact(lake[layer], options.date).orderBy("publish_date").collect():
             print(f"{layer} {row.publish_date}: {row.files_before} -> {row.files_after} files")
+        _list_retired(lake[layer].purge())
 
 
 def _erase(options: Options) -> None:
@@ -68,8 +71,7 @@ def _erase(options: Options) -> None:
         erasure = erase_closed_accounts(lake[layer], subscribers)
         deleted = erasure.report.selectExpr("coalesce(sum(rows_deleted), 0)").first()[0]
         print(f"{layer}: {deleted} rows deleted")
-        for folder in erasure.folders_to_delete:
-            print(f"retired, still to be removed from storage: {folder}")
+        _list_retired(erasure.folders_to_delete)
 
 
 def _sql(options: Options) -> None:
@@ -115,6 +117,11 @@ def _deliver(rows: DataFrame, options: Options) -> None:
         rows.show(truncate=40)
 
 
+def _list_retired(folders: Sequence[str]) -> None:
+    for folder in folders:
+        print(f"retired, still to be removed from storage: {folder}")
+
+
 def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="the root folder of the layers")

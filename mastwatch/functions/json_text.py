@@ -29,7 +29,7 @@ def is_one_value(text: str) -> str:
 
 
 def members(text: str) -> str:
-    """The keys and VARIANT values of the object with which the text starts; null if there is none."""
+    """The keys and VARIANT values of the object with which the text starts, or else null."""
     return f"try_variant_get(try_parse_json({text}), '$', 'map<string, variant>')"
 
 

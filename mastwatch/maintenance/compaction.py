@@ -41,7 +41,8 @@ def compact(
         {date: row[date], "files_before": row.files, "files_after": after.get(day, row).files}
         for day, row in before.items()
     ]
-    return from_records(table.spark, report, {date: DATE, "files_before": LONG, "files_after": LONG})
+    columns = {date: DATE, "files_before": LONG, "files_after": LONG}
+    return from_records(table.spark, report, columns)
 
 
 def _census(table: Table, folders: list[str]) -> dict[str, Row]:

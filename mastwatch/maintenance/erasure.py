@@ -14,7 +14,7 @@ from mastwatch.sinks.table import Table, VerificationError
 class Erasure:
     """What was removed per date, and the retired folders of earlier runs.
 
-    Readers no longer see those folders, but their files hold the erased rows until they are deleted.
+    Readers no longer see those folders, but the erased rows are in them until they are deleted.
     """
 
     report: DataFrame

@@ -72,7 +72,7 @@ class DownloadModel:
     def predict(self, events: DataFrame) -> DataFrame:
         """Add ``predicted_download_mb``. A tower not seen in training gets no correction."""
         scored = _with_score(events, partial(_regress, self.regression), "prediction")
-        predicted = "greatest(expm1(prediction + coalesce(correction, 0)), 0)"
+        predicted = "least(greatest(expm1(prediction + coalesce(correction, 0)), 0), 1e15)"
         corrected = Lookup(self.corrections, _SITE).attach(scored, "left")
         return corrected.select(*events.columns, *named(predicted_download_mb=predicted))
 

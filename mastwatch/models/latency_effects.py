@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from mastwatch.functions import named
-from mastwatch.operators.graph import Links, fixed_point
+from mastwatch.operators.graph import VECTOR, Links, fixed_point
 from mastwatch.operators.joins import Lookup
 from mastwatch.session import pinned
 
@@ -42,8 +42,8 @@ def adjusted_latency(events: DataFrame, penalty: float = 10, tolerance: float =
     weights = subscribers.attach(towers.attach(pairs)).selectExpr(
         "tower_id", "subscriber_id", "events / tower_scale / subscriber_scale"
     )
-    tower_pull = towers.rows.selectExpr("tower_id AS node", "tower_pull AS value")
-    subscriber_pull = subscribers.rows.selectExpr("subscriber_id AS node", "subscriber_pull AS value")
+    tower_pull = towers.rows.select("tower_id", "tower_pull").toDF(*VECTOR)
+    subscriber_pull = subscribers.rows.select("subscriber_id", "subscriber_pull").toDF(*VECTOR)
 
     with (
         Links(weights.toDF("source", "target", "weight"), tower_pull) as outward,

@@ -1,6 +1,6 @@
 """Models of load: next week's hourly traffic, and the kinds of daily rhythm that towers have."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ _HOURS = range(24)
 _PUBLISH_HOUR = clocks.utc_hour("publish_ts")
 _WEEKDAY = "weekday(date_from_unix_date(int(day)))"
 _PRIOR_EVENTS = 200
+_TREND_DAYS = 56
+_USUAL_DAILY_GROWTH = 0.003
 _RESTARTS = 4
 
 
@@ -23,7 +25,8 @@ def traffic_forecast(
 
     An hour's forecast starts from the mean of that hour over past working days or weekends, with
     recent days weighing more. The more events there are, the more it leans on that very weekday.
-    Dates on which the whole network was silent are gaps in the record, and are not learned from.
+    Past counts are scaled up by the network's growth since. Dates on which the whole network was
+    silent are gaps in the record, and are not learned from.
     """
     hourly = pinned(
         events.groupBy("province", *named(day=PUBLISH_DAY, hour=_PUBLISH_HOUR)).agg(
@@ -39,7 +42,9 @@ def traffic_forecast(
         .groupBy("weekday")
         .agg(*named(days="sum(weight)"))
     )
-    seen = past.groupBy("province", "weekday", "hour").agg(*named(seen="sum(events * weight)"))
+    growth = _daily_growth(past.where(f"day >= {first_day - _TREND_DAYS}"))
+    grown = f"events * exp({growth:e} * least({first_day} - day, {_TREND_DAYS}))"
+    seen = past.groupBy("province", "weekday", "hour").agg(*named(seen=f"sum({grown} * weight)"))
 
     alike = "OVER (PARTITION BY province, hour, weekday >= 5)"
     any_day = "OVER (PARTITION BY province, hour)"
@@ -62,7 +67,7 @@ def traffic_forecast(
             "province",
             f"timestamp_seconds(day * {clocks.DAY} + hour * {clocks.HOUR}) AS hour_start",
             "events AS actual_count",
-            f"{forecast} AS forecast_count",
+            f"{forecast} * exp({growth:e} * (day - {first_day})) AS forecast_count",
         )
     )
 
@@ -83,20 +88,34 @@ def load_clusters(events: DataFrame, clusters: int = 4, min_events: int = 24) ->
     grouped, used = _k_means(towers, clusters)
     # k-means can leave a group empty. The profile that fits worst then starts one of its own.
     for spare in range(used, clusters):
-        worst = _with_distance(grouped).where("distance > 1e-12").orderBy(F.desc("distance")).first()
-        if worst:
-            group = F.when(F.col("profile") == F.lit(worst.profile), -spare).otherwise(F.col("group"))
-            grouped = grouped.withColumn("group", group)
+        misfits = _with_distance(grouped).where("distance > 1e-12")
+        if worst := misfits.orderBy(F.desc("distance")).first():
+            is_alike = F.col("profile") == F.lit(worst.profile)
+            grouped = grouped.withColumn("group", F.when(is_alike, -spare).otherwise(grouped.group))
     return _with_distance(grouped).select("tower_id", "event_count", "cluster_no", "distance")
 
 
+def _daily_growth(hourly: DataFrame) -> float:
+    """The slope of the network's log load among equal weekdays, shrunk where the load is noisy."""
+    centred = "{0} - avg({0}) OVER (PARTITION BY weekday)"
+    slope = f"try_divide(sum(x * y), sum(x * x) + avg(y * y) / {_USUAL_DAILY_GROWTH**2:e})"
+    return (
+        hourly.groupBy("day", "weekday")
+        .agg(*named(level="ln(sum(events))"))
+        .select(*named(x=centred.format("day"), y=centred.format("level")))
+        .selectExpr(f"coalesce({slope}, 0)")
+        .first()[0]
+    )
+
+
 def _k_means(towers: DataFrame, clusters: int) -> tuple[DataFrame, int]:
     """The towers with their ``group``, and the number of groups that have a tower."""
     if towers.isEmpty():
         return towers.withColumn("group", F.lit(0)), clusters
 
-    def fit(seed: int):
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="group").fit(towers)
+    def fit(seed: int) -> KMeansModel:
+        trainer = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="group")
+        return trainer.fit(towers)
 
     models = concurrently(towers.sparkSession, fit, range(_RESTARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions import clocks, named
@@ -32,8 +32,9 @@ def tower_risk(events: DataFrame, tickets: DataFrame, held_out_days: int = 7) ->
     """
     cases = pinned(risk_cases(events, tickets))
     latest = latest_day(cases, "day")
-    with_chance = fit_chance(cases.where(f"day < {latest - held_out_days}"), "has_incident", 0.003)
-    return with_chance(cases.where(f"day >= {latest - held_out_days} AND day < {latest}")).selectExpr(
+    first_scored = latest - held_out_days
+    with_chance = fit_chance(cases.where(f"day < {first_scored}"), "has_incident", penalty=0.003)
+    return with_chance(cases.where(f"day >= {first_scored} AND day < {latest}")).selectExpr(
         "tower_id",
         "date_from_unix_date(int(day)) AS score_date",
         "has_incident",
@@ -47,11 +48,11 @@ def risk_cases(events: DataFrame, tickets: DataFrame) -> DataFrame:
     The features say how far the day, its evening and the day before stray from the tower's own past
     weeks, and whether a ticket was opened lately.
     """
-    evening = f"({clocks.utc_hour('publish_ts')} + 1)"
+    lateness = f"({clocks.utc_hour('publish_ts')} + 1) / 24"
+    summed = {"events": "1", **_LEVELS}
     days = events.groupBy("tower_id", *named(day=PUBLISH_DAY)).agg(
-        *named(events="count(*)", evening_events=f"sum({evening}) / 24"),
-        *named(**{name: f"sum({level})" for name, level in _LEVELS.items()}),
-        *named(**{f"evening_{n}": f"sum({evening} * {level}) / 24" for n, level in _LEVELS.items()}),
+        *named(**{name: f"sum({sql})" for name, sql in summed.items()}),
+        *named(**{f"evening_{name}": f"sum({lateness} * {sql})" for name, sql in summed.items()}),
     )
     opened = tickets.groupBy("tower_id", *named(day=_OPENED_DAY)).agg(*named(opened="count(*)"))
 
@@ -59,9 +60,9 @@ def risk_cases(events: DataFrame, tickets: DataFrame) -> DataFrame:
         frame = f"RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING"
         return f"coalesce(sum({column}) OVER (PARTITION BY tower_id ORDER BY day {frame}), 0)"
 
+    usual_events = f"try_divide({total('events', -28, 0)}, {total('sign(events)', -28, 0)})"
     features = {
-        "volume": f"log1p(events) - log1p(try_divide({total('events', -28, 0)}, "
-        f"{total('sign(events)', -28, 0)}))",
+        "volume": f"log1p(events) - log1p({usual_events})",
         "ticket_today": f"sign({total('opened', 0, 0)})",
         "ticket_lately": f"sign({total('opened', -2, -1)})",
         "past_tickets": f"log1p({total('opened', -28, -3)})",
@@ -110,16 +111,18 @@ def _symptoms(events: DataFrame, tickets: DataFrame) -> DataFrame:
             usual=f"first({totals}) FILTER (WHERE NOT during)",
         )
     )
+    expected_events = "usual.events * now.hours / usual.hours"
     features = {
-        name: f"(now.{name} - now.events * try_divide(usual.{name}, usual.events)) / (now.events + 1)"
-        for name in _LEVELS
+        "traffic_drop": f"least(log1p(now.events) - log1p({expected_events}), 0)",
+        "silence": "1 / (now.events + 1)",
     }
-    features["traffic"] = "least(ln((now.events + 1) / (usual.events * now.hours / usual.hours + 1)), 0)"
-    features["silence"] = "1 / (now.events + 1)"
+    for name in _LEVELS:
+        usual = f"try_divide(usual.{name}, usual.events)"
+        features[name] = f"(now.{name} - now.events * {usual}) / (now.events + 1)"
     return sides.select("incident_id", _vector(features))
 
 
-def _vector(features: Mapping[str, str]):
+def _vector(features: Mapping[str, str]) -> Column:
     """The features as one vector. One that can't be worked out is 0, which means as usual."""
     values = ", ".join(f"coalesce(double({sql}), 0)" for sql in features.values())
     return array_to_vector(F.expr(f"array({values})")).alias("features")

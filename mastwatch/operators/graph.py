@@ -12,6 +12,8 @@ from mastwatch.functions import named
 from mastwatch.operators.joins import Lookup, Salting, fits_broadcast
 from mastwatch.session import pinned, spooled
 
+VECTOR = ("node", "value")
+
 _STEPS_PER_CYCLE = 10
 _MAX_CYCLES = 500
 
@@ -29,7 +31,8 @@ class Links:
         self._salting = None
         if not fits_broadcast(fullest):
             self._salting = Salting(links, ["source"])
-            links = self._salting.split(links).repartition(*self._salting.keys)
+            keys = self._salting.keys
+            links = self._salting.split(links).repartition(*keys).sortWithinPartitions(*keys)
         self._links = links.persist()
 
     def __enter__(self) -> "Links":
@@ -44,7 +47,7 @@ class Links:
         if self._salting is None:
             flows = self._links.join(F.broadcast(values), "source")
         else:
-            flows = self._links.join(self._salting.replicate(values), self._salting.keys)
+            flows = self._salting.join(self._links, values)
         return flows.groupBy(*named(node="target")).agg(*named(value="sum(weight * value)"))
 
 
@@ -52,14 +55,14 @@ def fixed_point(
     constants: DataFrame,
     step: Callable[[DataFrame], DataFrame],
     tolerance: float,
-    contraction: float = 1.0,
+    sure_rate: float = 1.0,
 ) -> DataFrame:
     """Solve ``x = constants + step(x)``, where ``step`` is linear and shrinks vectors.
 
     It ends when no residual exceeds ``tolerance`` times the greatest constant. Each cycle takes a
     few plain steps and then the mix of them with the least residual (restarted GMRES), for which
-    only their inner products leave the cluster. Should a mix ever gain less than the ``contraction``
-    that plain steps are known to reach, plain steps finish the job.
+    only their inner products leave the cluster. Should a mix ever gain less than plain steps are
+    known to, a factor of ``sure_rate`` each, those finish the job.
     """
     state = pinned(constants).selectExpr("node", "0D AS value", "value AS residual")
     limit = tolerance * _greatest_residual(state)
@@ -67,10 +70,10 @@ def fixed_point(
     is_mixing = True
     for _ in range(_MAX_CYCLES):
         if _greatest_residual(state) <= limit:
-            return state.select("node", "value")
+            return state.select(*VECTOR)
         terms = _successive_steps(state, step, names)
         weights, shrinkage = _best_mix(_inner_products(terms, names))
-        is_mixing = is_mixing and shrinkage <= contraction**_STEPS_PER_CYCLE
+        is_mixing = is_mixing and shrinkage <= sure_rate**_STEPS_PER_CYCLE
         if not is_mixing:
             weights = np.ones(_STEPS_PER_CYCLE)
         left_over = -np.diff([1, *weights, 0])

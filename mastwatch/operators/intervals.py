@@ -60,7 +60,8 @@ def interval_totals(
     earlier = ", ".join(f"{name}_through - {name} AS {name}" for name in sums)
     marks = line.where("edge = 1").selectExpr(key, "at", f"struct(edge_through AS no, {earlier})")
     for side in ("start", "end"):
-        spans = spans.join(marks.toDF(key, f"{side}_at", f"{side}_mark"), [key, f"{side}_at"], "left")
+        edge = [key, f"{side}_at"]
+        spans = spans.join(marks.toDF(*edge, f"{side}_mark"), edge, "left")
     totals = {name: f"coalesce(double(end_mark.{name} - start_mark.{name}), 0)" for name in sums}
     if distinct:
         spans = spans.selectExpr("*", "start_mark.no AS start_no", "end_mark.no AS end_no")
@@ -73,12 +74,17 @@ def interval_totals(
 def _snap(events: DataFrame, edges: DataFrame, key: str) -> DataFrame:
     """Move each event back to the last edge or full hour, so that events combine before a shuffle.
 
-    No event crosses an edge on the way, so each stays inside the same intervals.
+    No event crosses an edge on the way, so each stays inside the same intervals. Events of a key
+    that has no interval are left out.
     """
-    hourly = edges.groupBy(key, *named(hour_at=_HOUR_START)).agg(*named(edges="collect_list(at)"))
-    timed = events.selectExpr("*", "unix_micros(timestamp) AS at", f"{_HOUR_START} AS hour_at")
+    hourly = Lookup(
+        edges.groupBy(key, *named(hour_at=_HOUR_START)).agg(*named(edges="collect_list(at)")),
+        [key, "hour_at"],
+    )
+    wanted = Lookup(hourly.rows.select(key).distinct(), [key]).attach(events, "left_semi")
+    timed = wanted.selectExpr("*", "unix_micros(timestamp) AS at", f"{_HOUR_START} AS hour_at")
     last_edge = "coalesce(array_max(filter(edges, edge -> edge <= at)), hour_at)"
-    return Lookup(hourly, [key, "hour_at"]).attach(timed, "left").withColumn("at", F.expr(last_edge))
+    return hourly.attach(timed, "left").withColumn("at", F.expr(last_edge))
 
 
 def _distinct_counts(cells: DataFrame, line: DataFrame, ranges: DataFrame, key: str) -> DataFrame:

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from mastwatch.session import pinned
 
 BROADCAST_LIMIT = "spark.mastwatch.broadcastLimitBytes"
-SALT = "_salt"
 
+_SALT = "_salt"
 _DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 _FIELD_BYTES = 16
 _HOT_SHARE = 0.001
@@ -20,7 +21,7 @@ _STREAM_SALTS = 32
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows, and tell whether they are under ``spark.mastwatch.broadcastLimitBytes``."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = f"octet_length(to_json(struct(*))) + {_FIELD_BYTES * len(rows.columns)}"
+    row_bytes = " + ".join(map(_field_bytes, rows.schema))
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] < limit
 
 
@@ -33,16 +34,17 @@ class Salting:
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
-        self.keys = [*keys, SALT]
+        self.keys = [*keys, _SALT]
         self._salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salts_per_key(facts, keys)
 
     def split(self, facts: DataFrame) -> DataFrame:
         """Give each row one of its key's salts."""
-        return facts.withColumn(SALT, F.spark_partition_id() % self._salts)
+        return facts.withColumn(_SALT, F.spark_partition_id() % self._salts)
 
-    def replicate(self, dimension: DataFrame) -> DataFrame:
-        """Repeat each row for all of its key's salts."""
-        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+    def join(self, split_facts: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
+        """Shuffle-join split facts to a dimension whose rows are repeated for their key's salts."""
+        repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return split_facts.join(repeated.hint("merge"), self.keys, how).drop(_SALT)
 
 
 class Lookup:
@@ -61,7 +63,16 @@ class Lookup:
         if self._is_small:
             return facts.join(F.broadcast(self.rows), self._keys, how)
         salting = Salting(facts, self._keys)
-        return salting.split(facts).join(salting.replicate(self.rows), salting.keys, how).drop(SALT)
+        return salting.join(salting.split(facts), self.rows, how)
+
+
+def _field_bytes(field: StructField) -> str:
+    """A generous estimate of the memory that one value takes in a broadcast table."""
+    if isinstance(field.dataType, StringType | BinaryType):
+        return f"{_FIELD_BYTES} + coalesce(octet_length(`{field.name}`), 0)"
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        return f"{_FIELD_BYTES} + 4L * coalesce(octet_length(to_json(`{field.name}`)), 0)"
+    return str(_FIELD_BYTES)
 
 
 def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:

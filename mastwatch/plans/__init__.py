@@ -1,5 +1,5 @@
 """Ready-to-run jobs over a folder of input tables.
 
-Every public function in these modules takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that
-store something do so in a new folder under ``spark.checkpoint.dir`` and return what they stored.
+Every public function in these modules takes ``(spark, data_dir)`` and returns a DataFrame. Jobs
+that store something do so in a new folder under ``spark.checkpoint.dir``, and read it back.
 """

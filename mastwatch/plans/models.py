@@ -28,7 +28,8 @@ def incident_cause_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely cause of the latest week's tickets, among those that the history covers."""
     history_end = read_table(spark, data_dir, "network_events").agg(F.max("publish_ts")).scalar()
     tickets = read_table(spark, data_dir, "tower_incidents")
-    return incident_causes(history(spark, data_dir), tickets.where(tickets.closed_ts <= history_end))
+    covered = tickets.where(tickets.closed_ts <= history_end)
+    return incident_causes(history(spark, data_dir), covered)
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

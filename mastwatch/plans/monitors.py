@@ -71,7 +71,7 @@ def stream_silent_towers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tower's latency per five minutes, against a stored baseline from its own history."""
-    baselines = spooled(monitors.latency_baselines(history(spark, data_dir)))
+    baselines = spooled(monitors.latency_baselines(history(spark, data_dir)), "latency_baselines")
     anomalies = monitors.baseline_anomalies(live_stream(spark, data_dir), baselines)
     return _appended(anomalies, "baseline_anomalies")
 
@@ -103,12 +103,12 @@ def stream_incident_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_approx_active_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each province's active and poorly served subscribers per five minutes."""
-    return _appended(monitors.active_subscribers(live_stream(spark, data_dir)), "active_subscribers")
+    return _appended(monitors.active_subscribers(live_stream(spark, data_dir)), "subscribers")
 
 
 def stream_download_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score live downloads against saved lines of download over signal, learned from history."""
-    lines = spooled(fit_download_lines(history(spark, data_dir)))
+    lines = spooled(fit_download_lines(history(spark, data_dir)), "download_lines")
     return _appended(score_downloads(live_stream(spark, data_dir), lines), "download_scores")
 
 

@@ -1,6 +1,6 @@
 """What the jobs return, stated a second time in DuckDB SQL over the same input tables.
 
-Each ``<job>.sql`` is written for plainness and not for scale, and the tests compare the job with it.
+Each ``<job>.sql`` is written for plainness, not for scale; the tests compare the job with it.
 ``$name`` stands for the text of ``name.sql``, from this folder or from ``shared``.
 """
 

@@ -31,7 +31,8 @@ def traffic_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches per province, and estimate from them who had poor service in a week."""
-    return estimates.rolling_reach(spooled(estimates.daily_reach_summaries(history(spark, data_dir))))
+    stored = spooled(estimates.daily_reach_summaries(history(spark, data_dir)), "daily_reach")
+    return estimates.rolling_reach(stored)
 
 
 def approx_heavy_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,9 @@ def neighbours(events: DataFrame) -> DataFrame:
     )
 
 
-def tower_importance(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def tower_importance(
+    events: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+) -> DataFrame:
     """PageRank of the towers over their handovers, each within a relative ``tolerance``.
 
     A walker at a dead end jumps anywhere, just like one who gives up. So it is enough to solve
@@ -86,7 +88,7 @@ def tower_importance(events: DataFrame, damping: float = 0.85, tolerance: float
     chances = leaving.attach(edges).selectExpr("*", f"{damping}D * handovers / leaving AS weight")
     ones = towers.selectExpr("node", "1D AS value")
     with Links(chances, ones) as links:
-        visits = fixed_point(ones, links.push, tolerance / 2, contraction=damping)
+        visits = fixed_point(ones, links.push, tolerance / 2, sure_rate=damping)
     return towers.join(visits, "node").select(
         F.col("node").alias("tower_id"),
         "incoming_handovers",

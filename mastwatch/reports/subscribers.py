@@ -51,7 +51,7 @@ def experience(events: DataFrame, subscribers: DataFrame) -> DataFrame:
 
 
 def handset_quality(events: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Each handset model's Poor events, beside the number that its towers would lead one to expect."""
+    """Each handset model's Poor events, beside the number to be expected on its towers."""
     site = ["tower_id", "technology"]
     usage = pinned(
         events.groupBy("subscriber_id", *site).agg(
@@ -126,7 +126,8 @@ def sessions(events: DataFrame, gap_seconds: int = 30 * clocks.MINUTE) -> DataFr
 def traffic_concentration(events: DataFrame) -> DataFrame:
     """The traffic of each percent of subscribers, heaviest first, and its cumulative share."""
     traffic = events.groupBy("subscriber_id").agg(*named(traffic="sum(total_throughput)", one="1"))
-    ranked = running_totals(traffic, [], [F.desc("traffic"), "subscriber_id"], ["one"])
+    # Pinned: a sum taken again after a lost task could differ in its last bit and change slice.
+    ranked = running_totals(pinned(traffic), [], [F.desc("traffic"), "subscriber_id"], ["one"])
     so_far = "ORDER BY top_percent ROWS BETWEEN UNBOUNDED PRECEDING AND"
     cumulative_share = f"""try_divide(
         sum(traffic_mb) OVER ({so_far} CURRENT ROW),

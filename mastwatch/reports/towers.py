@@ -41,7 +41,7 @@ def scorecard(events: DataFrame) -> DataFrame:
 
 
 def tower_load(spark: SparkSession) -> DataFrame:
-    """Each tower's reach, worst minute and greatest share of a minute's load, from the Gold views."""
+    """From the Gold views: each tower's reach, worst minute and top share of a minute's load."""
     return spark.sql(TOWER_LOAD_SQL)
 
 

@@ -50,7 +50,7 @@ def _grow(towers: DataFrame, links: DataFrame, may_join: str, room: float) -> Da
         if offers.isEmpty():
             break
         moved = Lookup(_accepted(offers, room), ["zone"]).attach(towers, "left")
-        towers = spooled(moved.selectExpr("tower_id", "event_count", "coalesce(host, zone) AS zone"))
+        towers = spooled(moved.withColumn("zone", F.coalesce("host", "zone")).drop("host"))
     return towers
 
 
@@ -74,9 +74,9 @@ def _borders(towers: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _best_offers(borders: DataFrame, seed: int) -> DataFrame:
-    """Each zone's favourite neighbour. A little noise, equal from both sides, breaks long chains."""
+    """Each zone's favourite neighbour. Slight noise, equal from both sides, breaks long chains."""
     noise = f"1 + 0.02 * xxhash64({seed}, least(zone, host), greatest(zone, host)) / {2**63}D"
-    affinity = f"handovers / load / other_load * ({noise})"
+    affinity = f"handovers / (double(load) * other_load) * ({noise})"
     return (
         borders.groupBy("zone", "load")
         .agg(*named(best=f"max(struct({affinity} AS affinity, host, other_load))"))
@@ -93,7 +93,8 @@ def _accepted(offers: DataFrame, room: float) -> DataFrame:
     chosen = offers.selectExpr("host AS zone", "zone AS host")
     paired = offers.where("zone > host").join(chosen, ["zone", "host"], "left_semi")
     unchosen = offers.join(chosen.select("zone").distinct(), "zone", "left_anti")
-    guests = paired.unionByName(unchosen).join(paired.selectExpr("zone AS host"), "host", "left_anti")
+    leaving = paired.selectExpr("zone AS host")
+    guests = paired.unionByName(unchosen).join(leaving, "host", "left_anti")
     return (
         top_n(guests, ["host"], [F.desc("affinity"), "zone"], _GUESTS_PER_PASS)
         .selectExpr("*", "other_load + sum(load) OVER (PARTITION BY host ORDER BY place) AS filled")

@@ -66,9 +66,12 @@ def pinned(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spooled(rows: DataFrame) -> DataFrame:
-    """Like :func:`pinned`, but as Parquet: compact, prunable, and of a size the planner knows."""
-    path = work_folder(rows.sparkSession, "spool")
+def spooled(rows: DataFrame, purpose: str = "spool") -> DataFrame:
+    """Write the rows as a Parquet table in the shared folder, and read that back.
+
+    It costs more than :func:`pinned`, but is compact, prunable and of a size the planner knows.
+    """
+    path = work_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

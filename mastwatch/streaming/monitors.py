@@ -92,7 +92,7 @@ def active_subscribers(events: DataFrame, windows: Windowing = FIVE_MINUTES) ->
 
 
 def latency_baselines(history: DataFrame, min_events: int = 30) -> DataFrame:
-    """From a batch of past events: the usual latency of each tower and technology, and its spread."""
+    """From past events: the usual latency of each tower and technology, and its spread."""
     return (
         history.groupBy("tower_id", "technology")
         .agg(
@@ -110,7 +110,7 @@ def latency_baselines(history: DataFrame, min_events: int = 30) -> DataFrame:
 def baseline_anomalies(
     events: DataFrame, baselines: DataFrame, windows: Windowing = FIVE_MINUTES, sigmas: float = 3.5
 ) -> DataFrame:
-    """Flag the windows whose mean latency is too far above the tower's own baseline to be chance."""
+    """Flag the windows whose mean latency is too far above the tower's baseline to be chance."""
     keys = ["tower_id", "technology"]
     figures = {"event_count": "count(*)", "mean_latency_ms": "avg(latency_ms)"}
     limit = f"baseline_latency_ms + {sigmas} * deviation_ms / sqrt(event_count)"
@@ -146,7 +146,7 @@ def worst_towers(closed_periods: DataFrame, places: int = 10) -> DataFrame:
 
 
 def subscriber_sessions(events: DataFrame, gap_seconds: int = 5 * MINUTE) -> DataFrame:
-    """Each subscriber's sessions by publish time. A gap of exactly the limit continues a session."""
+    """Each subscriber's sessions by publish time. A gap of exactly the limit continues one."""
     return (
         with_watermark(events)
         .groupBy("subscriber_id", F.session_window("publish_ts", f"{gap_seconds} seconds"))

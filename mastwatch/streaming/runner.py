@@ -110,7 +110,8 @@ class Runner:
             if known.has(load):
                 _drain(batch)
             else:
-                memory.replace(known.folders, advance(batch, memory.scan(known.folders), load), load)
+                renewed = advance(batch, memory.scan(known.folders), load)
+                memory.replace(known.folders, renewed, load)
                 memory.purge()
 
         return self.for_each_batch(stream, name, store)

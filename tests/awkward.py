@@ -1,8 +1,8 @@
 """A small data set, made up for the tests, that is as awkward as the tables' rules allow.
 
 One tower, one subscriber and one event id each hold a third of the rows. Times lie on a coarse grid
-and measures come from short lists, so that exact ties and limits are hit all the time. Some messages
-are corrupted on purpose.
+and measures come from short lists, so that exact ties and limits are hit all the time. Some
+messages are corrupted on purpose.
 """
 
 import json
@@ -12,7 +12,7 @@ from datetime import date, timedelta, timezone
 
 from tests.builders import DAY, HOUR, at, delivery, event, stored, ticket
 
-TOWERS = ["T1", "t1", "T1 ", "", "Tö", "Tö", "\U0001f4e1", "￮", *"ABCDEFGH"]
+TOWERS = ["T1", "t1", "T1 ", "", "T\u00f6", "To\u0308", "\U0001f4e1", "\uffee", *"ABCDEFGH"]
 SUBSCRIBERS = ["S1", "", "s1", *(f"S{n}" for n in range(2, 14))]
 LIVE_START = 21 * DAY - HOUR
 

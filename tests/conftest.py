@@ -61,7 +61,8 @@ def job_runs(request, spark, strained, data_dirs):
     def run(job: str, data_set: str) -> list[dict]:
         return rows(JOBS[job](strained if data_set == "awkward" else spark, data_dirs[data_set]))
 
-    asking = [test.callspec.params for test in request.session.items if "result" in test.fixturenames]
+    tests = request.session.items
+    asking = [test.callspec.params for test in tests if "result" in test.fixturenames]
     wanted = dict.fromkeys((params["job"], params["data_set"]) for params in asking)
     pool = ThreadPoolExecutor(6)
     yield {key: pool.submit(inheritable_thread_target(spark)(run), *key) for key in wanted}

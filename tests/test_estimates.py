@@ -34,9 +34,10 @@ def test_subscribers_per_tower_and_week(result, data_dir):
     for event in events:
         event["week"] = event["event_date"] - timedelta(event["event_date"].weekday())
     weeks = grouped(events, "tower_id", "week")
-    found = {(row["tower_id"], row["week_start"]): row for row in result}
-    assert {k: row["event_count"] for k, row in found.items()} == {k: len(v) for k, v in weeks.items()}
-    assert_estimates_close([(found[k]["subscriber_estimate"], subscribers(weeks[k])) for k in weeks])
+    assert grouped(result, "tower_id", "week_start").keys() == weeks.keys()
+    pairs = [(row, weeks[row["tower_id"], row["week_start"]]) for row in result]
+    assert all(row["event_count"] == len(week) for row, week in pairs)
+    assert_estimates_close([(row["subscriber_estimate"], subscribers(week)) for row, week in pairs])
 
 
 def test_large_distinct_counts_are_close_and_ignore_repeats_and_partitioning(spark):

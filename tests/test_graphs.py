@@ -45,7 +45,7 @@ def test_fixed_point_on_a_one_way_chain(spark):
     ones = spark.range(size).selectExpr("id AS node", "1D AS value")
     chain = spark.range(size - 1).selectExpr("id AS source", "id + 1 AS target", "0.5D AS weight")
     with Links(chain, ones) as links:
-        solution = dict(fixed_point(ones, links.push, 1e-9, contraction=0.5).collect())
+        solution = dict(fixed_point(ones, links.push, 1e-9, sure_rate=0.5).collect())
     assert solution == pytest.approx({node: 2 - 0.5**node for node in range(size)}, rel=1e-8)
 
 
@@ -55,7 +55,8 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     chain, star, loner = names[:200], names[200:399], names[399:]
     pairs = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star)]
     nodes = spark.range(400).toDF("node")
-    members = rows(connected_components(nodes, spark.createDataFrame(pairs, "node long, other long")))
+    edges = spark.createDataFrame(pairs, "node long, other long")
+    members = rows(connected_components(nodes, edges))
     found = [sorted(row["node"] for row in part) for part in grouped(members, "component").values()]
     assert sorted(found) == sorted(map(sorted, (chain, star, loner)))
 

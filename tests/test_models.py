@@ -29,8 +29,8 @@ def area_under_curve(outcomes: np.ndarray, scores: np.ndarray) -> float:
 
 def split_last_week(records: list[dict], time: str) -> tuple[list[dict], list[dict]]:
     latest = max((record[time].date() for record in records), default=None)
-    ages = [(latest - record[time].date()).days for record in records]
-    return tuple([r for r, age in zip(records, ages) if (age < 7) == held] for held in (False, True))
+    earlier = [record for record in records if (latest - record[time].date()).days >= 7]
+    return earlier, [record for record in records if (latest - record[time].date()).days < 7]
 
 
 def messages_once(data_dir: str) -> list[dict]:
@@ -100,7 +100,8 @@ def test_tower_risk(result, data_dir, data_set):
     )
     assert all(0 <= row["risk_score"] <= 1 for row in result)
     if data_set == "large":
-        assert area_under_curve(values(result, "has_incident"), values(result, "risk_score")) >= 0.75
+        outcomes, scores = values(result, "has_incident"), values(result, "risk_score")
+        assert area_under_curve(outcomes, scores) >= 0.75
 
 
 def test_risk_features_know_nothing_of_later_days(spark):
@@ -138,11 +139,12 @@ def test_incident_causes(result, data_dir, data_set):
 @pytest.mark.parametrize("known", [None, "power"])
 def test_incident_causes_with_at_most_one_known_cause(spark, known):
     filed = [ticket("A", 0, HOUR, known), ticket("never sends", 9 * DAY, 10 * DAY, "backhaul")]
-    causes = tickets.incident_causes(enriched(spark, two_weeks()), frame(spark, filed, TOWER_INCIDENTS))
+    events = enriched(spark, two_weeks())
+    causes = tickets.incident_causes(events, frame(spark, filed, TOWER_INCIDENTS))
     assert column(causes, "predicted_cause") == [known]
 
 
-@runs("traffic_forecast")
+@runs("traffic_forecast", on=WITH_LARGE)
 def test_traffic_forecast(result, data_dir, data_set):
     hours = Counter(
         (event["province"], event["publish_ts"].replace(minute=0, second=0, microsecond=0))
@@ -164,6 +166,17 @@ def test_traffic_forecast(result, data_dir, data_set):
         assert error <= 0.9 * np.abs(actual - week_ago).sum()
 
 
+def test_the_forecast_follows_steady_growth(spark):
+    days = spark.range(29).selectExpr("id AS day", "bigint(2000 * pow(1.01, id)) AS events")
+    events = days.selectExpr(
+        "'North' AS province",
+        f"timestamp_seconds(day * {DAY}) AS publish_ts",
+        "explode(sequence(1, events))",
+    )
+    busy = rows(load.traffic_forecast(events).where("actual_count > 0"))
+    assert values(busy, "forecast_count") == pytest.approx(values(busy, "actual_count"), rel=0.05)
+
+
 @runs("tower_load_clusters", on=WITH_LARGE)
 def test_load_clusters(result, data_dir, data_set):
     towers = grouped(stated("valid_events", data_dir), "tower_id")
@@ -238,8 +251,8 @@ def test_a_singular_covariance_gives_no_score(strained):
     rng = random.Random(1)
     varied = [e | {"upload_mb": rng.random(), "latency_ms": rng.random()} for e in two_weeks()]
     constant = [e | {"technology": "constant", "latency_ms": 12.34} for e in varied[:111]]
-    mirrored = [e | {"technology": "mirrored", "upload_mb": e["download_mb"]} for e in varied[111:222]]
-    events = enriched(strained, [*constant, *mirrored, *varied[222:]])
+    twin = [e | {"technology": "twin", "upload_mb": e["download_mb"]} for e in varied[111:222]]
+    events = enriched(strained, [*constant, *twin, *varied[222:]])
     scored = outliers.outlier_scores(events).where("score IS NOT NULL")
     assert set(column(scored, "technology")) == {"5G"}
     assert sum(column(scored, "score")) == pytest.approx(5 * (len(varied[222:]) - 1))

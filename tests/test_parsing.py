@@ -1,4 +1,4 @@
-"""Decoding, parsing and validation, case by case. The payloads are made up and broken on purpose."""
+"""Decoding, parsing and validation. The payloads are made up and broken on purpose."""
 
 import json
 import math
@@ -40,7 +40,7 @@ REASONS = {
     ],
     "bad_encoding": [b"\xffA", TEXT.encode() + b"\xe1\xba", b'"\xed\xa0\x80"', b'"\xc0\xaf"'],
     "malformed": [
-        *("", " ", "null", "42", '"text"', "{", "}", TEXT[:-1], f"[{TEXT}]", "﻿" + TEXT),
+        *("", " ", "null", "42", '"text"', "{", "}", TEXT[:-1], f"[{TEXT}]", "\ufeff" + TEXT),
         *(TEXT + tail for tail in (" ack", "x", "]", "}", ",", ', "x"]', TEXT, "\x00", "\f")),
         TEXT.replace('"', "'"),
         extended(""),
@@ -74,7 +74,7 @@ REASONS = {
         changed(timestamp=text)
         for text in (
             *("", "2025", "18:00:00", "2025-3-3", "0000-01-01", "2025-02-29", "1900-02-29", 2025),
-            *("2025-13-01", "2025-03-03Z", " 2025-03-03", "2025-03-03\n", "２０２５-03-03"),
+            *("2025-13-01", "2025-03-03Z", " 2025-03-03", "2025-03-03\n", "\uff12\uff10\uff12\uff15-03-03"),
             *(f"2025-03-03T{time}" for time in ("", "24:00:00", "23:59:60", "18:00Z", "18:00:00.")),
             *(f"2025-03-03T18:00:00{zone}" for zone in ("z", "+18:01", "+07", "+0700", "+07:60")),
             "2025-03-03t18:00:00",
@@ -116,9 +116,9 @@ def test_every_payload_can_be_restored(cases):
 
 
 def test_other_values_in_text_fields_become_their_json(spark):
-    payload = changed(event_id=7, subscriber_id=True, tower_id=[1, "a"], province=' "Nörth"\n')
+    payload = changed(event_id=7, subscriber_id=True, tower_id=[1, "a"], province=' "N\u00f6rth"\n')
     (row,) = rows(parse(decode(deliveries(spark, payload))))
-    assert [row[field] for field in list(EVENT)[:4]] == ["7", "true", '[1,"a"]', ' "Nörth"\n']
+    assert [row[field] for field in list(EVENT)[:4]] == ["7", "true", '[1,"a"]', ' "N\u00f6rth"\n']
 
 
 def test_unknown_keys_are_kept_apart_from_the_features(spark):

@@ -104,7 +104,8 @@ def test_following_rows_are_found_across_slices(series):
     assert len(linked) == series.count()
     for group in grouped(linked, "key").values():
         positions = [*(row["at"] for row in group), None, None]
-        assert [(row["next"], row["after"]) for row in group] == [*zip(positions[1:], positions[2:])]
+        assert [row["next"] for row in group] == positions[1:-1]
+        assert [row["after"] for row in group] == positions[2:]
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):

@@ -65,10 +65,10 @@ def test_silver_lines_hold_the_events_and_their_unknown_keys(result, data_dir):
 
 def test_json_lines_keep_microseconds_and_extreme_numbers(bench):
     lake = Lake(bench.spark, bench.output)
-    bench.send(delivery(0.000001, upload_mb=5e-324, province=" \x00\r"))
+    bench.send(delivery(0.000001, upload_mb=5e-324, province="\u2028\x00\r"))
     await_all(*start_live_job(bench.inbox.stream(), lake, bench.runner, ["silver"]))
     (row,) = rows(lake["silver"].read())
-    assert (row["publish_ts"], row["province"]) == (at(0.000001), " \x00\r")
+    assert (row["publish_ts"], row["province"]) == (at(0.000001), "\u2028\x00\r")
     assert (row["upload_mb"], row["throughput_ratio"]) == (5e-324, math.inf)
 
 
@@ -153,7 +153,8 @@ def test_state_survives_stops_and_repeated_batches_count_once(bench, data_dirs,
                 await_all(start(bench.events(), open_table(bench.spark, bench.output), doomed))
         table = open_table(bench.spark, bench.output)
         await_all(start(bench.events(), table, bench.runner))
-    assert_same_rows(rows(table.read().drop("last_delivery_id")), stated(name, data_dirs["awkward"]))
+    stored = table.read().drop("last_delivery_id")
+    assert_same_rows(rows(stored), stated(name, data_dirs["awkward"]))
 
 
 @pytest.mark.parametrize("name", FILE_JOBS)

@@ -160,7 +160,7 @@ def test_erasure_reports_but_does_not_delete_the_files_of_earlier_runs(spark, ta
 
 def test_upsert_keeps_the_newest_version_and_is_idempotent(spark, tmp_path):
     table = current_events_table(spark, str(tmp_path))
-    history = [stored(0, event_id="moved"), stored(0, event_id="tied"), stored(DAY, event_id="kept")]
+    history = [stored(event_id="moved"), stored(event_id="tied"), stored(DAY, event_id="kept")]
     upsert_events(table, newest_versions(enriched(spark, history), "history"))
     untouched = table.folders([str(SECOND_DATE)])
     received = messages(
@@ -197,7 +197,7 @@ def test_backfill_refuses_windows_that_cross_publish_dates(spark, tmp_path):
 
 def test_a_text_archive_is_judged_line_by_line_and_added_once(spark, tmp_path):
     text = json.dumps(event(timestamp="1999-12-31T23:59:59Z"))
-    lines = ["﻿" + text, text, text, "", f"{text}\r\n{text}", text.replace(", ", ",\n")]
+    lines = ["\ufeff" + text, text, text, "", f"{text}\r\n{text}", text.replace(", ", ",\n")]
     archive, lake = str(tmp_path / "archive"), Lake(spark, str(tmp_path / "lake"))
     write_lines(frame(spark, [{"line": line} for line in lines], {"line": STRING}), "line", archive)
     replay_text_archive(archive, lake)
