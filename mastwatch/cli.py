@@ -35,12 +35,14 @@ def _live(options: Options) -> None:
     runner = Runner(options.checkpoints or f"{options.lake}/checkpoints", options.every)
     layers = (*LAYERS, "quarantine") if options.quarantine else LAYERS
     windows = Windowing(delay_seconds=options.delay_seconds)
-    await_all(*start_live_job(messages, _lake(options), runner, layers, windows=windows))
+    lake = _lake(options, create=True)
+    await_all(*start_live_job(messages, lake, runner, layers, windows=windows))
 
 
 def _backfill(options: Options) -> None:
     """Replace publish dates of the lake from stored messages, or else from its own Bronze layer."""
-    lake, span = _lake(options), (options.first_date, options.last_date)
+    lake = _lake(options, create=bool(options.source))
+    span = options.first_date, options.last_date
     if options.source:
         dates = backfill(read_messages(_spark(), options.source), lake, *span)
     else:
@@ -52,14 +54,15 @@ def _backfill(options: Options) -> None:
 
 def _import_text(options: Options) -> None:
     """Add a folder of text files with one message per line to the Gold tables."""
-    replay_text_archive(options.source, _lake(options))
+    replay_text_archive(options.source, _lake(options, create=True))
 
 
 def _compact(options: Options) -> None:
     """Merge the small files of the lake's layers."""
     lake = _lake(options)
+    dates = options.date and [str(day) for day in options.date]
     for layer in options.layer or LAYERS:
-        for row in compact(lake[layer], options.date).orderBy("publish_date").collect():
+        for row in compact(lake[layer], dates).orderBy("publish_date").collect():
             print(f"{layer} {row.publish_date}: {row.files_before} -> {row.files_after} files")
         _list_retired(lake[layer].purge())
 
@@ -100,13 +103,14 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _lake(options: Options) -> Lake:
+def _lake(options: Options, create: bool = False) -> Lake:
     return Lake(
         _spark(),
         options.lake,
         locations=dict(options.location),
         silver_format=options.silver_format,
         keep_publish_time=options.keep_publish_time,
+        create=create,
     )
 
 
@@ -157,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
 
     tidy = add("compact", _compact, lake)
     tidy.add_argument("--layer", action="append", choices=(*LAYERS, "quarantine"))
-    tidy.add_argument("--date", action="append", help="a publish date; by default all")
+    tidy.add_argument("--date", action="append", type=date.fromisoformat, help="by default all")
 
     add("import-text", _import_text, lake).add_argument("--source", required=True)
     add("erase", _erase, lake).add_argument("--subscribers", required=True, help="a Parquet table")

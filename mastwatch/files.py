@@ -31,6 +31,11 @@ class Folder:
         found = self._system.globStatus(self._resolve(pattern)) or ()
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def last(self, pattern: str) -> str | None:
+        """The greatest name in this very folder that matches a glob pattern, if any does."""
+        in_order = self._system.globStatus(self._resolve(pattern))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def usage(self, name: str = "") -> tuple[int, int]:
         """The number of files at or below a name, and their bytes."""
         summary = self._system.getContentSummary(self._resolve(name))

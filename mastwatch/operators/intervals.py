@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from mastwatch.functions import named
 from mastwatch.functions.clocks import HOUR, MICROS
 from mastwatch.operators.joins import Lookup
-from mastwatch.operators.ordering import running_totals
+from mastwatch.operators.ordering import running_totals, top_n
 from mastwatch.session import pinned
 
 _NEVER = f"{2**63 - 1}L"
 _HOUR_START = f"at - pmod(at, {HOUR * MICROS})"
+_CROWDED_HOUR = 256
 # Decimal running totals can be subtracted without one huge reading swamping all later ones.
 _TOTAL = "DECIMAL(38, 12)"
 
@@ -75,16 +76,16 @@ def _snap(events: DataFrame, edges: DataFrame, key: str) -> DataFrame:
     """Move each event back to the last edge or full hour, so that events combine before a shuffle.
 
     No event crosses an edge on the way, so each stays inside the same intervals. Events of a key
-    that has no interval are left out.
+    that has no interval are left out. In an hour with too many edges to search, none is moved.
     """
-    hourly = Lookup(
-        edges.groupBy(key, *named(hour_at=_HOUR_START)).agg(*named(edges="collect_list(at)")),
-        [key, "hour_at"],
-    )
+    hour = [key, "hour_at"]
+    listed = top_n(edges.select("*", *named(hour_at=_HOUR_START)), hour, ["at"], _CROWDED_HOUR)
+    hourly = Lookup(listed.groupBy(*hour).agg(*named(edges="collect_list(at)")), hour)
     wanted = Lookup(hourly.rows.select(key).distinct(), [key]).attach(events, "left_semi")
     timed = wanted.selectExpr("*", "unix_micros(timestamp) AS at", f"{_HOUR_START} AS hour_at")
-    last_edge = "coalesce(array_max(filter(edges, edge -> edge <= at)), hour_at)"
-    return hourly.attach(timed, "left").withColumn("at", F.expr(last_edge))
+    moved_to = f"""CASE WHEN array_size(edges) = {_CROWDED_HOUR} THEN at
+        ELSE coalesce(array_max(filter(edges, edge -> edge <= at)), hour_at) END"""
+    return hourly.attach(timed, "left").withColumn("at", F.expr(moved_to))
 
 
 def _distinct_counts(cells: DataFrame, line: DataFrame, ranges: DataFrame, key: str) -> DataFrame:

@@ -124,7 +124,10 @@ def sessions(events: DataFrame, gap_seconds: int = 30 * clocks.MINUTE) -> DataFr
 
 
 def traffic_concentration(events: DataFrame) -> DataFrame:
-    """The traffic of each percent of subscribers, heaviest first, and its cumulative share."""
+    """The traffic of each percent of subscribers, heaviest first, and its cumulative share.
+
+    Subscribers are ranked in slices; only the hundred rows of the result meet in one task.
+    """
     traffic = events.groupBy("subscriber_id").agg(*named(traffic="sum(total_throughput)", one="1"))
     # Pinned: a sum taken again after a lost task could differ in its last bit and change slice.
     ranked = running_totals(pinned(traffic), [], [F.desc("traffic"), "subscriber_id"], ["one"])

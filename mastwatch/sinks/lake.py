@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch import schemas
+from mastwatch.files import Folder
 from mastwatch.functions import named
 from mastwatch.functions.clocks import utc_date
 from mastwatch.sinks.table import ByDate, Table
@@ -22,7 +23,8 @@ class Lake:
     """The tables under one root folder, by name: the five layers and ``quarantine``.
 
     ``locations`` moves single layers elsewhere, for example Bronze to cheaper storage. With
-    ``keep_publish_time`` the Gold events have ``publish_ts`` after their 21 columns.
+    ``keep_publish_time`` the Gold events have ``publish_ts`` after their 21 columns. Without
+    ``create``, asking for a missing table is an error.
     """
 
     def __init__(
@@ -33,10 +35,12 @@ class Lake:
         locations: Mapping[str, str] | None = None,
         silver_format: str = "json",
         keep_publish_time: bool = False,
+        create: bool = True,
     ):
         publish_time = {"publish_ts": schemas.TIMESTAMP} if keep_publish_time else {}
         self.spark = spark
         self.root = root
+        self._create = create
         self._layout = {
             "bronze": (schemas.BRONZE, BY_PUBLISH_DATE),
             "quarantine": (schemas.QUARANTINE, BY_PUBLISH_DATE),
@@ -52,7 +56,10 @@ class Lake:
 
     def __getitem__(self, layer: str) -> Table:
         if layer not in self._tables:
-            self._tables[layer] = Table(self.spark, self._paths[layer], *self._layout[layer])
+            path = self._paths[layer]
+            if not (self._create or Folder(self.spark, path).exists()):
+                raise FileNotFoundError(f"there is no {layer} table at {path}")
+            self._tables[layer] = Table(self.spark, path, *self._layout[layer])
         return self._tables[layer]
 
     def register_views(self) -> None:

@@ -8,14 +8,12 @@ current data folders::
     <table>/versions/0000000007.json
 
 Spark writes every change into a new folder, and one small file then switches readers over. A failed
-job leaves the table as it was.
+job leaves the table as it was. Only the newest version file is needed.
 """
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Collection, Sequence
-from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,22 +96,18 @@ class Table:
         self._retired: set[str] = set()
 
         schema = f"{file_format} {struct(self.columns | self._dates).simpleString()}"
-        self._known = Version(0, schema)
-        if not self._versions.exists(_file_name(0)):
-            self._publish(self._known)
-        stored = self._read_version(0).schema
-        if stored != schema:
-            raise ValueError(f"{path} holds {stored}, not {schema}")
+        if self._versions.last("*.json") is None:
+            self._publish(Version(0, schema))
+        self._known = self._read_version(self._versions.last("*.json"))
+        if self._known.schema != schema:
+            raise ValueError(f"{path} holds {self._known.schema}, not {schema}")
 
     def version(self) -> Version:
-        """The newest version, found in a few probes however long the history is."""
-        known, ahead = self._known, 1
-        while not self._is_missing(known.number + ahead):
-            ahead *= 2
-        unseen = range(known.number + 1, known.number + ahead)
-        newer = bisect_left(unseen, True, key=self._is_missing)
-        if newer:
-            self._known = known = self._read_version(known.number + newer)
+        """The newest version. The folder is listed only if another writer has been at work."""
+        known = self._known
+        exists = self._versions.exists
+        if exists(_file_name(known.number + 1)) or not exists(_file_name(known.number)):
+            self._known = known = self._read_version(self._versions.last("*.json"))
         return known
 
     def folders(self, dates: Collection[str] | None = None) -> list[str]:
@@ -164,6 +158,8 @@ class Table:
             **self._options,
         )
         folders = self._data.find("/".join([write, "batch=*", *(f"{c}=*" for c in self._dates)]))
+        if not folders:
+            self._data.remove(write)
         self._written.update(folders)
         return folders
 
@@ -199,23 +195,27 @@ class Table:
         returned, for the storage's retention process to remove.
         """
         own, others = self._retired & self._written, self._retired - self._written
-        for name in own:
-            self._data.remove(name)
         self._written -= own
         self._retired = set()
+        in_use = {_write_of(name) for name in self._written}
+        for name in own:
+            self._data.remove(name if _write_of(name) in in_use else _write_of(name))
         return [f"{self._data.path}/{name}" for name in sorted(others)]
 
-    def _is_missing(self, number: int) -> bool:
-        return not self._versions.exists(_file_name(number))
-
-    def _read_version(self, number: int) -> Version:
-        return Version(**json.loads(self._versions.read_text(_file_name(number))))
+    def _read_version(self, name: str) -> Version:
+        return Version(**json.loads(self._versions.read_text(name)))
 
     def _publish(self, version: Version) -> bool:
-        with suppress(FileExistsError):
+        try:
             self._versions.publish_text(_file_name(version.number), json.dumps(asdict(version)))
-            return True
-        return False
+        except FileExistsError:
+            return False
+        self._known = version
+        return True
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
 def _file_name(number: int) -> str:

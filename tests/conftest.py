@@ -14,6 +14,11 @@ from tests.builders import write_tables
 from tests.checks import rows
 
 
+def pytest_collection_modifyitems(items):
+    """Tests that wait for a job's result come last, so that the others run meanwhile."""
+    items.sort(key=lambda test: "result" in test.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark():
     """A session far from UTC, and with daylight saving, since no result may depend on its zone."""
@@ -54,7 +59,7 @@ def data_dirs(tmp_path_factory):
     }
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def job_runs(request, spark, strained, data_dirs):
     """Runs each job that a selected test asks for once, several at a time."""
 

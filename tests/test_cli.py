@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from mastwatch.cli import main
 from mastwatch.plans.catalogue import GOLD_REPORTS, JOBS
 from mastwatch.schemas import GOLD_EVENTS
@@ -38,6 +40,12 @@ def test_a_lake_is_filled_live_then_compacted_redone_queried_and_erased(spark, d
     assert lake["silver"].read().count() == len(kept)
 
 
+def test_a_mistyped_lake_is_an_error_and_is_not_created(tmp_path):
+    with pytest.raises(FileNotFoundError, match="gold_events"):
+        main(["report", "quality_mix", "--lake", str(tmp_path / "mistyped")])
+    assert not any(tmp_path.iterdir())
+
+
 def test_a_job_is_run_by_name(spark, data_dirs, tmp_path):
     main(["run", "quality_mix", "--data", data_dirs["awkward"], "--output", str(tmp_path / "mix")])
     written = spark.read.parquet(str(tmp_path / "mix"))

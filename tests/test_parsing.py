@@ -74,7 +74,7 @@ REASONS = {
         changed(timestamp=text)
         for text in (
             *("", "2025", "18:00:00", "2025-3-3", "0000-01-01", "2025-02-29", "1900-02-29", 2025),
-            *("2025-13-01", "2025-03-03Z", " 2025-03-03", "2025-03-03\n", "\uff12\uff10\uff12\uff15-03-03"),
+            *("2025-13-01", "2025-03-03Z", " 2025-03-03", "2025-03-03\n", "\uff12025-03-03"),
             *(f"2025-03-03T{time}" for time in ("", "24:00:00", "23:59:60", "18:00Z", "18:00:00.")),
             *(f"2025-03-03T18:00:00{zone}" for zone in ("z", "+18:01", "+07", "+0700", "+07:60")),
             "2025-03-03t18:00:00",

@@ -14,8 +14,8 @@ from mastwatch.operators.joins import Lookup
 from mastwatch.operators.ordering import running_totals, with_following
 from mastwatch.plans.catalogue import JOBS
 from mastwatch.schemas import LONG
-from tests.builders import frame
-from tests.checks import column, grouped, rows
+from tests.builders import HOUR, frame, stored, ticket, write_tables
+from tests.checks import assert_same_rows, column, grouped, rows, stated
 
 
 @pytest.fixture
@@ -108,6 +108,18 @@ def test_following_rows_are_found_across_slices(series):
         assert [row["after"] for row in group] == positions[2:]
 
 
+def test_a_storm_of_tickets_on_one_tower_is_measured_exactly(spark, tmp_path):
+    rng = random.Random(0)
+    events = [
+        stored(rng.randrange(2 * HOUR), subscriber_id=f"S{n % 40}", latency_ms=rng.choice([9, 90]))
+        for n in range(600)
+    ]
+    openings = [rng.randrange(HOUR) for _ in range(400)]
+    storm = [ticket("T1", opened, opened + rng.randrange(HOUR // 2)) for opened in openings]
+    data = write_tables(tmp_path, network_events=events, tower_incidents=storm)
+    assert_same_rows(rows(JOBS["incident_impact"](spark, data)), stated("incident_impact", data))
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     configured = spark.newSession()
     configured.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -96,6 +96,15 @@ def test_a_rewrite_keeps_later_appends_but_refuses_to_undo_another_rewrite(table
     assert content(table) == "bc"
 
 
+def test_old_version_files_can_be_given_up(table, reopen, calls, tmp_path):
+    for subscribers in "abc":
+        reopen().append(calls(subscribers))
+    for outdated in sorted((tmp_path / "table" / "versions").glob("*.json"))[:-1]:
+        outdated.unlink()
+    table.append(calls("d"))
+    assert content(reopen()) == "abcd"
+
+
 def test_a_table_cannot_be_opened_with_another_schema(spark, table, tmp_path):
     with pytest.raises(ValueError, match="holds"):
         Table(spark, str(tmp_path / "table"), COLUMNS | {"subscriber_id": LONG}, BY_PUBLISH_DATE)
