@@ -5,7 +5,7 @@ size along the sort order, so that a large group spans many slices. Windows then
 and only one summary row per slice and group is carried from each slice to the next.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,7 +56,8 @@ def running_totals(
         f"{value}_through": F.sum(value).over(slice_so_far) + F.zeroifnull(f"{value}_through")
         for value in values
     }
-    return sliced.join(carried, [*keys, _SLICE]).withColumns(through)
+    by_slice = _task_per_slice(sliced)
+    return by_slice(sliced).join(by_slice(carried), [*keys, _SLICE], "left").withColumns(through)
 
 
 def with_following(
@@ -76,6 +77,7 @@ def with_following(
     in_order = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     return (
         sliced.unionByName(borrowed, allowMissingColumns=True)
+        .transform(_task_per_slice(sliced))
         .withColumns({name: F.lead(value, n).over(in_order) for n, name in enumerate(names, 1)})
         .where("_borrowed IS NULL")
         .drop(_SLICE, "_borrowed")
@@ -112,3 +114,9 @@ def _value_at(position: str) -> str:
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Number the slices. Their borders come from a sample, so they are fixed by a checkpoint."""
     return pinned(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _task_per_slice(sliced: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Sends rows to the task of their slice. A hash would pile several slices onto one task."""
+    slices = max(1, sliced.rdd.getNumPartitions())
+    return lambda rows: rows.repartitionById(slices, _SLICE)
