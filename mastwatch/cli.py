@@ -11,9 +11,11 @@ from mastwatch.maintenance.backfill import backfill, rebuild_from_bronze, replay
 from mastwatch.maintenance.compaction import compact
 from mastwatch.maintenance.erasure import erase_closed_accounts
 from mastwatch.plans.catalogue import GOLD_REPORTS, JOBS
+from mastwatch.reports.layers import reconcile_deliveries
 from mastwatch.session import build_session
 from mastwatch.sinks.lake import LAYERS, Lake
 from mastwatch.sources.messages import read_messages, stream_kafka, stream_messages
+from mastwatch.sources.text_archive import write_lines
 from mastwatch.streaming.medallion import start_live_job
 from mastwatch.streaming.runner import Runner, await_all
 
@@ -57,12 +59,23 @@ def _import_text(options: Options) -> None:
     replay_text_archive(options.source, _lake(options, create=True))
 
 
+def _export_text(options: Options) -> None:
+    """Write the archived messages as text files, for tools that read raw lines."""
+    archive = _lake(options)["bronze"]
+    decodable = archive.scan(archive.folders(options.date)).where("message IS NOT NULL")
+    write_lines(decodable, "message", options.output)
+
+
+def _reconcile(options: Options) -> None:
+    """Check that each archived delivery is in Silver or in the quarantine, and only once."""
+    _deliver(reconcile_deliveries(_lake(options)), options)
+
+
 def _compact(options: Options) -> None:
     """Merge the small files of the lake's layers."""
     lake = _lake(options)
-    dates = options.date and [str(day) for day in options.date]
     for layer in options.layer or LAYERS:
-        for row in compact(lake[layer], dates).orderBy("publish_date").collect():
+        for row in compact(lake[layer], options.date).orderBy("publish_date").collect():
             print(f"{layer} {row.publish_date}: {row.files_before} -> {row.files_after} files")
         _list_retired(lake[layer].purge())
 
@@ -126,12 +139,18 @@ def _list_retired(folders: Sequence[str]) -> None:
         print(f"retired, still to be removed from storage: {folder}")
 
 
+def _iso_date(text: str) -> str:
+    return date.fromisoformat(text).isoformat()
+
+
 def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="the root folder of the layers")
     lake.add_argument("--location", nargs=2, action="append", default=[], metavar=("LAYER", "PATH"))
     lake.add_argument("--silver-format", choices=("json", "parquet"), default="json")
     lake.add_argument("--keep-publish-time", action="store_true", help="in the Gold events")
+    dates = argparse.ArgumentParser(add_help=False)
+    dates.add_argument("--date", action="append", type=_iso_date, help="by default every date")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="a new folder for the result; else a few rows are shown")
 
@@ -159,11 +178,12 @@ def _parser() -> argparse.ArgumentParser:
     redo.add_argument("--first-date", type=date.fromisoformat)
     redo.add_argument("--last-date", type=date.fromisoformat)
 
-    tidy = add("compact", _compact, lake)
+    tidy = add("compact", _compact, lake, dates)
     tidy.add_argument("--layer", action="append", choices=(*LAYERS, "quarantine"))
-    tidy.add_argument("--date", action="append", type=date.fromisoformat, help="by default all")
 
     add("import-text", _import_text, lake).add_argument("--source", required=True)
+    add("export-text", _export_text, lake, dates).add_argument("--output", required=True)
+    add("reconcile", _reconcile, lake, output)
     add("erase", _erase, lake).add_argument("--subscribers", required=True, help="a Parquet table")
     add("sql", _sql, lake, output).add_argument("statement")
     add("report", _report, lake, output).add_argument("name", choices=GOLD_REPORTS)

@@ -33,7 +33,8 @@ class Windowing:
     """Epoch-aligned KPI windows.
 
     ``clock`` is ``publish_ts`` (when the bus accepted the message) or ``timestamp`` (the sender's
-    own time). A stream closes a window once it has seen an event ``delay_seconds`` past its end.
+    own time). A stream closes a window once it has seen an event ``delay_seconds`` past its end,
+    so on the senders' clock a single event dated in the future would close them all.
     """
 
     seconds: int = 60

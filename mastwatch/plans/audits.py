@@ -31,6 +31,11 @@ def tower_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.clock_skew(history(spark, data_dir))
 
 
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and tail time that deliveries spent on the bus, per five minutes of arrival."""
+    return data_quality.delivery_lag(read_table(spark, data_dir, "bus_messages"))
+
+
 def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events each choice of waiting time would drop from the minute KPIs."""
     return data_quality.lateness_tradeoff(live_events(spark, data_dir))

@@ -9,6 +9,7 @@ from mastwatch.maintenance.backfill import (
     rebuild_from_bronze,
     replay_text_archive,
 )
+from mastwatch.reports.layers import late_data_report, layer_totals, reconcile_deliveries
 from mastwatch.reports.towers import tower_load
 from mastwatch.session import work_folder
 from mastwatch.sinks.lake import LAYERS, Lake
@@ -16,14 +17,14 @@ from mastwatch.sinks.table import Load
 from mastwatch.sources.messages import Inbox
 from mastwatch.sources.tables import live_events, message_stream, messages, read_table
 from mastwatch.sources.text_archive import write_lines
-from mastwatch.streaming.medallion import late_data_report, start_live_job
+from mastwatch.streaming.medallion import start_live_job
 from mastwatch.streaming.recovery import restart_drill
 from mastwatch.streaming.runner import Runner, await_all
 
 
 def medallion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole live job, and count the rows, events and towers in each layer."""
-    return _streamed(spark, data_dir, *LAYERS).totals(count_towers=True)
+    return layer_totals(_streamed(spark, data_dir, *LAYERS), count_towers=True)
 
 
 def stream_bronze_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +62,11 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_data_report(lake)
 
 
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live job with a quarantine, and check that no delivery is lost or doubled."""
+    return reconcile_deliveries(_streamed(spark, data_dir, "bronze", "silver", "quarantine"))
+
+
 def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the live job off before it records its progress, resume it, and count after each run."""
     return restart_drill(messages(spark, data_dir), work_folder(spark, "drill"))
@@ -71,7 +77,7 @@ def medallion_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, deliveries = Lake(spark, work_folder(spark, "lake")), messages(spark, data_dir)
     if dates := backfill(deliveries, lake):
         backfill(deliveries, lake, first_date=dates[-1], last_date=dates[-1])
-    return lake.totals("publish_date")
+    return layer_totals(lake, "publish_date")
 
 
 def replay_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,12 @@ def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.incident_impact(history(spark, data_dir), tickets)
 
 
+def episode_ticket_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which degradation episodes got a trouble ticket and how soon, and which were missed."""
+    episodes = tower_history.degradation_episodes(history(spark, data_dir))
+    return incidents.ticket_coverage(episodes, read_table(spark, data_dir, "tower_incidents"))
+
+
 def approx_tower_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the different subscribers that each tower serves per week."""
     return estimates.tower_subscribers(history(spark, data_dir))

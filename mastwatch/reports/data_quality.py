@@ -11,7 +11,7 @@ from mastwatch.functions.validity import EVENT_FAULTS, FIELD_RULES, FIRST_FAULT
 from mastwatch.operators.events import rejects
 from mastwatch.operators.ingest import decode
 from mastwatch.operators.joins import Lookup
-from mastwatch.operators.ordering import median, order_statistics, running_totals
+from mastwatch.operators.ordering import median, order_statistics, percentile, running_totals
 from mastwatch.schemas import EVENT, MEASURES, PAYLOAD_KEYS
 from mastwatch.session import pinned, spooled
 
@@ -132,6 +132,15 @@ def clock_skew(events: DataFrame, tolerance_s: int = 60, stale_s: int = 3600) ->
     return towers.select("*", *named(is_skewed=f"abs(median_lag_s) > {tolerance_s}"))
 
 
+def delivery_lag(messages: DataFrame, period_seconds: int = 5 * clocks.MINUTE) -> DataFrame:
+    """How fresh the stream is: exact percentiles of the time on the bus, per period of arrival."""
+    lag = f"(unix_micros(receive_ts) - unix_micros(publish_ts)) / {clocks.MICROS}"
+    tails = {f"p{percent}_lag_s": percentile(percent) for percent in (50, 95, 99)}
+    statistics = {"delivery_count": "sum(copies)", **tails, "max_lag_s": "max(value)"}
+    period = named(period_start=clocks.period_start("receive_ts", period_seconds))
+    return order_statistics(messages.select("*", *period), ["period_start"], lag, statistics)
+
+
 def lateness_tradeoff(events: DataFrame, delays: Sequence[int] = DELAYS_SECONDS) -> DataFrame:
     """How many events and KPI rows each watermark delay would cost, under the real arrival order.
 

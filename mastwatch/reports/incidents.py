@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from mastwatch.functions import named
-from mastwatch.functions.clocks import DAY, shifted
+from mastwatch.functions.clocks import DAY, HOUR, MICROS, MINUTE, period_start, shifted
 from mastwatch.functions.features import IS_POOR
 from mastwatch.operators.intervals import interval_totals
 
@@ -32,3 +32,54 @@ def incident_impact(events: DataFrame, tickets: DataFrame) -> DataFrame:
             baseline_latency_ms="max(try_divide(latency, events)) FILTER (WHERE NOT during)",
         )
     )
+
+
+def ticket_coverage(episodes: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Whether the operations team noticed each degradation episode, and how soon.
+
+    ``coverage`` is ``already_open`` if an earlier ticket was still open when the episode began,
+    ``ticketed`` if one was opened during it, and otherwise ``missed``. Episodes start on the hour
+    and don't overlap, so tickets are folded by hour and laid on the same time line.
+    """
+    hours = (
+        tickets.where("tower_id IS NOT NULL")
+        .groupBy("tower_id", *named(at=period_start("opened_ts", HOUR)))
+        .agg(
+            *named(
+                opened="count(*)",
+                opened_ts="min(opened_ts)",
+                closed_ts="max(closed_ts)",
+                never_closed="any(closed_ts IS NULL)",
+            )
+        )
+    )
+    so_far = "OVER (PARTITION BY tower_id ORDER BY at, opened NULLS FIRST)"
+    was_open = f"any(never_closed) {so_far} OR max(closed_ts) {so_far} > at"
+    delay = "unix_micros(min(opened_ts)) - unix_micros(episode_start)"
+    return (
+        episodes.selectExpr("tower_id", "episode_start AS at", "episode_start", "episode_end")
+        .unionByName(hours, allowMissingColumns=True)
+        .select(
+            "tower_id",
+            "at",
+            "opened",
+            "opened_ts",
+            *named(
+                is_covered=f"opened IS NULL AND ({was_open})",
+                episode_start=f"max(episode_start) {so_far}",
+                episode_end=f"max(episode_end) {so_far}",
+            ),
+        )
+        .where("at < episode_end")
+        .groupBy("tower_id", "episode_start", "episode_end")
+        .agg(
+            *named(
+                ticket_count="coalesce(sum(opened), 0)",
+                minutes_to_ticket=f"({delay}) / {MINUTE * MICROS}",
+                coverage="""CASE
+                    WHEN any(is_covered) THEN 'already_open'
+                    WHEN sum(opened) > 0 THEN 'ticketed'
+                    ELSE 'missed' END""",
+            )
+        )
+    )

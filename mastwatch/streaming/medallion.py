@@ -14,16 +14,12 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.config import MINUTE_WINDOWS, THRESHOLDS, Thresholds, Windowing
-from mastwatch.functions import named
-from mastwatch.functions.clocks import period_start, shifted
 from mastwatch.operators.events import refine, rejects, with_extra_fields
 from mastwatch.operators.ingest import decode
 from mastwatch.operators.kpi import roll_up, window_sums
-from mastwatch.session import pinned
 from mastwatch.sinks.lake import KPI_LAYERS, LAYERS, Lake
 from mastwatch.streaming.runner import Runner
 
@@ -59,30 +55,3 @@ def start_live_job(
         if outputs := {tables[layer]: view for layer, view in views.items() if layer in tables}:
             queries.append(runner.append_tables(stream, name, outputs))
     return queries
-
-
-def late_data_report(lake: Lake, windows: Windowing = MINUTE_WINDOWS) -> DataFrame:
-    """Per window: the events stored, those dropped from the KPIs as late, and those counted.
-
-    It reconciles the two stored tables, so it is exact however the stream was cut into batches.
-    The lake must keep publish times, and the live job must have caught up. ``kpi_count`` is null
-    while a window is open.
-    """
-    stored = pinned(
-        lake["gold_events"]
-        .read()
-        .groupBy(*named(window_start=period_start(windows.clock, windows.seconds)))
-        .agg(*named(stored_count="count(*)", newest=f"max({windows.clock})"))
-    )
-    counted = lake["gold_tower_kpi"].read().groupBy("window_start").agg(F.sum("event_count"))
-    closes_at = F.expr(shifted("window_start", windows.seconds + windows.delay_seconds))
-    return (
-        stored.join(counted.toDF("window_start", "counted"), "window_start", "left")
-        .withColumn("is_closed", closes_at <= stored.agg(F.max("newest")).scalar())
-        .selectExpr(
-            "window_start",
-            "stored_count",
-            "if(is_closed, stored_count - coalesce(counted, 0), 0) AS late_count",
-            "if(is_closed, coalesce(counted, 0), NULL) AS kpi_count",
-        )
-    )

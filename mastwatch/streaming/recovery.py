@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from mastwatch.reports.layers import layer_totals
 from mastwatch.sinks.lake import Lake
 from mastwatch.sources.messages import Inbox
 from mastwatch.streaming.medallion import KPI_QUERY, start_live_job
@@ -32,12 +33,12 @@ def restart_drill(messages: DataFrame, folder: str) -> DataFrame:
     inbox.deliver(messages.where(f"{published} < {cut}"))
     doomed = Runner(checkpoints, after_batch=_stop_after_last_batch)
     _await_planned_stops(start_live_job(inbox.stream(), lake, doomed))
-    counts = [lake.totals().selectExpr("1L AS run_no", "*")]
+    counts = [layer_totals(lake).selectExpr("1L AS run_no", "*")]
 
     inbox.deliver(messages.where(f"{published} >= {cut}"))
     for run_no in (2, 3):
         await_all(*start_live_job(inbox.stream(), lake, Runner(checkpoints)))
-        counts.append(lake.totals().selectExpr(f"{run_no}L AS run_no", "*"))
+        counts.append(layer_totals(lake).selectExpr(f"{run_no}L AS run_no", "*"))
     return reduce(DataFrame.union, counts)
 
 

@@ -6,10 +6,11 @@ import pytest
 
 from mastwatch.cli import main
 from mastwatch.plans.catalogue import GOLD_REPORTS, JOBS
+from mastwatch.reports.layers import layer_totals
 from mastwatch.schemas import GOLD_EVENTS
 from mastwatch.sinks.lake import Lake
-from tests.builders import enriched, stored
-from tests.checks import assert_same_rows, rows, stated
+from tests.builders import DAY, delivery, enriched, messages, stored
+from tests.checks import assert_same_rows, column, rows, stated
 
 
 def test_a_lake_is_filled_live_then_compacted_redone_queried_and_erased(spark, data_dirs, tmp_path):
@@ -26,7 +27,8 @@ def test_a_lake_is_filled_live_then_compacted_redone_queried_and_erased(spark, d
 
     run("live", "--source", f"{data}/bus_messages*", "--quarantine")
     run("compact")
-    assert_same_rows(rows(lake.totals(count_towers=True)), stated("medallion_stream", data))
+    assert_same_rows(rows(layer_totals(lake, count_towers=True)), stated("medallion_stream", data))
+    assert_same_rows(output("reconcile"), stated("delivery_reconciliation", data))
     assert_same_rows(rows(lake["quarantine"].read()), stated("quarantine_rejects", data))
 
     run("backfill")
@@ -40,6 +42,15 @@ def test_a_lake_is_filled_live_then_compacted_redone_queried_and_erased(spark, d
     assert lake["silver"].read().count() == len(kept)
 
 
+def test_one_date_of_the_archive_goes_through_text_files_into_another_lake(spark, tmp_path):
+    inbox, first, text, second = (str(tmp_path / name) for name in "abcd")
+    messages(spark, delivery(0, event_id="wanted"), delivery(DAY)).write.parquet(inbox)
+    main(["backfill", "--source", inbox, "--lake", first])
+    main(["export-text", "--lake", first, "--date", "2025-03-03", "--output", text])
+    main(["import-text", "--source", text, "--lake", second])
+    assert column(Lake(spark, second)["gold_events"].read(), "event_id") == ["wanted"]
+
+
 def test_a_mistyped_lake_is_an_error_and_is_not_created(tmp_path):
     with pytest.raises(FileNotFoundError, match="gold_events"):
         main(["report", "quality_mix", "--lake", str(tmp_path / "mistyped")])

@@ -16,7 +16,9 @@ from mastwatch.maintenance.current_events import (
     upsert_events,
 )
 from mastwatch.maintenance.erasure import erase_closed_accounts
-from mastwatch.operators.events import refine
+from mastwatch.operators.events import refine, rejects
+from mastwatch.operators.ingest import decode
+from mastwatch.reports.layers import reconcile_deliveries
 from mastwatch.schemas import LONG, STRING, SUBSCRIBERS, TIMESTAMP
 from mastwatch.session import concurrently
 from mastwatch.sinks.lake import BY_PUBLISH_DATE, LAYERS, Lake
@@ -199,6 +201,14 @@ def test_backfill_replaces_one_date_in_every_layer_and_no_other(spark, tmp_path)
     assert later.collect() == [("bronze", SECOND_DATE, 1, 1)]
 
 
+def test_reconciliation_sees_a_lost_and_a_doubled_delivery(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    doubled, lost = delivery(payload=b"{"), delivery()
+    lake["bronze"].append(decode(messages(spark, doubled, lost)))
+    lake["quarantine"].append(rejects(messages(spark, doubled, doubled)))
+    assert reconcile_deliveries(lake).collect() == [(FIRST_DATE, 2, 0, 2, 1, 1)]
+
+
 def test_backfill_refuses_windows_that_cross_publish_dates(spark, tmp_path):
     with pytest.raises(ValueError, match="publish date"):
         backfill(messages(spark), Lake(spark, str(tmp_path)), windows=Windowing(clock="timestamp"))
