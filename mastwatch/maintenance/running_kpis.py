@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mastwatch.config import MINUTE_WINDOWS, Windowing
 from mastwatch.functions import clocks, named
 from mastwatch.functions.aggregates import KPI_SUM_COLUMNS, POOR_COUNT, kpi_sums, merged
-from mastwatch.operators.kpi import window_sums, with_means
+from mastwatch.operators.kpi import closing_time, window_sums, with_means
 from mastwatch.schemas import DATE, LONG, STRING, TOWER_KEYS, WINDOW
 from mastwatch.sinks.lake import BY_WINDOW_DATE
 from mastwatch.sinks.merge import merge
@@ -29,8 +29,7 @@ class RepairableTowerKpi:
 
     def split_by_arrival(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The events received before their window's end plus the delay, and the late ones."""
-        start = clocks.period_start(self._windows.clock, self._windows.seconds)
-        deadline = clocks.shifted(start, self._windows.seconds + self._windows.delay_seconds)
+        deadline = closing_time(self._windows)
         return events.where(f"receive_ts < {deadline}"), events.where(f"receive_ts >= {deadline}")
 
     def add(self, on_time: DataFrame, load: Load) -> None:

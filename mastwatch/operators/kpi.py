@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mastwatch.config import MINUTE_WINDOWS, Windowing
 from mastwatch.functions import named
 from mastwatch.functions.aggregates import KPI_SUM_COLUMNS, kpi_sums, merged
+from mastwatch.functions.clocks import period_start, shifted
 from mastwatch.functions.numeric import round_half_even
 from mastwatch.schemas import KPI_MEASURES, TIME_KEYS, TOWER_KEYS, WINDOW
 
@@ -44,6 +45,12 @@ def with_watermark(events: DataFrame, windows: Windowing = MINUTE_WINDOWS) -> Da
     return events.withWatermark(windows.clock, f"{windows.delay_seconds} seconds")
 
 
+def closing_time(windows: Windowing = MINUTE_WINDOWS) -> str:
+    """SQL for the time at which an event's window closes: the window's end plus the delay."""
+    start = period_start(windows.clock, windows.seconds)
+    return shifted(start, windows.seconds + windows.delay_seconds)
+
+
 def per_window(
     events: DataFrame,
     keys: Sequence[str],

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from mastwatch.config import MINUTE_WINDOWS, Windowing
 from mastwatch.functions import named
 from mastwatch.functions.aggregates import merged
-from mastwatch.functions.clocks import period_start, shifted
+from mastwatch.functions.clocks import period_start
+from mastwatch.operators.joins import Lookup
+from mastwatch.operators.kpi import closing_time
 from mastwatch.session import pinned
 from mastwatch.sinks.lake import KPI_LAYERS, LAYERS, Lake
 
@@ -54,27 +56,44 @@ def reconcile_deliveries(lake: Lake) -> DataFrame:
     )
 
 
+def late_events(lake: Lake, windows: Windowing = MINUTE_WINDOWS) -> DataFrame:
+    """The Gold events that the KPIs dropped, because earlier batches had closed their window.
+
+    Spark tells only how many groups it dropped, so the events are found from their batch numbers.
+    That takes a lake that keeps publish times, has not been compacted, and was filled by runs that
+    catch up and stop, in which all queries see the same batches.
+    """
+    events = lake["gold_events"].scan(with_batch=True)
+    earlier = "OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    batches = (
+        events.groupBy("batch")
+        .agg(*named(newest=f"max({windows.clock})"))
+        .select("batch", *named(newest_before=f"max(newest) {earlier}"))
+    )
+    is_late = f"{closing_time(windows)} <= newest_before"
+    return Lookup(batches, ["batch"]).attach(events).where(is_late).select(*events.columns)
+
+
 def late_data_report(lake: Lake, windows: Windowing = MINUTE_WINDOWS) -> DataFrame:
-    """Per window: the events stored, those dropped from the KPIs as late, and those counted.
+    """Per window: the events stored, the :func:`late_events` among them, and those in the KPIs.
 
-    It reconciles the two stored tables, so it is exact however the stream was cut into batches.
-    The lake must keep publish times. ``kpi_count`` is null while a window is open.
+    ``kpi_count`` is null while the window is open. After that, it and the late events must add up.
     """
+    start = named(window_start=period_start(windows.clock, windows.seconds))
     stored = pinned(
         lake["gold_events"]
         .read()
-        .groupBy(*named(window_start=period_start(windows.clock, windows.seconds)))
+        .groupBy(*start, *named(closes_at=closing_time(windows)))
         .agg(*named(stored_count="count(*)", newest=f"max({windows.clock})"))
     )
-    counted = lake["gold_tower_kpi"].read().groupBy("window_start").agg(F.sum("event_count"))
-    closes_at = F.expr(shifted("window_start", windows.seconds + windows.delay_seconds))
+    late = late_events(lake, windows).groupBy(*start).agg(*named(late_count="count(*)"))
+    kpis = lake["gold_tower_kpi"].read()
+    counted = kpis.groupBy("window_start").agg(*named(kpi_count="sum(event_count)"))
+    is_closed = F.col("closes_at") <= stored.agg(F.max("newest")).scalar()
     return (
-        stored.join(counted.toDF("window_start", "counted"), "window_start", "left")
-        .withColumn("is_closed", closes_at <= stored.agg(F.max("newest")).scalar())
-        .selectExpr(
-            "window_start",
-            "stored_count",
-            "if(is_closed, stored_count - coalesce(counted, 0), 0) AS late_count",
-            "if(is_closed, coalesce(counted, 0), NULL) AS kpi_count",
-        )
+        stored.join(late, "window_start", "left")
+        .join(counted, "window_start", "left")
+        .withColumn("kpi_count", F.coalesce("kpi_count", F.when(is_closed, 0)))
+        .fillna({"late_count": 0})
+        .select("window_start", "stored_count", "late_count", "kpi_count")
     )

@@ -52,10 +52,13 @@ class Lake:
             raise ValueError(f"unknown layers: {sorted(unknown)}")
         self._tables: dict[str, Table] = {}
 
+    def __contains__(self, layer: str) -> bool:
+        return Folder(self.spark, self._paths[layer]).exists()
+
     def __getitem__(self, layer: str) -> Table:
         if layer not in self._tables:
             path = self._paths[layer]
-            if not (self._create or Folder(self.spark, path).exists()):
+            if not (self._create or layer in self):
                 raise FileNotFoundError(f"there is no {layer} table at {path}")
             self._tables[layer] = Table(self.spark, path, *self._layout[layer])
         return self._tables[layer]

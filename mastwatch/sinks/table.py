@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.files import Folder
 from mastwatch.functions import named
-from mastwatch.schemas import DATE, STRING, Columns, struct
+from mastwatch.schemas import DATE, LONG, STRING, Columns, struct
 from mastwatch.session import from_records
 
 # By default the JSON writer leaves out nulls and cuts times to milliseconds.
@@ -114,15 +114,19 @@ class Table:
         """The current data folders, of all dates or of the given ones."""
         return [name for name in self.version().folders if dates is None or date_of(name) in dates]
 
-    def scan(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the table, or of some data folders, with the partition column."""
+    def scan(self, folders: Sequence[str] | None = None, with_batch: bool = False) -> DataFrame:
+        """The rows of the table, or of some data folders, with the partition column.
+
+        ``with_batch`` adds ``batch``, the number of the load that wrote the row.
+        """
         folders = self.folders() if folders is None else folders
+        stored = self.columns | {"write": STRING, "batch": LONG} | self._dates
+        hidden = ["write"] if with_batch else ["write", "batch"]
         if not folders:
-            return from_records(self.spark, [], self.columns | self._dates)
-        schema = struct(self.columns | {"write": STRING, "batch": STRING} | self._dates)
+            return from_records(self.spark, [], stored).drop(*hidden)
         paths = [f"{self._data.path}/{name}" for name in folders]
         reader = self.spark.read.options(basePath=self._data.path, **self._options)
-        return reader.load(paths, self._format, schema).drop("write", "batch")
+        return reader.load(paths, self._format, struct(stored)).drop(*hidden)
 
     def read(self) -> DataFrame:
         """The rows of the table, with exactly its declared columns."""

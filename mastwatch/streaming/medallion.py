@@ -8,9 +8,11 @@ their window::
               +- kpi:    the same, summed per window -> gold_tower_kpi, gold_time_kpi
 
 Only the KPI query has a watermark. A late event is missing from the KPIs and from nothing else.
+That query parses the messages for itself, which is no dearer than reading Silver's JSON back and
+leaves Silver free to be compacted and erased while the job runs.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,6 +23,7 @@ from mastwatch.operators.events import refine, rejects, with_extra_fields
 from mastwatch.operators.ingest import decode
 from mastwatch.operators.kpi import roll_up, window_sums
 from mastwatch.sinks.lake import KPI_LAYERS, LAYERS, Lake
+from mastwatch.sinks.table import Table
 from mastwatch.streaming.runner import Runner
 
 KPI_QUERY = "kpi"
@@ -36,22 +39,35 @@ def start_live_job(
 ) -> list[StreamingQuery]:
     """Start filling the given layers, or resume where the last run stopped.
 
-    ``quarantine`` can be added to the five layers. The layers and the windows must stay the same
-    for the life of the runner's checkpoints.
+    ``quarantine`` can be added to the five layers at any time, as a fourth query. The other layers
+    and the windows must stay the same for the life of the runner's checkpoints.
     """
     tables = {layer: lake[layer] for layer in layers}
-    events = with_extra_fields(refine(messages, thresholds))
-    event_views = dict.fromkeys(("silver", "gold_events"), lambda batch: batch)
-    stored = {name for layer in event_views if layer in tables for name in tables[layer].columns}
-    kpi_keys = [key for layer, keys in KPI_LAYERS.items() if layer in tables for key in keys]
-    kpi_views = {layer: partial(roll_up, keys=keys) for layer, keys in KPI_LAYERS.items()}
-    branches = {
-        "bronze": (messages, {"bronze": decode, "quarantine": rejects}),
-        "events": (events.select(*sorted({"publish_ts", *stored})), event_views),
-        KPI_QUERY: (window_sums(events, kpi_keys, windows), kpi_views),
-    }
+    event_tables = [tables[layer] for layer in ("silver", "gold_events") if layer in tables]
+    kpi_tables = {tables[layer]: keys for layer, keys in KPI_LAYERS.items() if layer in tables}
+
     queries = []
-    for name, (stream, views) in branches.items():
-        if outputs := {tables[layer]: view for layer, view in views.items() if layer in tables}:
-            queries.append(runner.append_tables(stream, name, outputs))
+    for layer, view in (("bronze", decode), ("quarantine", rejects)):
+        if layer in tables:
+            queries.append(runner.append_tables(messages, layer, {tables[layer]: view}))
+    if event_tables:
+        queries.append(_start_events(refine(messages, thresholds), event_tables, runner))
+    if kpi_tables:
+        queries.append(_start_kpis(refine(messages, thresholds), kpi_tables, runner, windows))
     return queries
+
+
+def _start_events(events: DataFrame, tables: Sequence[Table], runner: Runner) -> StreamingQuery:
+    """Only stored columns are selected, as Spark can't prune a batch that it hands over."""
+    stored = {"publish_ts"}.union(*(table.columns for table in tables))
+    rows = with_extra_fields(events).select(*sorted(stored))
+    return runner.append_tables(rows, "events", dict.fromkeys(tables, lambda batch: batch))
+
+
+def _start_kpis(
+    events: DataFrame, keys_of: Mapping[Table, Sequence[str]], runner: Runner, windows: Windowing
+) -> StreamingQuery:
+    """One set of sums, by all keys, feeds both tables. So they always count the same events."""
+    sums = window_sums(events, [key for keys in keys_of.values() for key in keys], windows)
+    views = {table: partial(roll_up, keys=keys) for table, keys in keys_of.items()}
+    return runner.append_tables(sums, KPI_QUERY, views)

@@ -10,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from mastwatch import schemas
 from mastwatch.config import Windowing
+from mastwatch.models.outliers import fit_download_lines, score_downloads
 from mastwatch.operators.events import refine
 from mastwatch.operators.kpi import tower_kpi
+from mastwatch.reports.layers import late_events
 from mastwatch.sinks.lake import LAYERS, Lake
 from mastwatch.sinks.table import Table
 from mastwatch.sources.messages import Inbox, from_kafka_records
-from mastwatch.sources.tables import read_table, stream_table
+from mastwatch.sources.tables import history, read_table, stream_table
 from mastwatch.streaming import alerts, dedup, monitors, silences, status
 from mastwatch.streaming.medallion import start_live_job
 from mastwatch.streaming.runner import Runner, await_all, rows_dropped_as_late
@@ -73,11 +75,11 @@ def test_json_lines_keep_microseconds_and_extreme_numbers(bench):
 
 
 def test_a_late_event_misses_only_the_kpis_and_a_reject_closes_no_window(bench):
-    lake = Lake(bench.spark, bench.output)
+    lake = Lake(bench.spark, bench.output, keep_publish_time=True)
+    layers, windows = (*LAYERS, "quarantine"), Windowing(delay_seconds=0)
 
     def run(*deliveries):
         bench.send(*deliveries)
-        layers, windows = (*LAYERS, "quarantine"), Windowing(delay_seconds=0)
         queries = start_live_job(bench.inbox.stream(), lake, bench.runner, layers, windows=windows)
         await_all(*queries)
         counts = [column(lake[layer].read(), "event_count") for layer in LAYERS[-2:]]
@@ -89,6 +91,19 @@ def test_a_late_event_misses_only_the_kpis_and_a_reject_closes_no_window(bench):
     assert run(delivery(120)) == ([2, 3], 0)
     stored = [lake[layer].read().count() for layer in (*LAYERS[:3], "quarantine")]
     assert stored == [8, 7, 7, 1]
+    assert column(late_events(lake, windows), "publish_ts") == [at(30)]
+
+
+def test_a_stop_between_two_tables_of_one_batch_is_made_good(bench, monkeypatch):
+    lake = Lake(bench.spark, bench.output)
+    bench.send(delivery(0), delivery(HOUR))
+    with monkeypatch.context() as broken:
+        broken.setattr(lake["gold_time_kpi"], "commit", lambda staged, *_: staged and cut_power())
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            await_all(*start_live_job(bench.inbox.stream(), lake, bench.runner))
+    assert [lake[layer].read().count() for layer in LAYERS[-2:]] == [1, 0]
+    await_all(*start_live_job(bench.inbox.stream(), lake, bench.runner))
+    assert [lake[layer].read().count() for layer in LAYERS] == [2, 2, 2, 1, 1]
 
 
 def test_a_running_job_picks_up_new_files(bench):
@@ -129,9 +144,15 @@ TABLE_JOBS = {
     ),
 }
 FILE_JOBS = {
-    "stream_sliding_tower_kpi": lambda raw: monitors.sliding_tower_kpi(refine(raw)),
-    "stream_subscriber_sessions": lambda raw: monitors.subscriber_sessions(refine(raw)),
-    "stream_reject_rate": monitors.reject_rate,
+    "stream_sliding_tower_kpi": lambda raw, _: monitors.sliding_tower_kpi(refine(raw)),
+    "stream_subscriber_sessions": lambda raw, _: monitors.subscriber_sessions(refine(raw)),
+    "stream_reject_rate": lambda raw, _: monitors.reject_rate(raw),
+    "stream_baseline_anomalies": lambda raw, past: monitors.baseline_anomalies(
+        refine(raw), monitors.latency_baselines(past)
+    ),
+    "stream_download_scoring": lambda raw, past: score_downloads(
+        refine(raw), fit_download_lines(past)
+    ),
 }
 
 
@@ -160,7 +181,7 @@ def test_state_survives_stops_and_repeated_batches_count_once(bench, data_dirs,
 @pytest.mark.parametrize("name", FILE_JOBS)
 def test_open_windows_survive_restarts(bench, data_dirs, name):
     for _ in portions(bench, data_dirs["awkward"], name):
-        stream = FILE_JOBS[name](bench.inbox.stream())
+        stream = FILE_JOBS[name](bench.inbox.stream(), history(bench.spark, data_dirs["awkward"]))
         await_all(bench.runner.append_files(stream, name, bench.output))
     stored = bench.spark.read.parquet(bench.output)
     assert_same_rows(rows(stored), stated(name, data_dirs["awkward"]))

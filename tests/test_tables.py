@@ -18,7 +18,7 @@ from mastwatch.maintenance.current_events import (
 from mastwatch.maintenance.erasure import erase_closed_accounts
 from mastwatch.operators.events import refine, rejects
 from mastwatch.operators.ingest import decode
-from mastwatch.reports.layers import reconcile_deliveries
+from mastwatch.reports.layers import layer_totals, reconcile_deliveries
 from mastwatch.schemas import LONG, STRING, SUBSCRIBERS, TIMESTAMP
 from mastwatch.session import concurrently
 from mastwatch.sinks.lake import BY_PUBLISH_DATE, LAYERS, Lake
@@ -197,10 +197,17 @@ def test_backfill_replaces_one_date_in_every_layer_and_no_other(spark, tmp_path)
     corrected = messages(spark, delivery(0), delivery(DAY, latency_ms=-1), delivery(2 * DAY))
     assert backfill(corrected, lake, SECOND_DATE, SECOND_DATE) == [SECOND_DATE]
     assert {layer: lake[layer].folders([str(FIRST_DATE)]) for layer in LAYERS} == first_date
-    later = lake.totals("publish_date").where(f"publish_date > '{FIRST_DATE}'")
+    later = layer_totals(lake, "publish_date").where(f"publish_date > '{FIRST_DATE}'")
     assert later.collect() == [("bronze", SECOND_DATE, 1, 1)]
 
 
+def test_backfill_keeps_a_quarantine_in_step(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake["quarantine"].append(rejects(messages(spark, delivery(payload=b"outdated"))))
+    backfill(messages(spark, delivery(), delivery(payload=b"{")), lake)
+    assert column(lake["quarantine"].read(), "payload") == [b"{"]
+
+
 def test_reconciliation_sees_a_lost_and_a_doubled_delivery(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     doubled, lost = delivery(payload=b"{"), delivery()
