@@ -13,6 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._claimed: set[str] = set()
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -72,11 +73,19 @@ class Folder:
         failure = FileExistsError if self._system.exists(target) else OSError
         raise failure(f"cannot rename {name} to {new_name} in {self.path}")
 
-    def remove(self, name: str) -> None:
-        """Delete a subfolder that the caller wrote itself."""
-        if not name:
-            raise ValueError("only a subfolder can be removed")
+    def claim(self, prefix: str) -> str:
+        """A name for a new subfolder that belongs to this object alone."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._claimed.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Delete a subfolder that this object claimed, or a part of one. All else is refused."""
+        top, *below = name.split("/")
+        if top not in self._claimed or ".." in below:
+            raise PermissionError(f"{name} in {self.path} was not written by this run")
         self._system.delete(self._resolve(name), True)
+        self._claimed.discard(name)
 
     def _resolve(self, name: str):
         return self._path_class(f"{self.path}/{name}")

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,22 +82,26 @@ def risk_cases(events: DataFrame, tickets: DataFrame) -> DataFrame:
     )
 
 
-def incident_causes(events: DataFrame, tickets: DataFrame) -> DataFrame:
+def incident_causes(events: DataFrame, tickets: DataFrame, max_classes: int = 100) -> DataFrame:
     """Predict the cause of the closed tickets of the latest seven dates from the earlier ones.
 
     A ticket is described by how its tower's traffic and measures differ from the week before it.
+    Every held-out ticket gets one of the ``max_classes`` commonest causes.
     """
     labelled = tickets.where("tower_id IS NOT NULL AND cause IS NOT NULL AND closed_ts > opened_ts")
     cases = pinned(labelled.drop("note").join(_symptoms(events, labelled), "incident_id"))
     earlier, held_out = hold_out(cases, _OPENED_DAY)
-    indexer = StringIndexer(inputCol="cause", outputCol="label").fit(earlier)
-    if len(indexer.labels) < 2:
-        only_cause = F.lit(next(iter(indexer.labels), None)).cast("string")
-        return held_out.select("incident_id", "cause", only_cause.alias("predicted_cause"))
-    trainer = LogisticRegression(family="multinomial", regParam=0.02, tol=1e-4)
-    scored = trainer.fit(indexer.transform(earlier)).transform(held_out)
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_cause", labels=indexer.labels)
-    return namer.transform(scored).select("incident_id", "cause", "predicted_cause")
+    by_frequency = earlier.groupBy("cause").count().orderBy(F.desc("count"), "cause")
+    causes = [row.cause for row in by_frequency.take(max_classes)]
+    classes = F.lit(causes).cast("array<string>")
+    if len(causes) < 2:
+        scored = held_out.withColumn("prediction", F.lit(0))
+    else:
+        examples = earlier.withColumn("label", F.array_position(classes, F.col("cause")) - 1)
+        trainer = LogisticRegression(family="multinomial", regParam=0.02, tol=1e-4)
+        scored = trainer.fit(examples.where("label >= 0")).transform(held_out)
+    predicted = F.get(classes, F.col("prediction").cast("int"))
+    return scored.select("incident_id", "cause", predicted.alias("predicted_cause"))
 
 
 def _symptoms(events: DataFrame, tickets: DataFrame) -> DataFrame:

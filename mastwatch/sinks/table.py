@@ -12,7 +12,6 @@ job leaves the table as it was. Only the newest version file is needed.
 """
 
 import json
-import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -150,7 +149,7 @@ class Table:
 
         Rows that differ in the SQL expression ``batch`` go to different files.
         """
-        write = f"write={uuid.uuid4().hex}"
+        write = self._data.claim("write=")
         typed = [
             f"CAST({name} AS {kind.simpleString()}) AS {name}"
             for name, kind in self.columns.items()
@@ -163,7 +162,7 @@ class Table:
         )
         folders = self._data.find("/".join([write, "batch=*", *(f"{c}=*" for c in self._dates)]))
         if not folders:
-            self._data.remove(write)
+            self._data.discard(write)
         self._written.update(folders)
         return folders
 
@@ -202,8 +201,8 @@ class Table:
         self._written -= own
         self._retired = set()
         in_use = {_write_of(name) for name in self._written}
-        for name in own:
-            self._data.remove(name if _write_of(name) in in_use else _write_of(name))
+        for name in {name if _write_of(name) in in_use else _write_of(name) for name in own}:
+            self._data.discard(name)
         return [f"{self._data.path}/{name}" for name in sorted(others)]
 
     def _read_version(self, name: str) -> Version:

@@ -18,6 +18,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _LOG = logging.getLogger(__name__)
 _STARTING = threading.Lock()
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 
 # State lives on disk, since catching up on a backlog opens every window at once. A subscriber's
@@ -120,7 +121,7 @@ class Runner:
         checkpoint = f"{self.checkpoints}/{name}"
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
-        with _streaming_defaults(spark, checkpoint):
+        with _streaming_settings(spark, checkpoint):
             return writer.outputMode("append").trigger(**trigger).start()
 
 
@@ -153,17 +154,28 @@ def _drain(batch: DataFrame) -> None:
 
 
 @contextmanager
-def _streaming_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, while a starting query copies them."""
+def _streaming_settings(spark: SparkSession, checkpoint: str) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, while a starting query copies them.
+
+    Every partition of state costs time in every batch, so one machine gets no more than its cores.
+    """
     defaults = _DEFAULTS | (_ON_A_MOUNTED_DISK if Folder(spark, checkpoint).is_mounted else {})
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+        settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
+        if is_local(spark):
+            cores = spark.sparkContext.defaultParallelism
+            settings[_PARTITIONS] = str(min(cores, int(spark.conf.get(_PARTITIONS))))
+        before = {key: spark.conf.get(key, None) for key in settings}
         try:
+            _apply(spark, settings)
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            _apply(spark, before)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

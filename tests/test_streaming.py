@@ -119,6 +119,13 @@ def test_a_running_job_picks_up_new_files(bench):
         query.stop()
 
 
+def test_starting_a_query_leaves_the_sessions_settings_as_they_were(bench):
+    bench.spark.conf.set("spark.sql.shuffle.partitions", "999")
+    before = bench.spark.conf.getAll
+    await_all(bench.runner.append_files(bench.inbox.stream(), "copy", bench.output))
+    assert bench.spark.conf.getAll == before
+
+
 def test_a_query_with_a_new_checkpoint_is_not_mistaken_for_a_repeat(bench):
     lake = Lake(bench.spark, bench.output)
     bench.send(delivery())

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from mastwatch.config import Windowing
+from mastwatch.files import Folder
 from mastwatch.maintenance.backfill import backfill, replay_text_archive
 from mastwatch.maintenance.compaction import compact
 from mastwatch.maintenance.current_events import (
@@ -107,6 +108,15 @@ def test_old_version_files_can_be_given_up(table, reopen, calls, tmp_path):
     assert content(reopen()) == "abcd"
 
 
+def test_nothing_but_a_folder_of_its_own_can_be_discarded(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    folder = Folder(spark, str(tmp_path))
+    for name in ("", "theirs", f"{folder.claim('own')}/../theirs"):
+        with pytest.raises(PermissionError):
+            folder.discard(name)
+    assert folder.exists("theirs")
+
+
 def test_a_table_cannot_be_opened_with_another_schema(spark, table, tmp_path):
     with pytest.raises(ValueError, match="holds"):
         Table(spark, str(tmp_path / "table"), COLUMNS | {"subscriber_id": LONG}, BY_PUBLISH_DATE)
