@@ -139,7 +139,8 @@ def _list_retired(folders: Sequence[str]) -> None:
         print(f"retired, still to be removed from storage: {folder}")
 
 
-def _iso_date(text: str) -> str:
+def iso_date(text: str) -> str:
+    """A date as partition folders spell it. Anything else is refused rather than matching none."""
     return date.fromisoformat(text).isoformat()
 
 
@@ -150,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--silver-format", choices=("json", "parquet"), default="json")
     lake.add_argument("--keep-publish-time", action="store_true", help="in the Gold events")
     dates = argparse.ArgumentParser(add_help=False)
-    dates.add_argument("--date", action="append", type=_iso_date, help="by default every date")
+    dates.add_argument("--date", action="append", type=iso_date, help="by default every date")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="a new folder for the result; else a few rows are shown")
 

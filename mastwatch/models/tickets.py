@@ -21,6 +21,7 @@ _LEVELS = {
     "download": "log1p(download_mb)",
     "signal": "signal_strength_dbm",
 }
+_FREE_TEXT = 1000
 _OPENED_DAY = clocks.period_number("opened_ts", clocks.DAY)
 
 
@@ -47,11 +48,11 @@ def risk_cases(events: DataFrame, tickets: DataFrame) -> DataFrame:
     The features say how far the day, its evening and the day before stray from the tower's own past
     weeks, and whether a ticket was opened lately.
     """
-    lateness = f"({clocks.utc_hour('publish_ts')} + 1) / 24"
+    toward_evening = f"({clocks.utc_hour('publish_ts')} + 1) / 24"
     summed = {"events": "1", **_LEVELS}
     days = events.groupBy("tower_id", *named(day=PUBLISH_DAY)).agg(
         *named(**{name: f"sum({sql})" for name, sql in summed.items()}),
-        *named(**{f"evening_{name}": f"sum({lateness} * {sql})" for name, sql in summed.items()}),
+        *named(**{f"evening_{n}": f"sum({toward_evening} * {sql})" for n, sql in summed.items()}),
     )
     opened = tickets.groupBy("tower_id", *named(day=_OPENED_DAY)).agg(*named(opened="count(*)"))
 
@@ -82,24 +83,24 @@ def risk_cases(events: DataFrame, tickets: DataFrame) -> DataFrame:
     )
 
 
-def incident_causes(events: DataFrame, tickets: DataFrame, max_classes: int = 100) -> DataFrame:
+def incident_causes(events: DataFrame, tickets: DataFrame) -> DataFrame:
     """Predict the cause of the closed tickets of the latest seven dates from the earlier ones.
 
     A ticket is described by how its tower's traffic and measures differ from the week before it.
-    Every held-out ticket gets one of the ``max_classes`` commonest causes.
     """
     labelled = tickets.where("tower_id IS NOT NULL AND cause IS NOT NULL AND closed_ts > opened_ts")
     cases = pinned(labelled.drop("note").join(_symptoms(events, labelled), "incident_id"))
     earlier, held_out = hold_out(cases, _OPENED_DAY)
-    by_frequency = earlier.groupBy("cause").count().orderBy(F.desc("count"), "cause")
-    causes = [row.cause for row in by_frequency.take(max_classes)]
+    causes = sorted(cause for (cause,) in earlier.select("cause").distinct().take(_FREE_TEXT))
+    if len(causes) == _FREE_TEXT:
+        raise ValueError(f"{_FREE_TEXT} or more different causes are free text, not classes")
     classes = F.lit(causes).cast("array<string>")
     if len(causes) < 2:
         scored = held_out.withColumn("prediction", F.lit(0))
     else:
         examples = earlier.withColumn("label", F.array_position(classes, F.col("cause")) - 1)
         trainer = LogisticRegression(family="multinomial", regParam=0.02, tol=1e-4)
-        scored = trainer.fit(examples.where("label >= 0")).transform(held_out)
+        scored = trainer.fit(examples).transform(held_out)
     predicted = F.get(classes, F.col("prediction").cast("int"))
     return scored.select("incident_id", "cause", predicted.alias("predicted_cause"))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from functools import reduce
-from itertools import combinations_with_replacement, count
+from itertools import combinations_with_replacement, count, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -100,8 +100,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         ranked = [f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in edges.columns]
         least = f"min(least({', '.join(ranked)})).id"
         leaders = Lookup(edges.groupBy("node").agg(*named(leader=least)), ["node"])
-        for _ in ("one end", "the other end"):
-            edges = leaders.attach(edges).selectExpr("other AS node", "leader AS other")
+        half_renamed = leaders.attach(edges).selectExpr("other AS node", "leader AS other")
+        edges = leaders.attach(half_renamed).selectExpr("leader AS node", "other")
         members = leaders.attach(members, "left")
         members = members.withColumn("node", F.coalesce("leader", "node")).drop("leader")
     return members.withColumnRenamed("node", "component").withColumnRenamed("member", "node")
@@ -115,12 +115,11 @@ def _successive_steps(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], names: list[str]
 ) -> DataFrame:
     """Per node: its value, and the residual after 0, 1, 2 ... steps under the given names."""
-    vector = state.selectExpr("node", "residual AS value")
-    parts = [state.selectExpr("node", "value", "'value' AS name")]
-    for name in names:
-        vector = vector if name == names[0] else pinned(step(vector))
-        parts.append(vector.selectExpr("node", "value", f"'{name}'"))
-    columns = {name: f"sum(if(name = '{name}', value, 0))" for name in [*names, "value"]}
+    vectors = {"value": state, names[0]: state.selectExpr("node", "residual AS value")}
+    for before, after in pairwise(names):
+        vectors[after] = pinned(step(vectors[before]))
+    parts = [vector.selectExpr(*VECTOR, f"'{name}' AS name") for name, vector in vectors.items()]
+    columns = {name: f"sum(if(name = '{name}', value, 0))" for name in vectors}
     return spooled(reduce(DataFrame.union, parts).groupBy("node").agg(*named(**columns)))
 
 
