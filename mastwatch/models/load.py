@@ -35,7 +35,8 @@ def traffic_forecast(
     )
     first_day = latest_day(hourly, "day") - 7
     weight = f"pow(0.5, ({first_day} - day) / {half_life_days})"
-    past = hourly.where(f"day < {first_day}").select("*", *named(weekday=_WEEKDAY, weight=weight))
+    training = hourly.where(f"day < {first_day}")
+    past = _without_storms(training).select("*", *named(weekday=_WEEKDAY, weight=weight))
     exposure = (
         past.select("day", "weekday", "weight")
         .distinct()
@@ -53,7 +54,7 @@ def traffic_forecast(
         try_divide(sum(seen) {any_day}, sum(days) {any_day}), 0)"""
     forecast = f"usual * (seen + {_PRIOR_EVENTS}) / (usual * days + {_PRIOR_EVENTS})"
     return (
-        past.groupBy("province")
+        training.groupBy("province")
         .agg(*named(known="sum(events)"))
         .where(f"known >= {min_events}")
         .selectExpr("province", f"explode(sequence({first_day}L, {first_day + 6}L)) AS day")
@@ -95,6 +96,12 @@ def load_clusters(events: DataFrame, clusters: int = 4, min_events: int = 24) ->
     return _with_distance(grouped).select("tower_id", "event_count", "cluster_no", "distance")
 
 
+def _without_storms(hourly: DataFrame) -> DataFrame:
+    """Count an hour far above its usual load as usual, so a flood of retries isn't forecast."""
+    usual = f"percentile(events, 0.5) OVER (PARTITION BY province, hour, {_WEEKDAY} >= 5)"
+    return hourly.withColumn("events", F.expr(f"if(events > 4 * {usual} + 10, {usual}, events)"))
+
+
 def _daily_growth(hourly: DataFrame) -> float:
     """The slope of the network's log load among equal weekdays, shrunk where the load is noisy."""
     centred = "{0} - avg({0}) OVER (PARTITION BY weekday)"

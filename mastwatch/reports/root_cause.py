@@ -43,7 +43,7 @@ def root_causes(
     A segment fixes up to ``max_dimensions`` of the dimensions; a null stands for any value. The
     segment with the strongest evidence is taken, its events are set aside, and the search repeats,
     so no event is blamed twice. A segment must stand out by more than chance would allow among so
-    many, hence a steady network gives no row.
+    many, hence a steady network gives no row. A rise that is everywhere alike gives a row of nulls.
 
     ``excess_poor`` is the recent Poor events beyond the segment's own earlier share, and
     ``added_poor_share`` is what those add to the whole network's recent share.
@@ -101,7 +101,7 @@ def _cells(events: DataFrame, subscribers: DataFrame, recent_days: int) -> DataF
 def _segments(cells: DataFrame, max_dimensions: int) -> DataFrame:
     """The counts of every segment. A tower implies its province and gets one more dimension."""
     broad = [name for name in DIMENSIONS if name != "tower_id"]
-    wide = [list(kept) for n in range(max_dimensions) for kept in combinations(broad, n + 1)]
+    wide = [list(kept) for n in range(max_dimensions + 1) for kept in combinations(broad, n)]
     details = [name for name in broad if name != "province" and max_dimensions > 1]
     local = [["tower_id"], *(["tower_id", name] for name in details)]
     counts = named(**merged(*_COUNTS))
@@ -135,7 +135,7 @@ def _strongest(segments: DataFrame, chance_level: float) -> Row | None:
 
 def _is_in(segment: Row) -> Column:
     fixed = [name for name in DIMENSIONS if segment[name] is not None]
-    return reduce(and_, [F.col(name) == segment[name] for name in fixed])
+    return reduce(and_, [F.col(name) == segment[name] for name in fixed], F.lit(True))
 
 
 def _negated(columns: tuple[str, ...]) -> list[str]:

@@ -166,8 +166,10 @@ def test_traffic_forecast(result, data_dir, data_set):
         assert error <= 0.9 * np.abs(actual - week_ago).sum()
 
 
-def test_the_forecast_follows_steady_growth(spark):
-    days = spark.range(29).selectExpr("id AS day", "bigint(2000 * pow(1.01, id)) AS events")
+@pytest.mark.parametrize("storm", [0, 50_000])
+def test_the_forecast_follows_steady_growth_but_not_a_storm(spark, storm):
+    load_of_day = f"bigint(2000 * pow(1.01, id)) + if(id = 3, {storm}, 0)"
+    days = spark.range(29).selectExpr("id AS day", f"{load_of_day} AS events")
     events = days.selectExpr(
         "'North' AS province",
         f"timestamp_seconds(day * {DAY}) AS publish_ts",

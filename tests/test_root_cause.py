@@ -43,6 +43,10 @@ def test_two_planted_faults_are_named_at_their_own_level(spark):
     assert causes(spark, is_faulty) == expected
 
 
+def test_a_rise_everywhere_is_not_blamed_on_a_part(spark):
+    assert causes(spark, lambda event: True) == [{}]
+
+
 def test_a_steady_network_has_no_cause(spark):
     assert causes(spark, lambda event: False) == []
 
