@@ -16,6 +16,7 @@ VECTOR = ("node", "value")
 
 _STEPS_PER_CYCLE = 10
 _MAX_CYCLES = 500
+_PASSES_BY_ID = 3
 
 
 class Links:
@@ -88,8 +89,9 @@ def fixed_point(
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to rows with a ``node``, given undirected edges ``node`` - ``other``.
 
-    In each pass every node merges into its neighbourhood's least member under a fresh hash. That
-    removes a constant share of the nodes, so even a long chain takes only logarithmically many.
+    In each pass every node merges into the least member of its neighbourhood. The first passes go
+    by id, which settles stars and dense groups at once. Later ones go by a fresh hash. That removes
+    a constant share of the nodes, so even a long chain takes only logarithmically many.
     """
     members = nodes.withColumnRenamed("node", "member").withColumn("node", F.col("member"))
     edges = edges.select("node", "other").union(edges.select("other", "node"))
@@ -97,12 +99,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = spooled(edges.where("node != other").distinct())
         if edges.isEmpty():
             break
-        ranked = [f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in edges.columns]
+        rank = "0" if seed < _PASSES_BY_ID else f"xxhash64({seed}, {{}})"
+        ranked = [f"struct({rank.format(end)} AS rank, {end} AS id)" for end in edges.columns]
         least = f"min(least({', '.join(ranked)})).id"
         leaders = Lookup(edges.groupBy("node").agg(*named(leader=least)), ["node"])
         half_renamed = leaders.attach(edges).selectExpr("other AS node", "leader AS other")
         edges = leaders.attach(half_renamed).selectExpr("leader AS node", "other")
-        members = leaders.attach(members, "left")
+        members = leaders.attach(pinned(members) if seed else members, "left")
         members = members.withColumn("node", F.coalesce("leader", "node")).drop("leader")
     return members.withColumnRenamed("node", "component").withColumnRenamed("member", "node")
 

@@ -1,5 +1,6 @@
 """Joins of many rows to one row per key, where a single key may hold most of the many."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from mastwatch.session import pinned
 BROADCAST_LIMIT = "spark.mastwatch.broadcastLimitBytes"
 
 _SALT = "_salt"
-_DEFAULT_BROADCAST_LIMIT = 128 * 2**20
+_DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 _FIELD_BYTES = 16
 _HOT_SHARE = 0.001
 _MAX_SALTS = 1024
@@ -28,9 +29,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 class Salting:
     """Splits the hot keys of the large side of a join over many tasks.
 
-    Hot keys are found in one pass with bounded memory. A stream can't be examined beforehand, so
-    there every key is split. The salt is the number of the input partition, which spreads even
-    identical rows and stays the same when a task is run again.
+    Hot keys are found and counted with bounded memory, and split in proportion to their rows. A
+    stream can't be examined beforehand, so there every key is split. The salt is the number of the
+    input partition, which spreads even identical rows and stays the same when a task is run again.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
@@ -76,7 +77,18 @@ def _field_bytes(field: StructField) -> str:
 
 
 def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
-    digest = F.xxhash64(*keys)
-    hot = facts.select(digest.alias("digest")).freqItems(["digest"], _HOT_SHARE).first()[0]
+    """Enough salts that no piece of a key exceeds half a task's even share."""
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    digests = facts.selectExpr(f"{digest} AS digest")
+    suspects = digests.freqItems(["digest"], _HOT_SHARE).first()[0]
+    listed = ", ".join(f"{suspect}L" for suspect in suspects) or "NULL"
+    suspect = F.expr(f"if(digest IN ({listed}), digest, NULL)")
+    counts = dict(digests.groupBy(suspect).count().collect())
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(digest.isin(hot), min(partitions, _MAX_SALTS)).otherwise(1)
+    piece = sum(counts.values()) / min(2 * partitions, _MAX_SALTS)
+    hot = {key: math.ceil(n / piece) for key, n in counts.items() if key is not None and n > piece}
+    if not hot:
+        return F.lit(1)
+    table = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
+    is_hot = f"{digest} IN ({', '.join(f'{key}L' for key in hot)})"
+    return F.expr(f"if({is_hot}, map({table})[{digest}], 1)")
