@@ -10,7 +10,7 @@ is verified on the full n-gram sets; only link counts and a spanning forest come
 import hashlib
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby, islice, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,14 +20,13 @@ from pyspark.sql.types import ArrayType
 from mastwatch.functions import named
 from mastwatch.llm.minhash import Banding, overlaps, text_grams
 from mastwatch.llm.rows import fetch_documents, identified, join_groups, keep_documents, sift
-from mastwatch.llm.tasks import Batches, map_batches, map_texts, slices
+from mastwatch.llm.tasks import Batches, in_batches, map_batches, map_texts, slices
 from mastwatch.llm.words import spaced_words
 from mastwatch.operators.graph import connected_components
 from mastwatch.schemas import BINARY, LONG
 from mastwatch.session import spooled
 
 _GRAMS_PER_PLACE = 512
-_ROWS_PER_BATCH = 4096
 
 
 def similarity_classes(
@@ -136,9 +135,7 @@ def _tiles(documents: DataFrame, nodes: DataFrame, blocks: DataFrame) -> DataFra
 
 def _verify(batches: Batches, n: int, threshold: float) -> Iterator[Sequence]:
     tiles = groupby(_members(batches, n), key=lambda member: (member["low"], member["high"]))
-    rows = (row for _, members in tiles for row in _verify_tile(list(members), threshold))
-    while some := list(islice(rows, _ROWS_PER_BATCH)):
-        yield list(zip(*some, strict=True))
+    return in_batches(row for _, members in tiles for row in _verify_tile(list(members), threshold))
 
 
 def _members(batches: Batches, n: int) -> Iterator[dict]:

@@ -2,7 +2,7 @@
 
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -37,6 +37,21 @@ def slices(batches: Batches, column: str = "text") -> Batches:
             yield batch.slice(start, end - start)
 
 
+def in_batches(
+    rows: Iterable[tuple], size: Callable[[tuple], int] = lambda row: 0
+) -> Iterator[Sequence]:
+    """Gather result rows into columns, about a megabyte at a time by the rows' ``size``."""
+    gathered, total = [], 0
+    for row in rows:
+        gathered.append(row)
+        total += size(row) + _BYTES_PER_ROW
+        if total >= _SLICE_BYTES:
+            yield list(zip(*gathered, strict=True))
+            gathered, total = [], 0
+    if gathered:
+        yield list(zip(*gathered, strict=True))
+
+
 def map_batches(
     rows: DataFrame, columns: Columns, work: Callable[[Batches], Iterator[Sequence]]
 ) -> DataFrame:
