@@ -74,7 +74,8 @@ def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.
         if _PRODUCT_STEP_COST * len(sets) ** 2 * is_shared.sum() < merging:
             holders = owners(np.cumsum([0, *sizes]))[is_shared[elements]]
             columns = (np.cumsum(is_shared) - 1)[elements[is_shared[elements]]]
-            return _common_columns(holders, columns, len(sets), left, right)
+            common = _common_columns(holders, columns, len(sets), left, right)
+            return np.where(left == right, sizes[left], common)
     merged = (np.intersect1d(sets[a], sets[b], assume_unique=True) for a, b in zip(left, right))
     return np.fromiter(map(len, merged), np.int64, len(left))
 
