@@ -104,7 +104,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``text_hash``, ``lang_pred``, its calibrated ``score`` and ``rejected``.
 
     A rejected text still names its likeliest language, the first by code point if several tie.
-    Null, empty and letterless texts are ``und`` with the score 0, and rejected. Nothing is shuffled.
+    Null, empty and letterless texts are ``und`` with the score 0, and rejected. No shuffle.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     columns = {"lang_pred": STRING, "score": DOUBLE, "rejected": BOOLEAN}

@@ -40,7 +40,7 @@ def standard_mix(documents: DataFrame) -> Mix:
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of texts that are equal but for the case of A-Z, and which one stays."""
+    """Each document's group of texts equal but for the case of A-Z, and which one stays."""
     return find_duplicates(read_table(spark, data_dir)).drop("text_hash")
 
 

@@ -139,10 +139,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     such texts did in the sample. The model is broadcast, and nothing is shuffled.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    texts = identified(documents)
-    example = {"example_id": texts.schema["doc_id"].dataType, "toxic": BOOLEAN, "similarity": DOUBLE}
+    id_type = identified(documents).schema["doc_id"].dataType
+    example = {"example_id": id_type, "toxic": BOOLEAN, "similarity": DOUBLE}
     columns = {"score": DOUBLE, "examples": ArrayType(struct(example)), "terms": ArrayType(STRING)}
-    return map_texts(texts, columns, lambda texts: shared.value.score(texts))
+    return map_texts(identified(documents), columns, lambda texts: shared.value.score(texts))
 
 
 def _term_counts(words: Words, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:

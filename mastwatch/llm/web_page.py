@@ -71,7 +71,7 @@ def decode(http: Fields, payload: bytes) -> str:
         text = payload.decode(named[1] if named else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = payload.decode("utf-8", "replace")
-    return text.removeprefix("﻿")
+    return text.removeprefix("\ufeff")
 
 
 def read_html(source: str) -> Page:

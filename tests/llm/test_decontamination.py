@@ -92,7 +92,8 @@ def test_the_job_flags_exactly_the_documents_with_an_item(spark, data_dirs):
 
 def test_a_match_names_its_characters_and_never_spans_two_texts():
     index = ItemIndex([7], ["What is the tallest tower in town?"], MATCHING)
-    texts = ["what is the tallest", "tower in town", "É\U0001f600: WHAT is, the tallest tower in town."]
+    texts = ["what is the tallest", "tower in town"]
+    texts.append("É\U0001f600: WHAT is, the tallest tower in town.")
     assert index.search(texts) == [[], [], [(7, 0, 4, len(texts[2]) - 1)]]
 
 

@@ -24,7 +24,7 @@ def test_the_job_agrees_with_its_statement(spark, data_dirs):
 
 
 def test_only_a_to_z_is_folded(spark):
-    corpus = documents(spark, ["Été Ab", "ÉTé aB", "été ab", "ab", "AB", "ab ", "K", "k"])
+    corpus = documents(spark, ["Été Ab", "ÉTé aB", "été ab", "ab", "AB", "ab ", "\u212a", "k"])
     found = by_id(find_duplicates(corpus))
     assert [found[n]["keep_id"] for n in range(8)] == [1, 1, 2, 4, 4, 5, 6, 7]
     assert found[0]["text_sha256"] == hashlib.sha256("Été ab".encode()).hexdigest()

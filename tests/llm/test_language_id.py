@@ -14,7 +14,9 @@ from tests.llm.corpora import SYLLABLES, by_id, documents, odd_documents, prose,
 
 @pytest.fixture(scope="module")
 def model(spark):
-    records = [{"text": prose(n, 2 + n % 60, lang), "lang": lang} for lang in SYLLABLES for n in range(300)]
+    records = [
+        {"text": prose(n, 2 + n % 60, lang), "lang": lang} for lang in SYLLABLES for n in range(300)
+    ]
     return fit_language_model(documents(spark, records))
 
 

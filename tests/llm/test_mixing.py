@@ -31,7 +31,8 @@ def _skewed(spark):
 
 
 def test_the_job_comes_near_every_target(spark, data_dirs):
-    corpus, usage = stored(data_dirs["sample"]), by_id(queries.source_mix(spark, data_dirs["sample"]))
+    corpus = stored(data_dirs["sample"])
+    usage = by_id(queries.source_mix(spark, data_dirs["sample"]))
     sizes = Counter()
     for record in corpus:
         assert usage[record["doc_id"]]["size"] == len(record["text"].encode().split())

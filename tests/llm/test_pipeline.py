@@ -26,7 +26,8 @@ def _stages(spark, docs, folder):
 
 
 def test_each_stage_removes_its_own_cases(spark, folder):
-    clean = [{"text": prose(n, 200, lang), "lang": lang} for n, lang in enumerate(["aa", "bb"] * 30)]
+    languages = enumerate(["aa", "bb"] * 30)
+    clean = [{"text": prose(n, 200, lang), "lang": lang} for n, lang in languages]
     planted = ["12345 !!!", clean[0]["text"].upper(), changed(clean[1]["text"], 2, 0)]
     planted.append(f"{prose('host', 100)} {changed(ITEM, 3, 0)}")
     records = [*clean, *({"text": text} for text in planted)]

@@ -15,7 +15,8 @@ def test_exactly_the_kept_documents_stay(spark, kept, sieve_words):
     session.conf.set("spark.mastwatch.sieveWords", sieve_words)
     corpus = documents(session, [f"text {n % 7}" for n in range(300)])
     verdicts = identified(corpus).withColumn("kept", F.expr(kept))
-    assert column(keep_documents(corpus, verdicts), "doc_id") == column(corpus.where(kept), "doc_id")
+    expected = column(corpus.where(kept), "doc_id")
+    assert column(keep_documents(corpus, verdicts), "doc_id") == expected
 
 
 def test_rows_that_share_an_id_are_told_apart_by_their_text(spark):

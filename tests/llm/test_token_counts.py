@@ -16,7 +16,7 @@ TRICKY = [
     "It's  a\ttest\r\n\x0b\x0c isn 't it ",
     "It's a test isn 't it",
     "a<|endoftext|>b <|ENDOFTEXT|> <|endof text|> <s>",
-    "é e ́ ΟΔΟΣ Σ İ  x y\x1cz\x85 2025!!",
+    "e\u0301 e \u0301 ΟΔΟΣ Σ İ \u00a0x\u2003y\x1cz\x85 2025!!",
     "\U0001f600" * 40 + "中文" + "x" * 3000,
 ]
 
@@ -30,7 +30,8 @@ def _counted(name: str, texts: list[str | None]) -> list[int]:
 
 
 def test_the_job_counts_like_the_library(spark, data_dirs):
-    records, found = stored(data_dirs["sample"]), by_id(queries.token_counts(spark, data_dirs["sample"]))
+    records = stored(data_dirs["sample"])
+    found = by_id(queries.token_counts(spark, data_dirs["sample"]))
     for record, count in zip(records, _counted(WORDS, [r["text"] for r in records]), strict=True):
         sizes = [len(record["text"].encode()), count, count > 2048]
         assert list(found[record["doc_id"]].values()) == [record["doc_id"], *sizes]
@@ -46,7 +47,8 @@ def test_tricky_texts_are_counted_exactly(spark, tmp_path, name):
 
 def test_only_distinct_misses_are_encoded_and_stored(strained, tmp_path):
     def run(texts: list[str], name: str = WORDS) -> tuple[list[bool], int]:
-        found = by_id(count_tokens(documents(strained, texts), Vocabulary.load(name), str(tmp_path)))
+        corpus = documents(strained, texts)
+        found = by_id(count_tokens(corpus, Vocabulary.load(name), str(tmp_path)))
         assert [found[n]["n_tokens"] for n in range(len(texts))] == _counted(name, texts)
         entries = strained.read.parquet(str(tmp_path), recursiveFileLookup=True).count()
         return [found[n]["from_cache"] for n in range(len(texts))], entries

@@ -28,7 +28,9 @@ def model(spark):
     return fit_toxicity_model(corpus, labels)
 
 
-@pytest.mark.parametrize(("density", "block_size", "k"), [(0.02, 8, 5), (0.3, 64, 15), (0.01, 1, 99)])
+@pytest.mark.parametrize(
+    ("density", "block_size", "k"), [(0.02, 8, 5), (0.3, 64, 15), (0.01, 1, 99)]
+)
 def test_the_index_finds_what_brute_force_finds(density, block_size, k):
     draw = np.random.default_rng(block_size)
     dense = draw.integers(1, 4, (700, 40)) * (draw.random((700, 40)) < density) / 16
@@ -56,7 +58,8 @@ def test_the_job_separates_held_out_documents(spark, data_dirs):
 
 
 def test_a_score_comes_with_its_evidence(model):
-    scores, examples, terms = model.score([f"{prose('new', 500)} Zlorp, zlorp BLATZ!", prose("x", 500)])
+    harmless = prose("new", 500)
+    scores, examples, terms = model.score([f"{harmless} Zlorp, zlorp BLATZ!", prose("x", 500)])
     assert scores[0] > 0.9 > 0.05 > scores[1]
     assert terms[0][:2] == ["Zlorp", "BLATZ"]
     assert [(number % 8, toxic) for number, toxic, _ in examples[0]] == [(0, True)] * 3

@@ -41,7 +41,7 @@ def _frame(spark, records):
 
 def _derived(found) -> dict[tuple[str, str], tuple[Fields, bytes]]:
     records = [(Fields(row["header"]), row["block"]) for row in rows(found)]
-    return {(f.get("WARC-Refers-To")[10:-1], f.get("WARC-Type")): (f, block) for f, block in records}
+    return {(f.get("WARC-Refers-To")[10:-1], f.get("WARC-Type")): (f, b) for f, b in records}
 
 
 def _findings(derived: dict, name: str) -> dict:
@@ -147,7 +147,8 @@ def test_damage_is_reported_in_an_archive_of_one_gzip_member_per_record(spark, t
     parts = [whole, b"noise\r\n\r\n", whole.replace(b"12345", b"1234567"), whole, whole[:-9]]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, parts)))
     found = sorted(rows(read_warc(spark, str(tmp_path))), key=lambda row: row["offset"])
-    assert [row["fault"] for row in found] == [None, "not_a_record", "wrong_length", None, "truncated"]
+    faults = [None, "not_a_record", "wrong_length", None, "truncated"]
+    assert [row["fault"] for row in found] == faults
     assert [row["offset"] for row in found] == [len(b"".join(parts[:n])) for n in range(5)]
 
 

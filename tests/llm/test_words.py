@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from mastwatch.llm.tasks import in_batches, spans
 from mastwatch.llm.words import plain_words, ranges, spaced_words
 
-TEXTS = st.lists(st.text("abAB éÉ\n\t.,7 \x00ж\U0001f600", max_size=30), max_size=6)
+TEXTS = st.lists(st.text("abAB éÉ\n\t.,7\xa0\x00ж\U0001f600", max_size=30), max_size=6)
 
 
 def _spelled(words, texts):
