@@ -59,6 +59,14 @@ def shifted(time: str, seconds: int) -> str:
     return f"timestamp_micros(unix_micros({time}) + {seconds * MICROS})"
 
 
+def turn(time: str, number: str) -> str:
+    """One decimal that sorts like an instant and then a long.
+
+    Unlike a struct it has a fixed width, so its maximum is found by hashing, without a sort.
+    """
+    return f"(cast(unix_micros({time}) AS decimal(18)) * {2**64}BD + {number})"
+
+
 def utc_date(time: str) -> str:
     """The UTC date of an instant."""
     return f"date_from_unix_date(int({period_number(time, DAY)}))"

@@ -1,57 +1,111 @@
-"""Strict readings of JSON text, made from Spark's more forgiving JSON functions."""
+"""Strict readings of JSON text, made from Spark's more forgiving JSON functions.
+
+Spark judges the syntax and converts values. But it overlooks whatever follows the first value, and
+writes numbers afresh where it keeps them as text. So an object's members are cut from its own text.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+_UNLIMITED = str(2**31 - 1)
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unread",
+    "maxNestingDepth": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
+}
+_OPTIONS = f"map{tuple(part for option in _STANDARD_JSON.items() for part in option)}"
+
+NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
+_BLANKS = r"' \t\r\n'"
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+_STRING_OR_REST = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\[u]\p{XDigit}{4})*+(?:(")|(?s:.*))'
+_TOKEN = r'[\[\]{},]|(?:' + _STRING + r'|[^"\[\]{},]++)++'
+
 
+def bound(name: str, value: str, body: str) -> str:
+    """The body with a name for a value, which is then computed once, and only if it is reached."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def let_last_key_win(spark: SparkSession) -> None:
-    """Make VARIANT parsing keep the last of repeated keys instead of refusing the object."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+def leading_object(text: str, fields: str) -> str:
+    """The given fields of the object that starts the text, and ``unread`` if anything was amiss."""
+    return f"from_json({text}, '{fields}, unread string', {_OPTIONS})"
 
 
 def ends_at_first_brace(text: str) -> str:
     """Whether only white space follows the first closing brace, so nothing trails an object."""
-    body = rf"if(endswith({text}, '}}'), {text}, rtrim(' \t\r\n', {text}))"
+    body = f"if(endswith({text}, '}}'), {text}, rtrim({_BLANKS}, {text}))"
     all_but_last = f"string(substr(binary({body}), 1, octet_length({body}) - 1))"
     return f"(NOT contains({all_but_last}, '}}'))"
 
 
-def is_one_value(text: str) -> str:
-    """Whether the text is exactly one standard JSON value.
+def members(text: str) -> str:
+    """If the text is exactly one standard object, its members in order; otherwise null.
 
-    Spark stops reading after the first value and overlooks whatever follows. So the text is read
-    as the head of an array whose second item is the text's own digest. No text can contain that,
-    hence it comes second only if one value and nothing else precedes it.
+    Each has its decoded ``key``, and as they were sent its ``value`` and its whole ``text``.
+    Well-formed strings are emptied before the syntax is judged, since Spark refuses long keys.
     """
-    sealed = f"""try_parse_json(concat('[', {text}, ',"', md5({text}), '"]'))"""
-    return f"(try_variant_get({sealed}, '$[1]', 'string') <=> md5({text}))"
+    emptied = f"""regexp_replace({text}, r'{_STRING_OR_REST}', '"$1')"""
+    is_object = f"to_json({leading_object(emptied, 'absent int')}) = '{{}}'"
+    return f"CASE WHEN {is_object} THEN {_cut(text)} END"
 
 
-def members(text: str) -> str:
-    """The keys and VARIANT values of the object with which the text starts, or else null."""
-    return f"try_variant_get(try_parse_json({text}), '$', 'map<string, variant>')"
+def value_of(object_members: str, is_wanted: str) -> str:
+    """The text of the last ``member`` that is wanted, or else ``null``."""
+    last = f"try_element_at(filter({object_members}, member -> {is_wanted}), -1)"
+    return f"coalesce({last}.value, 'null')"
 
 
-def json_type(variant: str) -> str:
-    """The JSON name of a value's type: string, number, boolean, null, object or array."""
-    return f"""decode(substring_index(schema_of_variant({variant}), '<', 1),
-        'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null',
-        'OBJECT', 'object', 'ARRAY', 'array', 'number')"""
+def as_string(value: str) -> str:
+    """A value's text turned into a JSON string, without blanks, unless it is a string or null."""
+    compact = rf"regexp_replace({value}, r'({_STRING})|\s+', '$1')"
+    escaped = rf"""replace(replace({compact}, r'\', r'\\'), '"', r'\"')"""
+    return f"""if(left({value}, 1) IN ('"', 'n'), {value}, concat('"', {escaped}, '"'))"""
 
 
-def is_number_or_null(variant: str) -> str:
-    """Whether a value is a JSON number, a JSON null or absent."""
-    return f"coalesce(schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE|VOID)', true)"
+def json_type(value: str) -> str:
+    """The type of a value's text: string, number, boolean, null, object or array."""
+    return f"""decode(left({value}, 1), '"', 'string', 't', 'boolean', 'f', 'boolean',
+        'n', 'null', '{{', 'object', '[', 'array', 'number')"""
 
 
 def other_members(text: str, known_keys: Sequence[str]) -> str:
-    """The JSON text of the members besides the known ones; null if there are none.
+    """The members besides the known ones, as one object and just as sent; null if there are none.
 
     The text must be an object with every known key. One more member needs one more comma, which
-    spares most messages a second parse.
+    spares most messages a second look.
     """
     commas = f"octet_length({text}) - octet_length(replace({text}, ','))"
-    others = f"to_json(map_filter({members(text)}, (key, value) -> key NOT IN {tuple(known_keys)}))"
+    others = f"filter({_cut(text)}, member -> member.key NOT IN {tuple(known_keys)}).text"
+    joined = f"concat('{{', array_join({others}, ','), '}}')"
     return f"""CASE WHEN {commas} >= {len(known_keys)}
-        THEN get(array_remove(array({others}), '{{}}'), 0) END"""
+        THEN get(array_remove(array({joined}), '{{}}'), 0) END"""
+
+
+def _cut(text: str) -> str:
+    """Cut a text that starts with a valid object at its outermost commas; null if more follows."""
+    step = """(so_far, token) -> named_struct(
+        'place', so_far.place + 1,
+        'depth', CASE
+            WHEN so_far.depth = 0 AND so_far.place > 0 THEN NULL
+            WHEN token IN ('{', '[') THEN so_far.depth + 1
+            WHEN token IN ('}', ']') THEN so_far.depth - 1
+            ELSE so_far.depth END,
+        'ends', if(so_far.depth = 1 AND token IN (',', '}'),
+            concat(so_far.ends, array(so_far.place)), so_far.ends))"""
+    start = "named_struct('place', 0, 'depth', 0, 'ends', cast(array() AS array<int>))"
+    after = "coalesce(get(walk.ends, n - 1), 0)"
+    piece = f"btrim(array_join(slice(tokens, {after} + 2, stop - {after} - 1), ''), {_BLANKS})"
+    finish = f"walk -> if(walk.depth = 0, transform(walk.ends, (stop, n) -> {piece}), NULL)"
+    tokens = f"regexp_extract_all(btrim({text}, {_BLANKS}), r'{_TOKEN}', 0)"
+    pieces = bound("tokens", tokens, f"aggregate(tokens, {start}, {step}, {finish})")
+
+    quoted_key = f"concat('[', regexp_extract(piece, r'{_STRING}', 0), ']')"
+    key = rf"""if(contains(piece, r'\'),
+        from_json({quoted_key}, 'array<string>', {_OPTIONS})[0], split_part(piece, '"', 2))"""
+    value = rf"regexp_replace(piece, r'^{_STRING}\s*:\s*', '')"
+    member = f"piece -> named_struct('key', {key}, 'value', {value}, 'text', piece)"
+    return f"transform(array_remove({pieces}, ''), {member})"

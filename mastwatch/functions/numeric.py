@@ -11,19 +11,9 @@ def round_half_even(value: str, places: int) -> str:
     """Round a double by its exact binary value, as Python's ``round`` does (2.675 gives 2.67).
 
     Spark's ``round`` and ``bround`` work on the shortest decimal text instead and give 2.68.
-    Scaling can only mislead when the product lands exactly on a half. There the value is split
-    into two short parts whose products are exact, which tells on which side it really lies.
     """
-    if not 0 <= places <= 8:
-        raise ValueError(f"places must be between 0 and 8, not {places}")
-    scale = f"1e{places}"
-    scaled = f"(({value}) * {scale})"
-    head = f"double(float({value}))"
-    lost = f"({head} * {scale} - {scaled}) + (({value}) - {head}) * {scale}"
-    return f"""CASE
-        WHEN abs({scaled}) >= {2**53}D THEN {value}
-        WHEN abs({scaled} - rint({scaled})) = 0.5D THEN rint({scaled} + sign({lost}) / 2) / {scale}
-        ELSE rint({scaled}) / {scale} END"""
+    return f"""if(abs(({value}) * 1e{places}) >= {2**53}D,
+        {value}, {_in_units(value, places)} / 1e{places})"""
 
 
 def exact_sum(value: str) -> str:
@@ -33,7 +23,7 @@ def exact_sum(value: str) -> str:
     times faster than summing decimals. Values must be finite and below 1e18.
     """
     whole = f"bigint({value})"
-    micros = f"bigint(rint((({value}) - {whole}) * 1e6))"
+    micros = f"bigint({_in_units(f'({value}) - {whole}', 6)})"
     return f"""CAST(
         CAST(sum({whole} div {_LIMB}) AS DECIMAL(19, 0)) * {_LIMB}
         + sum({whole} % {_LIMB})
@@ -48,3 +38,18 @@ def floor_div(value: str, divisor: int) -> str:
 def ceil_div(value: str, divisor: str | int) -> str:
     """Integer division of non-negative values that goes up."""
     return f"((({value}) + ({divisor}) - 1) div ({divisor}))"
+
+
+def _in_units(value: str, places: int) -> str:
+    """The nearest whole number of units of the last decimal place, by the exact binary value.
+
+    Scaling can only mislead when the product lands exactly on a half. There the value is split
+    into two short parts whose products are exact, which tells on which side it really lies.
+    """
+    if not 0 <= places <= 8:
+        raise ValueError(f"places must be between 0 and 8, not {places}")
+    scale = f"1e{places}"
+    scaled = f"(({value}) * {scale})"
+    head = f"double(float({value}))"
+    lost = f"({head} * {scale} - {scaled}) + (({value}) - {head}) * {scale}"
+    return f"rint({scaled} + if(abs({scaled} - rint({scaled})) = 0.5D, sign({lost}) / 2, -0D))"

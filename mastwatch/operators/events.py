@@ -8,6 +8,8 @@ from mastwatch.functions.validity import FIRST_FAULT, IS_VALID
 from mastwatch.operators.ingest import decode, parse
 from mastwatch.schemas import PAYLOAD_KEYS
 
+REJECT_REASON = f"if(status = 'parsed', {FIRST_FAULT}, status)"
+
 
 def keep_valid(rows: DataFrame) -> DataFrame:
     """Keep the events that are complete and within physical ranges. Repeats stay."""
@@ -20,9 +22,11 @@ def enrich(valid: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
     return valid.select("*", *named(**derived))
 
 
-def refine(messages: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
+def refine(
+    messages: DataFrame, thresholds: Thresholds = THRESHOLDS, lenient: bool = False
+) -> DataFrame:
     """Decode, parse, validate and enrich raw messages: one row per valid delivery."""
-    return enrich(keep_valid(parse(decode(messages))), thresholds)
+    return enrich(keep_valid(parse(decode(messages), lenient)), thresholds)
 
 
 def with_extra_fields(refined: DataFrame) -> DataFrame:
@@ -31,10 +35,10 @@ def with_extra_fields(refined: DataFrame) -> DataFrame:
     return refined.select("*", *named(extra_fields=extra_fields))
 
 
-def with_reject_reason(messages: DataFrame) -> DataFrame:
+def with_reject_reason(messages: DataFrame, lenient: bool = False) -> DataFrame:
     """Add to each raw message why it is rejected; the reason is null for a valid event."""
-    reason = f"if(status = 'parsed', {FIRST_FAULT}, status)"
-    return parse(decode(messages)).select(*messages.columns, *named(reject_reason=reason))
+    parsed = parse(decode(messages), lenient)
+    return parsed.select(*messages.columns, *named(reject_reason=REJECT_REASON))
 
 
 def rejects(messages: DataFrame) -> DataFrame:

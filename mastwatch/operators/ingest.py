@@ -1,17 +1,15 @@
 """From message bytes to typed event fields. No payload, however broken, fails a task."""
 
+import string
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mastwatch.functions import json_text, named
-from mastwatch.schemas import EVENT, MEASURES, PAYLOAD_KEYS, READING, STRING, struct
+from mastwatch.schemas import EVENT, LABELS, MEASURES, PAYLOAD_KEYS
 
-_PAYLOAD = struct({**READING, "timestamp": STRING, "unread": STRING})
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unread",
-}
+_FIELDS = ", ".join(f"{key} {'double' if key in MEASURES else 'string'}" for key in PAYLOAD_KEYS)
+# What Spark makes of a number, alone or in a list, if that may differ from the number as sent.
+_RESPELLED = r'^(?:\[|(?:-?\d+\.\d+(?:E-?\d+)?|0|"-?Infinity")$)'
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -31,22 +29,26 @@ def restore_payloads(bronze: DataFrame) -> DataFrame:
     return bronze.select("*", *payload).drop("message", "undecoded")
 
 
-def parse(decoded: DataFrame) -> DataFrame:
+def parse(decoded: DataFrame, lenient: bool = False) -> DataFrame:
     """Add ``status`` and the eleven event fields, which are null unless the status is ``parsed``.
 
     A message is ``malformed`` unless it is exactly one standard JSON object whose measures are
-    numbers or null. The last of repeated keys wins. Nearly every message is settled by one typed
-    parse; only those with an error, nested objects or trailing characters get a second look.
+    numbers or null. The last of repeated keys wins, and a number in a text field keeps its digits.
+    Nearly every message is settled by one typed parse; only those with an error, nested objects,
+    trailing characters or a number for a text get a second look.
+
+    ``lenient`` also takes keys in any ASCII case, and measures that are numbers in quotes.
     """
-    json_text.let_last_key_win(decoded.sparkSession)
-    members = json_text.members("message")
-    has_right_types = [json_text.is_number_or_null(f"{members}['{name}']") for name in MEASURES]
-    is_parsed = f"""CASE
-        WHEN typed IS NULL THEN false
-        WHEN typed.unread IS NULL AND {json_text.ends_at_first_brace("message")} THEN true
-        WHEN NOT {json_text.is_one_value("message")} THEN false
-        WHEN typed.unread IS NULL THEN true
-        ELSE {members} IS NOT NULL AND {" AND ".join(has_right_types)} END"""
+    is_plain = " AND ".join(
+        [
+            "typed.unread IS NULL",
+            json_text.ends_at_first_brace("message"),
+            *(f"{_is_respelled(f'typed.{key}')} IS NOT TRUE" for key in (*LABELS, "timestamp")),
+        ]
+    )
+    settled = f"""CASE
+        WHEN typed IS NULL OR {"false" if lenient else is_plain} THEN typed
+        ELSE {_second_look("message", lenient)} END"""
     status = """CASE
         WHEN fields IS NOT NULL THEN 'parsed'
         WHEN message IS NULL THEN 'bad_encoding'
@@ -54,7 +56,31 @@ def parse(decoded: DataFrame) -> DataFrame:
     fields = {name: f"fields.{key}" for name, key in zip(EVENT, PAYLOAD_KEYS, strict=True)}
     # The generator is a fence: without it, pushdown copies the parse into every later predicate.
     return (
-        decoded.withColumn("typed", F.from_json("message", _PAYLOAD, _STANDARD_JSON))
-        .selectExpr("*", f"explode(array(if({is_parsed}, typed, NULL))) AS fields")
+        decoded.select("*", *named(typed=json_text.leading_object("message", _FIELDS)))
+        .select("*", *named(parsed=settled))
+        .selectExpr("*", "explode(array(parsed)) AS fields")
         .select(*decoded.columns, *named(status=status, **fields))
     )
+
+
+def _is_respelled(value: str) -> str:
+    is_suspect = f"""contains({value}, '.') OR left({value}, 1) IN ('[', '"') OR {value} = '0'"""
+    return f"(({is_suspect}) AND {value} RLIKE r'{_RESPELLED}')"
+
+
+def _second_look(message: str, lenient: bool) -> str:
+    """Parse a plain object made of the last value that the message has for each field."""
+    key, measure = "member.key", "sent"
+    if lenient:
+        key = f"translate({key}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+        measure = f"""regexp_replace(sent, r'^"({json_text.NUMBER})"$', '$1')"""
+    value = json_text.bound(
+        "sent",
+        json_text.value_of("members", f"{key} = field"),
+        f"if(field IN {MEASURES}, {measure}, {json_text.as_string('sent')})",
+    )
+    pairs = f"""transform(array{PAYLOAD_KEYS}, field -> concat('"', field, '":', {value}))"""
+    plain = f"if(members IS NULL, NULL, concat('{{', array_join({pairs}, ','), '}}'))"
+    plain = json_text.bound("members", json_text.members(message), plain)
+    again = json_text.leading_object(plain, _FIELDS)
+    return json_text.bound("again", again, "if(again.unread IS NULL, again, NULL)")

@@ -172,14 +172,16 @@ def lateness_tradeoff(events: DataFrame, delays: Sequence[int] = DELAYS_SECONDS)
 
 def payload_schema_drift(messages: DataFrame) -> DataFrame:
     """The top-level keys and JSON types that raw messages use, and whether each is expected."""
-    json_text.let_last_key_win(messages.sparkSession)
+    keys = "reverse(members.key)"
+    is_last = "(member, n) -> array_position(keys, member.key) = size(keys) - n"
+    counted = json_text.bound("keys", keys, f"filter(members, {is_last})")
     is_expected = f"""json_key IN {PAYLOAD_KEYS}
         AND json_type = if(json_key IN {MEASURES}, 'number', 'string')"""
     return (
         decode(messages)
-        .where(f"{json_text.ends_at_first_brace('message')} OR {json_text.is_one_value('message')}")
-        .selectExpr("publish_ts", f"explode({json_text.members('message')}) AS (json_key, value)")
-        .groupBy("json_key", *named(json_type=json_text.json_type("value")))
+        .select("publish_ts", *named(members=json_text.members("message")))
+        .selectExpr("publish_ts", f"inline({counted})")
+        .groupBy(*named(json_key="key", json_type=json_text.json_type("value")))
         .agg(
             *named(
                 delivery_count="count(*)",
@@ -193,8 +195,11 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
 
 def register_audit(events: DataFrame, towers: DataFrame) -> DataFrame:
     """The tower register against each tower's latest event: unknown, silent or outdated entries."""
-    reported = events.groupBy("tower_id").agg(
-        *named(sent="count(*)", latest="max(struct(publish_ts, message_id, province, technology))")
+    reported = (
+        events.groupBy("tower_id", "province", "technology")
+        .agg(*named(sent="count(*)", last=f"max({clocks.turn('publish_ts', 'message_id')})"))
+        .groupBy("tower_id")
+        .agg(*named(sent="sum(sent)", latest="max(struct(last, province, technology))"))
     )
     registered = towers.withColumn("is_registered", F.lit(True))
     return reported.join(registered, "tower_id", "full").select(

@@ -12,6 +12,8 @@ from mastwatch.plans import sql
 from tests.builders import TABLES
 
 DATA_SETS = ("sample", "awkward", "empty")
+# In a plan: the parse that every message goes through, as opposed to the second look at odd ones.
+FIRST_PARSE = r"from_json\((?:(?!from_json).)*?\), message#\d+, "
 
 # Rounded figures and values that are passed through must match to the last bit.
 _EXACT_PREFIXES = ("avg_", "worst_", "throughput_", "upload_", "download_", "latency_", "p50", "p9")

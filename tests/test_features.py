@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from mastwatch.config import THRESHOLDS, Windowing
+from mastwatch.functions import named
 from mastwatch.functions.numeric import exact_sum, round_half_even
 from mastwatch.operators.events import enrich
 from mastwatch.operators.kpi import tower_kpi
@@ -113,6 +114,16 @@ def test_sums_are_exact_even_beyond_the_range_of_a_long(spark, partitions):
     assert numbers.selectExpr(exact_sum("x")).first()[0] == sum(Decimal(f"{x:.6f}") for x in values)
 
 
+def test_values_beside_a_tie_are_summed_by_their_exact_binary_value(spark):
+    rng = random.Random(0)
+    values = [0.1450005, *((rng.randrange(-(10**7), 10**7) + 0.5) / 1e6 for _ in range(5000))]
+    numbers = frame(spark, [{"x": x} for x in set(values)], {"x": DOUBLE})
+    sums = dict(numbers.groupBy("x").agg(*named(total=exact_sum("x"))).collect())
+    assert sums == {x: Decimal(f"{x:.6f}") for x in values}
+    (kpi,) = rows(tower_kpi(enriched(spark, [stored(latency_ms=0.1450005)])))
+    assert kpi["avg_latency_ms"] == 0.15
+
+
 @pytest.mark.parametrize(
     ("windows", "expected"),
     [

@@ -31,6 +31,10 @@ REASONS = {
         '{"latency_ms": "overridden", "packet_loss": [1, {"a": 2}], ' + TEXT[1:],
         extended('"unread": "a key like any other"'),
         extended('"diag": {"a": 1, "a": "}"}') + " ",
+        extended(f'"latency_ms": 1.{"0" * 1001}'),
+        extended(f'"deep": {"[" * 1500}{"]" * 1500}'),
+        extended('"deep": ' + '{"a": ' * 1500 + "1" + "}" * 1500),
+        extended(f'"{"k" * 60_000}": 1'),
         changed(tower_id="", technology="6G"),
         changed(download_mb=0, upload_mb=-0.0, latency_ms=999_999_999_999_999.9),
         changed(packet_loss=100, signal_strength_dbm=-30),
@@ -48,6 +52,8 @@ REASONS = {
         extended('"note": "\\x"'),
         extended('"other": NaN'),
         extended('"other": 01'),
+        *(extended('"diag": {}') + tail for tail in ("x", "}", "{}", ', "x": 1}', '"', "\f")),
+        *(extended(f'"diag": {inner}') for inner in ('{"a" 1}', "[1 2]", "[1,]", '{"a": "\\u12"}')),
         extended('"latency_ms": "last one counts"'),
         *(changed(download_mb=value) for value in ("1.5", "NaN", "", True, [1], {})),
         *(changed(download_mb=value) for value in (math.nan, math.inf, -math.inf)),
@@ -59,7 +65,7 @@ REASONS = {
         extended('"province": null'),
         changed(province=None, download_mb=-1),
     ],
-    "non_finite": [extended(f'"upload_mb": {number}') for number in ("1e999", "-1E400", "9" * 400)],
+    "non_finite": [extended(f'"upload_mb": {huge}') for huge in ("1e999", "-1E400", "9" * 4000)],
     "negative_value": [
         *(changed(**{name: -0.01}) for name in ("download_mb", "upload_mb", "latency_ms")),
         changed(packet_loss=-0.01, signal_strength_dbm=0),
@@ -128,3 +134,24 @@ def test_unknown_keys_are_kept_apart_from_the_features(spark):
     assert first["hour"] == 0
     assert json.loads(first["extra_fields"]) == json.loads(f"{{{extra}}}")
     assert [row["extra_fields"] for row in others] == [None, None]
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    numbers = ["12345678901234567890.123", "12345678901234567890.124", "1e999", "1.50", "-0", "1E2"]
+    sent = [*numbers, "9" * 40, "[1e999]", '{"a\\"":[1.0,"x y"]}']
+    payloads = deliveries(spark, *(extended(f'"event_id": {text}') for text in sent))
+    assert [row["event_id"] for row in rows(refine(payloads).orderBy("delivery_id"))] == sent
+
+
+def test_unknown_members_are_kept_as_they_were_sent(spark):
+    members = ['"a": 1e999', f'"b" : {"7" * 40}', '"c,\\"}": [0.10, {"d": "],"}]']
+    payload = extended(", ".join([*members, '"tower\\u005fid": "T2"']))
+    (row,) = rows(with_extra_fields(refine(deliveries(spark, payload))))
+    assert (row["tower_id"], row["extra_fields"]) == ("T2", "{" + ",".join(members) + "}")
+
+
+def test_parsing_leaves_the_sessions_settings_alone(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert with_extra_fields(refine(deliveries(session, TEXT))).count() == 1
+    assert session.conf.getAll == before
