@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions import clocks, named
+from mastwatch.models.discriminant import nearest_classes
 from mastwatch.models.logistic import fit_chance
 from mastwatch.operators.intervals import interval_totals
 from mastwatch.operators.periods import PUBLISH_DAY, hold_out, latest_day
@@ -21,7 +21,6 @@ _LEVELS = {
     "download": "log1p(download_mb)",
     "signal": "signal_strength_dbm",
 }
-_FREE_TEXT = 1000
 _OPENED_DAY = clocks.period_number("opened_ts", clocks.DAY)
 
 
@@ -91,18 +90,8 @@ def incident_causes(events: DataFrame, tickets: DataFrame) -> DataFrame:
     labelled = tickets.where("tower_id IS NOT NULL AND cause IS NOT NULL AND closed_ts > opened_ts")
     cases = pinned(labelled.drop("note").join(_symptoms(events, labelled), "incident_id"))
     earlier, held_out = hold_out(cases, _OPENED_DAY)
-    causes = sorted(cause for (cause,) in earlier.select("cause").distinct().take(_FREE_TEXT))
-    if len(causes) == _FREE_TEXT:
-        raise ValueError(f"{_FREE_TEXT} or more different causes are free text, not classes")
-    classes = F.lit(causes).cast("array<string>")
-    if len(causes) < 2:
-        scored = held_out.withColumn("prediction", F.lit(0))
-    else:
-        examples = earlier.withColumn("label", F.array_position(classes, F.col("cause")) - 1)
-        trainer = LogisticRegression(family="multinomial", regParam=0.02, tol=1e-4)
-        scored = trainer.fit(examples).transform(held_out)
-    predicted = F.get(classes, F.col("prediction").cast("int"))
-    return scored.select("incident_id", "cause", predicted.alias("predicted_cause"))
+    predicted = nearest_classes(earlier.selectExpr("cause AS label", "features"), held_out)
+    return predicted.select("incident_id", "cause", *named(predicted_cause="label"))
 
 
 def _symptoms(events: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -123,10 +112,14 @@ def _symptoms(events: DataFrame, tickets: DataFrame) -> DataFrame:
     for name in _LEVELS:
         usual = f"try_divide(usual.{name}, usual.events)"
         features[name] = f"(now.{name} - now.events * {usual}) / (now.events + 1)"
-    return sides.select("incident_id", _vector(features))
+    return sides.select("incident_id", *named(features=_array(features)))
 
 
-def _vector(features: Mapping[str, str]) -> Column:
-    """The features as one vector. One that can't be worked out is 0, which means as usual."""
+def _array(features: Mapping[str, str]) -> str:
+    """The features as one array. One that can't be worked out is 0, which means as usual."""
     values = ", ".join(f"coalesce(double({sql}), 0)" for sql in features.values())
-    return array_to_vector(F.expr(f"array({values})")).alias("features")
+    return f"array({values})"
+
+
+def _vector(features: Mapping[str, str]) -> Column:
+    return array_to_vector(F.expr(_array(features))).alias("features")

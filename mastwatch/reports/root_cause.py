@@ -12,44 +12,54 @@ from mastwatch.functions import named
 from mastwatch.functions.aggregates import merged
 from mastwatch.functions.features import IS_POOR
 from mastwatch.operators.joins import Lookup
-from mastwatch.operators.periods import PUBLISH_DAY, latest_day
-from mastwatch.schemas import DOUBLE, LONG, STRING
+from mastwatch.operators.periods import hold_out
+from mastwatch.schemas import BOOLEAN, DOUBLE, LONG, STRING
 from mastwatch.session import from_records, pinned, spooled
 
 DIMENSIONS = ("province", "technology", "tower_id", "handset_model", "hour")
 UNKNOWN_HANDSET = "(unknown)"
 
 _COUNTS = ("baseline_count", "baseline_poor", "recent_count", "recent_poor")
-_EXCESS = "recent_poor - recent_count * try_divide(baseline_poor, baseline_count)"
+_PARENT = ("parent_count", "parent_poor")
+_EXCESS = "recent_poor - recent_count * try_divide(usual_poor, usual_count)"
+_GROWTH_OF_THE_NEW = 10
 _FALSE_ALARM_CHANCE = 0.05
 _MIN_POOR_EVENTS = 5
 _CAUSE = {
     "cause_rank": LONG,
     **{name: LONG if name == "hour" else STRING for name in DIMENSIONS},
-    **dict.fromkeys(_COUNTS, LONG),
+    **dict.fromkeys((*_COUNTS, "usual_count", "usual_poor"), LONG),
+    "is_new": BOOLEAN,
     "evidence": DOUBLE,
 }
 
 
-def root_causes(
-    events: DataFrame,
+def root_causes(events: DataFrame, subscribers: DataFrame, recent_days: int = 7) -> DataFrame:
+    """:func:`causes_of_rise` for the latest publish dates against all those before them."""
+    return causes_of_rise(*hold_out(events, days=recent_days), subscribers)
+
+
+def causes_of_rise(
+    baseline: DataFrame,
+    recent: DataFrame,
     subscribers: DataFrame,
-    recent_days: int = 7,
     max_causes: int = 5,
     max_dimensions: int = 3,
 ) -> DataFrame:
-    """The segments whose share of Poor events rose most clearly in the latest publish dates.
+    """The segments whose share of Poor events rose most clearly from one period to the other.
 
     A segment fixes up to ``max_dimensions`` of the dimensions; a null stands for any value. The
     segment with the strongest evidence is taken, its events are set aside, and the search repeats,
     so no event is blamed twice. A segment must stand out by more than chance would allow among so
     many, hence a steady network gives no row. A rise that is everywhere alike gives a row of nulls.
 
-    ``excess_poor`` is the recent Poor events beyond the segment's own earlier share, and
-    ``added_poor_share`` is what those add to the whole network's recent share.
+    A segment that ``is_new`` has next to no history, as with a new handset or tower. It borrows
+    its ``baseline_poor_share`` from the worst of the wider segments that it is part of.
+    ``excess_poor`` is the recent Poor events beyond the baseline share, and ``added_poor_share`` is
+    what those add to the whole network's recent share.
     """
-    cells = spooled(_cells(events, subscribers, recent_days))
-    segments = pinned(_candidates(_segments(cells, max_dimensions)))
+    cells = spooled(_cells(baseline, recent, subscribers))
+    segments = pinned(_with_parents(pinned(_candidates(_segments(cells, max_dimensions)))))
     chance_level = 2 * math.log(max(1, segments.count()) / _FALSE_ALARM_CHANCE)
     network = cells.agg(*named(**merged(*_COUNTS)))
 
@@ -58,17 +68,19 @@ def root_causes(
         causes.append({"cause_rank": len(causes) + 1, **best.asDict()})
         explained = cells.where(_is_in(best)).selectExpr(*DIMENSIONS, *_negated(_COUNTS))
         cells = cells.where(~_is_in(best))
-        remaining = segments.union(_segments(explained, max_dimensions)).groupBy(*DIMENSIONS)
-        segments = pinned(_candidates(remaining.agg(*named(**merged(*_COUNTS)))))
+        both = segments.unionByName(_segments(explained, max_dimensions), allowMissingColumns=True)
+        remaining = both.groupBy(*DIMENSIONS).agg(*named(**merged(*_COUNTS, *_PARENT)))
+        segments = pinned(_candidates(remaining))
 
     rise = "try_divide(recent_poor, recent_count) - try_divide(baseline_poor, baseline_count)"
-    return from_records(events.sparkSession, causes, _CAUSE).select(
+    return from_records(recent.sparkSession, causes, _CAUSE).select(
         "cause_rank",
         *DIMENSIONS,
+        "is_new",
         "baseline_count",
         "recent_count",
         *named(
-            baseline_poor_share="baseline_poor / baseline_count",
+            baseline_poor_share="usual_poor / usual_count",
             recent_poor_share="recent_poor / recent_count",
             excess_poor=_EXCESS,
         ),
@@ -78,14 +90,14 @@ def root_causes(
     )
 
 
-def _cells(events: DataFrame, subscribers: DataFrame, recent_days: int) -> DataFrame:
+def _cells(baseline: DataFrame, recent: DataFrame, subscribers: DataFrame) -> DataFrame:
     """The four counts for each combination of all dimensions."""
-    is_recent = f"{PUBLISH_DAY} > {latest_day(events) - recent_days}"
+    events = baseline.withColumn("is_recent", F.lit(False))
     return (
         Lookup(subscribers.select("subscriber_id", "handset_model"), ["subscriber_id"])
-        .attach(events, "left")
+        .attach(events.unionByName(recent.withColumn("is_recent", F.lit(True))), "left")
         .fillna({"handset_model": UNKNOWN_HANDSET})
-        .select(*DIMENSIONS, *named(is_recent=is_recent, is_poor=IS_POOR))
+        .select(*DIMENSIONS, "is_recent", *named(is_poor=IS_POOR))
         .groupBy(*DIMENSIONS)
         .agg(
             *named(
@@ -112,7 +124,34 @@ def _segments(cells: DataFrame, max_dimensions: int) -> DataFrame:
 
 
 def _candidates(segments: DataFrame) -> DataFrame:
-    return segments.where(f"recent_poor >= {_MIN_POOR_EVENTS} AND baseline_count > 0")
+    return segments.where(f"recent_poor >= {_MIN_POOR_EVENTS}")
+
+
+def _with_parents(segments: DataFrame) -> DataFrame:
+    """Give each new segment the baseline counts of its worst parent that is not new itself.
+
+    A segment is new if its share of the traffic has grown tenfold. Its parents are the segments
+    that leave one more dimension open, and the whole network.
+    """
+
+    def key(*opened: str) -> str:
+        parts = (f"if({name in opened}, NULL, {name}) AS {name}" for name in DIMENSIONS)
+        return f"struct({', '.join(parts)})"
+
+    network_growth = segments.selectExpr("try_divide(max(recent_count), max(baseline_count))")
+    expected = F.col("baseline_count") * network_growth.scalar()
+    is_new = F.col("recent_count") > _GROWTH_OF_THE_NEW * expected
+    wider = f"explode(array({', '.join([*map(key, DIMENSIONS), key(*DIMENSIONS)])}))"
+    history = "struct(baseline_poor / baseline_count, baseline_count, baseline_poor)"
+    worst = {f"parent_{name}": f"max(history).baseline_{name}" for name in ("count", "poor")}
+    parents = (
+        segments.where(is_new)
+        .select(*named(segment=key(), parent=wider))
+        .join(segments.where(~is_new).select(*named(parent=key(), history=history)), "parent")
+        .groupBy("segment")
+        .agg(*named(**worst))
+    )
+    return segments.join(parents, F.expr(f"segment = {key()}"), "left").drop("segment")
 
 
 def _strongest(segments: DataFrame, chance_level: float) -> Row | None:
@@ -120,13 +159,15 @@ def _strongest(segments: DataFrame, chance_level: float) -> Row | None:
 
     def fit(poor: str, total: str) -> str:
         outcomes = (f"({poor})", f"({total} - ({poor}))")
-        return " + ".join(f"coalesce({n} * ln({n} / ({total})), 0)" for n in outcomes)
+        return " + ".join(f"coalesce({n} * ln(try_divide({n}, {total})), 0)" for n in outcomes)
 
-    apart = f"{fit('baseline_poor', 'baseline_count')} + {fit('recent_poor', 'recent_count')}"
-    pooled = fit("baseline_poor + recent_poor", "baseline_count + recent_count")
+    apart = f"{fit('usual_poor', 'usual_count')} + {fit('recent_poor', 'recent_count')}"
+    pooled = fit("usual_poor + recent_poor", "usual_count + recent_count")
     fixed = " + ".join(f"int({name} IS NOT NULL)" for name in DIMENSIONS)
+    usual = {f"usual_{n}": f"coalesce(parent_{n}, baseline_{n})" for n in ("count", "poor")}
     return (
-        segments.select("*", *named(evidence=f"2 * ({apart} - ({pooled}))"))
+        segments.select("*", *named(**usual, is_new="parent_count IS NOT NULL"))
+        .select("*", *named(evidence=f"2 * ({apart} - ({pooled}))"))
         .where(f"{_EXCESS} > 0 AND evidence > {chance_level}")
         .orderBy(F.expr(f"{chance_level / 2} * ({fixed}) - evidence"), *DIMENSIONS)
         .first()

@@ -8,7 +8,7 @@ from mastwatch.functions.aggregates import POOR_SHARE
 from mastwatch.functions.clocks import monday_of, utc_date
 from mastwatch.operators.joins import Lookup
 from mastwatch.operators.kpi import kpi_by
-from mastwatch.operators.ordering import median, order_statistics, running_totals, top_n
+from mastwatch.operators.ordering import running_totals, top_n
 from mastwatch.session import pinned
 
 # Makes a median absolute deviation comparable to the standard deviation of normal data.
@@ -105,5 +105,6 @@ def worst_by_province(events: DataFrame, places: int = 3, min_events: int = 10)
 
 
 def _with_median(towers: DataFrame, value: str, name: str) -> DataFrame:
-    medians = order_statistics(towers, ["technology"], value, {name: median()})
-    return Lookup(medians, ["technology"]).attach(towers)
+    """Spark's median holds a count per distinct value, and means of two decimals have few."""
+    medians = towers.groupBy("technology").agg(*named(**{name: f"median({value})"}))
+    return towers.join(medians, "technology")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from mastwatch.models import coverage, load, outliers, tickets
+from mastwatch.models.discriminant import nearest_classes
 from mastwatch.schemas import MEASURES, TOWER_INCIDENTS
 from tests.builders import DAY, HOUR, at, enriched, frame, stored, ticket
 from tests.checks import assert_same_rows, column, grouped, rows, runs, stated
@@ -144,6 +145,13 @@ def test_incident_causes_with_at_most_one_known_cause(spark, known):
     assert column(causes, "predicted_cause") == [known]
 
 
+def test_any_number_of_classes_is_learned(spark):
+    examples = spark.range(1500).selectExpr("string(id) AS label", "array(id * 1D, 0D) AS features")
+    cases = spark.range(0, 1500, 7).selectExpr("id", "array(id + 0.2D, 0D) AS features")
+    predicted = dict(nearest_classes(examples, cases).select("id", "label").collect())
+    assert predicted == {number: str(number) for number in range(0, 1500, 7)}
+
+
 @runs("traffic_forecast", on=WITH_LARGE)
 def test_traffic_forecast(result, data_dir, data_set):
     hours = Counter(
