@@ -10,43 +10,62 @@ from mastwatch.config import MINUTE_WINDOWS, Windowing
 from mastwatch.maintenance.backfill import backfill, rebuild_from_bronze, replay_text_archive
 from mastwatch.maintenance.compaction import compact
 from mastwatch.maintenance.erasure import erase_closed_accounts
+from mastwatch.maintenance.redrive import redrive
+from mastwatch.maintenance.retention import Retention
 from mastwatch.plans.catalogue import GOLD_REPORTS, JOBS
 from mastwatch.reports.layers import reconcile_deliveries
 from mastwatch.session import build_session
-from mastwatch.sinks.lake import LAYERS, Lake
-from mastwatch.sources.messages import read_messages, stream_kafka, stream_messages
+from mastwatch.sinks.lake import KPI_LAYERS, LAYERS, OPTIONAL_LAYERS, Lake
+from mastwatch.sources.messages import files_within, read_messages, stream_kafka, stream_messages
 from mastwatch.sources.text_archive import write_lines
 from mastwatch.streaming.medallion import start_live_job
 from mastwatch.streaming.runner import Runner, await_all
 
 Options = argparse.Namespace
 
+_SIDE_TABLES = ("quarantine", "late_events", "undecodable")
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
-    options = _parser().parse_args(arguments)
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command that the arguments name, in the given session or else the active one."""
+    options = _parser().parse_args(arguments, Options(spark=spark))
     options.command(options)
 
 
 def _live(options: Options) -> None:
     """Fill the lake from a stream of messages, resuming where the last run stopped."""
-    if options.kafka:
-        messages = stream_kafka(_spark(), *options.kafka)
-    else:
-        messages = stream_messages(_spark(), options.source, options.max_batch_bytes)
+    messages = _from_bus(options) if options.kafka else _from_files(options)
     runner = Runner(options.checkpoints or f"{options.lake}/checkpoints", options.every)
-    layers = (*LAYERS, "quarantine") if options.quarantine else LAYERS
+    layers = [*LAYERS, *(layer for layer in OPTIONAL_LAYERS if getattr(options, layer))]
     windows = Windowing(delay_seconds=options.delay_seconds)
     lake = _lake(options, create=True)
     await_all(*start_live_job(messages, lake, runner, layers, windows=windows))
 
 
+def _from_bus(options: Options) -> DataFrame:
+    if options.max_batch_bytes:
+        raise ValueError("Kafka can limit a batch by rows, but not by bytes")
+    limit = {"maxOffsetsPerTrigger": options.max_batch_rows} if options.max_batch_rows else {}
+    return stream_kafka(_spark(options), *options.kafka, dict(options.option) | limit)
+
+
+def _from_files(options: Options) -> DataFrame:
+    spark, limit = _spark(options), {}
+    if options.max_batch_bytes:
+        limit = {"maxBytesPerTrigger": options.max_batch_bytes}
+    elif options.max_batch_rows and options.every:
+        raise ValueError("the rows of files yet to come are unknown; limit their bytes instead")
+    elif options.max_batch_rows:
+        limit = {"maxFilesPerTrigger": files_within(spark, options.source, options.max_batch_rows)}
+    return stream_messages(spark, options.source, dict(options.option) | limit)
+
+
 def _backfill(options: Options) -> None:
     """Replace publish dates of the lake from stored messages, or else from its own Bronze layer."""
     lake = _lake(options, create=bool(options.source))
     span = options.first_date, options.last_date
     if options.source:
-        dates = backfill(read_messages(_spark(), options.source), lake, *span)
+        dates = backfill(read_messages(_spark(options), options.source), lake, *span)
     else:
         dates = rebuild_from_bronze(lake, *span)
     print("replaced:", *dates)
@@ -61,9 +80,25 @@ def _import_text(options: Options) -> None:
 
 def _export_text(options: Options) -> None:
     """Write the archived messages as text files, for tools that read raw lines."""
-    archive = _lake(options)["bronze"]
-    decodable = archive.scan(archive.folders(options.date)).where("message IS NOT NULL")
-    write_lines(decodable, "message", options.output)
+    archived = _lake(options)["bronze"].read_dates(options.date)
+    write_lines(archived.where("message IS NOT NULL"), "message", options.output)
+    print(f"left out, as they are not text: {archived.where('undecoded IS NOT NULL').count()}")
+
+
+def _redrive(options: Options) -> None:
+    """Recover the quarantined messages that only have keys in another case or quoted measures."""
+    lake = _lake(options)
+    print(f"recovered: {redrive(lake).count()}")
+    for layer in ("quarantine", *KPI_LAYERS):
+        _list_retired(lake[layer].purge())
+
+
+def _expire(options: Options) -> None:
+    """Replace old Gold events by daily summaries per tower, and show the long-term scorecard."""
+    retention = Retention(_lake(options))
+    retention.expire(options.kept_days)
+    _list_retired(retention.events.purge())
+    _deliver(retention.scorecard(), options)
 
 
 def _reconcile(options: Options) -> None:
@@ -81,9 +116,9 @@ def _compact(options: Options) -> None:
 
 
 def _erase(options: Options) -> None:
-    """Take the events of closed accounts out of Silver and the Gold events."""
-    lake, subscribers = _lake(options), _spark().read.parquet(options.subscribers)
-    for layer in ("silver", "gold_events"):
+    """Take the events of closed accounts out of Silver, the Gold events and the late events."""
+    lake, subscribers = _lake(options), _spark(options).read.parquet(options.subscribers)
+    for layer in ["gold_events", *(name for name in ("silver", "late_events") if name in lake)]:
         erasure = erase_closed_accounts(lake[layer], subscribers)
         deleted = erasure.report.selectExpr("coalesce(sum(rows_deleted), 0)").first()[0]
         print(f"{layer}: {deleted} rows deleted")
@@ -92,18 +127,25 @@ def _erase(options: Options) -> None:
 
 def _sql(options: Options) -> None:
     """Run SQL over gold_events, gold_tower_kpi and gold_time_kpi."""
-    _lake(options).register_views()
-    _deliver(_spark().sql(options.statement), options)
+    _lake(options).register_snapshots(options.date)
+    _deliver(_spark(options).sql(options.statement), options)
+
+
+def _views(options: Options) -> None:
+    """Print the SQL that opens the growing Gold tables by name in any other Spark session."""
+    for statement in _lake(options).view_definitions(temporary=not options.permanent):
+        print(f"{statement};")
 
 
 def _report(options: Options) -> None:
     """Run a report over the lake's Gold events."""
-    _deliver(GOLD_REPORTS[options.name](_lake(options)["gold_events"].read()), options)
+    events = _lake(options)["gold_events"].read_dates(options.date).drop("publish_date")
+    _deliver(GOLD_REPORTS[options.name](events), options)
 
 
 def _run(options: Options) -> None:
     """Run a ready-made job over a folder of input tables."""
-    _deliver(JOBS[options.name](_spark(), options.data), options)
+    _deliver(JOBS[options.name](_spark(options), options.data), options)
 
 
 def _jobs(_: Options) -> None:
@@ -112,13 +154,13 @@ def _jobs(_: Options) -> None:
         print(f"{name:34}{job.__doc__.splitlines()[0]}")
 
 
-def _spark() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _spark(options: Options) -> SparkSession:
+    return options.spark or SparkSession.getActiveSession() or build_session()
 
 
 def _lake(options: Options, create: bool = False) -> Lake:
     return Lake(
-        _spark(),
+        _spark(options),
         options.lake,
         locations=dict(options.location),
         silver_format=options.silver_format,
@@ -144,6 +186,13 @@ def iso_date(text: str) -> str:
     return date.fromisoformat(text).isoformat()
 
 
+def positive(text: str) -> int:
+    """A whole number from 1 on."""
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="the root folder of the layers")
@@ -170,9 +219,14 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
     live.add_argument("--checkpoints", help="where progress is kept; by default inside the lake")
     live.add_argument("--every", help="such as '30 seconds'; without it, catch up and stop")
-    live.add_argument("--max-batch-bytes", type=int, help="for files that arrive in publish order")
+    live.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    limit = live.add_mutually_exclusive_group()
+    limit.add_argument("--max-batch-rows", type=positive, help="for Kafka or a backlog of files")
+    limit.add_argument("--max-batch-bytes", type=positive, help="for files in publish order")
     live.add_argument("--delay-seconds", type=int, default=MINUTE_WINDOWS.delay_seconds)
     live.add_argument("--quarantine", action="store_true", help="keep rejected messages too")
+    live.add_argument("--late-events", action="store_true", help="list what the KPIs drop as late")
+    live.add_argument("--bronze-text", action="store_true", help="archive as raw text files too")
 
     redo = add("backfill", _backfill, lake)
     redo.add_argument("--source", help="Parquet files of messages")
@@ -180,14 +234,17 @@ def _parser() -> argparse.ArgumentParser:
     redo.add_argument("--last-date", type=date.fromisoformat)
 
     tidy = add("compact", _compact, lake, dates)
-    tidy.add_argument("--layer", action="append", choices=(*LAYERS, "quarantine"))
+    tidy.add_argument("--layer", action="append", choices=(*LAYERS, *_SIDE_TABLES))
 
     add("import-text", _import_text, lake).add_argument("--source", required=True)
     add("export-text", _export_text, lake, dates).add_argument("--output", required=True)
     add("reconcile", _reconcile, lake, output)
     add("erase", _erase, lake).add_argument("--subscribers", required=True, help="a Parquet table")
-    add("sql", _sql, lake, output).add_argument("statement")
-    add("report", _report, lake, output).add_argument("name", choices=GOLD_REPORTS)
+    add("redrive", _redrive, lake)
+    add("expire", _expire, lake, output).add_argument("--kept-days", type=positive, default=7)
+    add("views", _views, lake).add_argument("--permanent", action="store_true", help="in a catalog")
+    add("sql", _sql, lake, dates, output).add_argument("statement")
+    add("report", _report, lake, dates, output).add_argument("name", choices=GOLD_REPORTS)
 
     run = add("run", _run, output)
     run.add_argument("name", choices=JOBS, metavar="JOB")

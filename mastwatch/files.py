@@ -18,9 +18,9 @@ class Folder:
         self._system = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
-    def is_mounted(self) -> bool:
-        """Whether the folder is reached through the operating system and not through a service."""
-        return self._system.getUri().getScheme() == "file"
+    def qualified(self) -> str:
+        """The path with its file system, so that it means the same in any working directory."""
+        return self._system.makeQualified(self._resolve("")).toString()
 
     def exists(self, name: str = "") -> bool:
         """Whether a file or folder has that name."""
@@ -37,10 +37,9 @@ class Folder:
         in_order = self._system.globStatus(self._resolve(pattern))
         return in_order[-1].getPath().getName() if in_order else None
 
-    def usage(self, name: str = "") -> tuple[int, int]:
-        """The number of files at or below a name, and their bytes."""
-        summary = self._system.getContentSummary(self._resolve(name))
-        return summary.getFileCount(), summary.getLength()
+    def set_modified(self, name: str, seconds: int) -> None:
+        """Give a file a modification time, in seconds since the epoch."""
+        self._system.setTimes(self._resolve(name), 1000 * seconds, -1)
 
     def create(self, name: str = "") -> None:
         """Make a folder unless it exists."""

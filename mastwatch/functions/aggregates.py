@@ -11,7 +11,8 @@ from mastwatch.functions.features import IS_POOR
 from mastwatch.functions.numeric import EXACT_SUM, exact_sum
 from mastwatch.schemas import KPI_MEASURES, LONG
 
-KPI_SUM_COLUMNS = {"event_count": LONG, **{f"sum_{name}": EXACT_SUM for name in KPI_MEASURES}}
+EXACT_SUMS = {f"sum_{name}": EXACT_SUM for name in KPI_MEASURES}
+KPI_SUM_COLUMNS = {"event_count": LONG, **EXACT_SUMS}
 
 POOR_COUNT = f"count_if({IS_POOR})"
 POOR_SHARE = f"{POOR_COUNT} / count(*)"

@@ -45,7 +45,7 @@ def upsert_events(table: Table, newest: DataFrame) -> None:
     """
     folders = table.folders()
     if not folders:
-        table.append(newest)
+        table.append(table.gathered(newest))
         return
 
     stored = table.scan(folders).select("event_id", "publish_date", *named(stored=_REVISION))
@@ -62,4 +62,5 @@ def upsert_events(table: Table, newest: DataFrame) -> None:
     survivors = Lookup(outdated.select("event_id"), ["event_id"]).attach(
         table.scan(rewritten).select(*CURRENT_EVENTS), "left_anti"
     )
-    table.replace(rewritten, survivors.unionByName(newest.join(winners, "event_id", "left_semi")))
+    arrivals = newest.join(winners, "event_id", "left_semi")
+    table.replace(rewritten, table.gathered(survivors.unionByName(arrivals)))

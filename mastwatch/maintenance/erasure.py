@@ -12,9 +12,12 @@ from mastwatch.sinks.table import Table, VerificationError
 
 @dataclass(frozen=True)
 class Erasure:
-    """What was removed per date, and the retired folders of earlier runs.
+    """What was removed per date, and the folders outside the table that may still hold such rows.
 
-    Readers no longer see those folders, but the erased rows are in them until they are deleted.
+    Those are left by earlier runs: retired or never committed folders in which such rows were
+    found, and unfinished writes, which can't be searched. Readers don't see them, but the erasure
+    is complete only once they are deleted. A write that is under way looks the same, so take the
+    list from a run during which nothing else writes to the table.
     """
 
     report: DataFrame
@@ -62,4 +65,15 @@ def erase_closed_accounts(table: Table, subscribers: DataFrame) -> Erasure:
             subscribers_erased="accounts",
         ),
     )
-    return Erasure(report, table.purge())
+    table.purge()
+    return Erasure(report, _strays_holding(closed, table))
+
+
+def _strays_holding(closed: Lookup, table: Table) -> list[str]:
+    whole, unfinished = table.strays()
+    if whole:
+        folder = r"regexp_extract(_metadata.file_path, '.*/(write=.*)/', 1)"
+        rows = table.scan(whole).select("subscriber_id", *named(folder=folder))
+        holding = closed.attach(rows, "left_semi").select("folder").distinct()
+        whole = [row.folder for row in holding.collect()]
+    return [table.path_of(name) for name in sorted(whole + unfinished)]

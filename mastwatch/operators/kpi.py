@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.config import MINUTE_WINDOWS, Windowing
 from mastwatch.functions import named
-from mastwatch.functions.aggregates import KPI_SUM_COLUMNS, kpi_sums, merged
+from mastwatch.functions.aggregates import EXACT_SUMS, KPI_SUM_COLUMNS, kpi_sums, merged
 from mastwatch.functions.clocks import period_start, shifted
 from mastwatch.functions.numeric import round_half_even
 from mastwatch.schemas import KPI_MEASURES, TIME_KEYS, TOWER_KEYS, WINDOW
@@ -77,11 +77,22 @@ def window_sums(
 
 
 def roll_up(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The KPI rows for some of the keys of :func:`window_sums`, without rereading the events."""
+    """The KPI rows for some of the keys of :func:`window_sums`, without rereading the events.
+
+    The exact sums stay beside the means, so that a stored row can take in further events.
+    """
     columns = [*keys, *KPI_SUM_COLUMNS, *WINDOW]
     if sums.columns != columns:
         sums = sums.groupBy(*keys, *WINDOW).agg(*named(**merged(*KPI_SUM_COLUMNS)))
-    return with_means(sums.select(*columns))
+    exact = named(exact=f"struct({', '.join(EXACT_SUMS)})")
+    return with_means(sums.select(*columns, *exact)).select("*", "exact.*").drop("exact")
+
+
+def merged_kpi() -> dict[str, str]:
+    """The aggregates that make one row of :func:`roll_up` out of several."""
+    mean = "double(sum(sum_{})) / sum(event_count)"
+    means = {f"avg_{name}": round_half_even(mean.format(name), 2) for name in KPI_MEASURES}
+    return merged(*KPI_SUM_COLUMNS) | means
 
 
 def tower_kpi(events: DataFrame, windows: Windowing = MINUTE_WINDOWS) -> DataFrame:

@@ -1,15 +1,23 @@
 """The Bronze, Silver and Gold layers: filled live, restarted, backfilled, replayed and queried."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mastwatch.functions.clocks import MINUTE
+from mastwatch.functions import named
+from mastwatch.functions.clocks import MINUTE, period_start
 from mastwatch.maintenance.backfill import (
     append_gold,
     backfill,
     rebuild_from_bronze,
     replay_text_archive,
 )
-from mastwatch.reports.layers import late_data_report, layer_totals, reconcile_deliveries
+from mastwatch.reports.layers import (
+    delivery_batches,
+    late_data_report,
+    layer_totals,
+    reconcile_deliveries,
+)
 from mastwatch.reports.towers import tower_load
 from mastwatch.session import work_folder
 from mastwatch.sinks.lake import LAYERS, Lake
@@ -18,8 +26,8 @@ from mastwatch.sources.messages import Inbox
 from mastwatch.sources.tables import live_events, message_stream, messages, read_table
 from mastwatch.sources.text_archive import write_lines
 from mastwatch.streaming.medallion import start_live_job
-from mastwatch.streaming.recovery import restart_drill
-from mastwatch.streaming.runner import Runner, await_all
+from mastwatch.streaming.recovery import reader_drill, restart_drill
+from mastwatch.streaming.runner import PROMPTLY, Runner, await_all, follow
 
 
 def medallion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +40,14 @@ def stream_bronze_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed(spark, data_dir, "bronze")["bronze"].read()
 
 
+def stream_bronze_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the stream as raw text files per minute, and keep undecodable messages aside."""
+    lake = _streamed(spark, data_dir, "bronze_text")
+    start = named(window_start=period_start("publish_ts", MINUTE))
+    undecodable = lake["undecodable"].read().select(*start, "undecoded")
+    return lake.raw_text().read().unionByName(undecodable, allowMissingColumns=True)
+
+
 def stream_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stream's valid, enriched events as JSON lines, unknown keys included."""
     return _streamed(spark, data_dir, "silver")["silver"].read()
@@ -56,12 +72,26 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live job in arrival order, half an hour at a time, and account for late events."""
     folder = work_folder(spark, "lake")
     lake = Lake(spark, folder, keep_publish_time=True)
-    inbox, runner = Inbox(spark, f"{folder}/inbox"), Runner(f"{folder}/checkpoints")
-    for _ in inbox.deliver_in_order(messages(spark, data_dir), 30 * MINUTE):
-        await_all(*start_live_job(inbox.stream(), lake, runner, ["gold_events", "gold_tower_kpi"]))
+    inbox, runner = Inbox(spark, f"{folder}/inbox"), Runner(f"{folder}/checkpoints", PROMPTLY)
+    arrivals = inbox.deliver_in_order(messages(spark, data_dir), 30 * MINUTE)
+    layers = ("gold_events", "late_events", "gold_tower_kpi")
+    follow(arrivals, *start_live_job(inbox.stream(), lake, runner, layers))
     return late_data_report(lake)
 
 
+def stream_bus_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off a backlog through the command line, at most a quarter of it in each batch."""
+    # The command line lists this module's jobs, so it can't be imported before they exist.
+    from mastwatch import cli
+
+    folder, deliveries = work_folder(spark, "backlog"), messages(spark, data_dir)
+    inbox, limit = Inbox(spark, f"{folder}/inbox"), max(1, math.ceil(deliveries.count() / 4))
+    inbox.deliver_backlog(deliveries, rows_per_file=limit)
+    source = ["--source", inbox.path, "--option", "pathGlobFilter", "*.parquet"]
+    cli.main(["live", *source, "--max-batch-rows", str(limit), "--lake", f"{folder}/lake"], spark)
+    return delivery_batches(Lake(spark, f"{folder}/lake"))
+
+
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live job with a quarantine, and check that no delivery is lost or doubled."""
     return reconcile_deliveries(_streamed(spark, data_dir, "bronze", "silver", "quarantine"))
@@ -100,10 +130,15 @@ def gold_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three Gold tables, open them to SQL, and report each tower's load from them."""
     lake = Lake(spark, work_folder(spark, "lake"))
     append_gold(live_events(spark, data_dir), lake, Load("bus_messages"))
-    lake.register_views()
+    lake.register_snapshots()
     return tower_load(spark)
 
 
+def gold_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an outside SQL reader counts in the Gold tables while they grow and are compacted."""
+    return reader_drill(messages(spark, data_dir), work_folder(spark, "drill"))
+
+
 def _streamed(spark: SparkSession, data_dir: str, *layers: str) -> Lake:
     lake = Lake(spark, work_folder(spark, "lake"))
     runner = Runner(f"{lake.root}/checkpoints")

@@ -12,7 +12,7 @@ from mastwatch.sinks.table import Table
 from mastwatch.sources.messages import Inbox
 from mastwatch.sources.tables import history, live_stream, message_stream, messages, stream_table
 from mastwatch.streaming import alerts, dedup, monitors, silences, status
-from mastwatch.streaming.runner import Runner, await_all
+from mastwatch.streaming.runner import PROMPTLY, Runner, await_all, follow
 
 
 def stream_sliding_tower_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,33 +23,27 @@ def stream_sliding_tower_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_time_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tower KPIs by event time. Events dated in the future go to a side output instead."""
     folder, runner = _workplace(spark, "event_time_kpi")
-    plausible, future = monitors.split_future_events(live_stream(spark, data_dir))
-    set_aside = future.select("delivery_id", "publish_ts", *schemas.GOLD_EVENTS)
-    kpis = monitors.event_time_kpi(plausible)
-    await_all(
-        runner.append_files(set_aside, "future_events", f"{folder}/future_events"),
-        runner.append_files(kpis, "kpi", f"{folder}/kpi"),
-    )
-    return spark.read.schema(kpis.schema).parquet(f"{folder}/kpi")
+    await_all(*monitors.start_event_time_kpi(live_stream(spark, data_dir), folder, runner))
+    return spark.read.schema(schemas.struct(schemas.GOLD_TOWER_KPI)).parquet(f"{folder}/kpi")
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's events without redeliveries and retries; an id is remembered for an hour."""
-    folder, runner = _workplace(spark, "dedup")
+    folder, runner = _workplace(spark, "dedup", PROMPTLY)
     table = dedup.unique_events_table(spark, f"{folder}/events")
     inbox = Inbox(spark, f"{folder}/inbox")
-    for _ in inbox.deliver_in_order(messages(spark, data_dir), HOUR):
-        await_all(dedup.start_dedup(refine(inbox.stream()), table, runner))
+    arrivals = inbox.deliver_in_order(messages(spark, data_dir), HOUR)
+    follow(arrivals, dedup.start_dedup(refine(inbox.stream()), table, runner))
     return table.read()
 
 
 def stream_tower_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tower's latest reading and running totals, updated after every half hour's arrivals."""
-    folder, runner = _workplace(spark, "tower_status")
+    folder, runner = _workplace(spark, "tower_status", PROMPTLY)
     table = status.status_table(spark, f"{folder}/status")
     inbox = Inbox(spark, f"{folder}/inbox")
-    for _ in inbox.deliver_in_order(messages(spark, data_dir), 30 * MINUTE):
-        await_all(status.start_status(refine(inbox.stream()), table, runner))
+    arrivals = inbox.deliver_in_order(messages(spark, data_dir), 30 * MINUTE)
+    follow(arrivals, status.start_status(refine(inbox.stream()), table, runner))
     return table.read().drop("last_delivery_id")
 
 
@@ -112,9 +106,9 @@ def stream_download_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return _appended(score_downloads(live_stream(spark, data_dir), lines), "download_scores")
 
 
-def _workplace(spark: SparkSession, purpose: str) -> tuple[str, Runner]:
+def _workplace(spark: SparkSession, purpose: str, every: str | None = None) -> tuple[str, Runner]:
     folder = work_folder(spark, purpose)
-    return folder, Runner(f"{folder}/checkpoints")
+    return folder, Runner(f"{folder}/checkpoints", every)
 
 
 def _appended(stream: DataFrame, name: str) -> DataFrame:

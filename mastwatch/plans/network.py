@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.reports import estimates, network
-from mastwatch.reports.root_cause import root_causes
+from mastwatch.reports.root_cause import causes_of_rise, root_causes
 from mastwatch.sources.tables import history, read_table
 
 
@@ -47,6 +47,13 @@ def degradation_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return root_causes(history(spark, data_dir), read_table(spark, data_dir, "subscribers"))
 
 
+def followup_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few segments that explain why the follow-up period is worse than the history."""
+    followup = history(spark, data_dir, "followup_events")
+    subscribers = read_table(spark, data_dir, "subscribers")
+    return causes_of_rise(history(spark, data_dir), followup, subscribers)
+
+
 def stratified_event_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted sample of up to 20 events of every tower and quality grade."""
     return estimates.stratified_sample(history(spark, data_dir))

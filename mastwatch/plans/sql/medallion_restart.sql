@@ -1,10 +1,3 @@
-WITH cut AS (
-    SELECT make_timestamp((min(epoch_us(publish_ts)) + max(epoch_us(publish_ts))) >> 1) FROM bus_messages
-), first_run AS (
-    WITH deliveries AS (SELECT * FROM ($deliveries) WHERE publish_ts < (FROM cut)),
-         live AS (SELECT * FROM ($live) WHERE publish_ts < (FROM cut))
-    SELECT * FROM ($live_layer_totals)
-)
-SELECT 1::BIGINT AS run_no, layer, row_count, event_count FROM first_run
+SELECT 1::BIGINT AS run_no, layer, row_count, event_count FROM ($first_half_totals)
 UNION ALL
 SELECT unnest([2, 3]), layer, row_count, event_count FROM ($medallion_stream)

@@ -9,11 +9,26 @@ from mastwatch.config import MINUTE_WINDOWS, Windowing
 from mastwatch.functions import named
 from mastwatch.functions.aggregates import merged
 from mastwatch.functions.clocks import period_start
+from mastwatch.operators.events import keep_valid
+from mastwatch.operators.ingest import parse
 from mastwatch.operators.joins import Lookup
 from mastwatch.operators.kpi import closing_time
-from mastwatch.session import pinned
+from mastwatch.operators.ordering import running_totals
+from mastwatch.session import pinned, spooled
 from mastwatch.sinks.lake import KPI_LAYERS, LAYERS, Lake
 
+GOLD_TOTALS_SQL = """
+    SELECT 'gold_events' AS layer, count(*) AS row_count, count(*) AS event_count,
+           count(DISTINCT tower_id) AS tower_count
+    FROM gold_events
+    UNION ALL
+    SELECT 'gold_tower_kpi', count(*), coalesce(sum(event_count), 0), count(DISTINCT tower_id)
+    FROM gold_tower_kpi
+    UNION ALL
+    SELECT 'gold_time_kpi', count(*), coalesce(sum(event_count), 0), NULL
+    FROM gold_time_kpi
+"""
+
 
 def layer_totals(lake: Lake, *keys: str, count_towers: bool = False) -> DataFrame:
     """Per layer and keys: the rows stored and the events that they stand for."""
@@ -29,6 +44,22 @@ def layer_totals(lake: Lake, *keys: str, count_towers: bool = False) -> DataFram
     return reduce(DataFrame.union, parts)
 
 
+def delivery_batches(lake: Lake, windows: Windowing = MINUTE_WINDOWS) -> DataFrame:
+    """Per archived delivery: the batch that took it, and the events in its tower's KPI row.
+
+    Batches count from 1. Bronze tells them apart until it is compacted.
+    """
+    bronze = lake["bronze"].scan(with_batch=True)
+    batches = running_totals(bronze.selectExpr("batch", "1 AS n").distinct(), [], ["batch"], ["n"])
+    numbers = Lookup(batches.selectExpr("batch", "n_through AS batch_no"), ["batch"])
+
+    key, start = ["tower_id", "window_start"], period_start("publish_ts", windows.seconds)
+    events = keep_valid(parse(bronze)).select("delivery_id", "tower_id", *named(window_start=start))
+    kpis = Lookup(lake["gold_tower_kpi"].read().select(*key, *named(kpi_count="event_count")), key)
+    counted = numbers.attach(bronze).join(kpis.attach(spooled(events)), "delivery_id", "left")
+    return counted.select("delivery_id", "publish_ts", "batch_no", "kpi_count")
+
+
 def reconcile_deliveries(lake: Lake) -> DataFrame:
     """Per publish date: whether each archived delivery is in Silver or in quarantine, just once.
 
@@ -56,22 +87,9 @@ def reconcile_deliveries(lake: Lake) -> DataFrame:
     )
 
 
-def late_events(lake: Lake, windows: Windowing = MINUTE_WINDOWS) -> DataFrame:
-    """The Gold events that the KPIs dropped, because earlier batches had closed their window.
-
-    Spark tells only how many groups it dropped, so the events are found from their batch numbers.
-    That takes a lake that keeps publish times, has not been compacted, and was filled by runs that
-    catch up and stop, in which all queries see the same batches.
-    """
-    events = lake["gold_events"].scan(with_batch=True)
-    earlier = "OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    batches = (
-        events.groupBy("batch")
-        .agg(*named(newest=f"max({windows.clock})"))
-        .select("batch", *named(newest_before=f"max(newest) {earlier}"))
-    )
-    is_late = f"{closing_time(windows)} <= newest_before"
-    return Lookup(batches, ["batch"]).attach(events).where(is_late).select(*events.columns)
+def late_events(lake: Lake) -> DataFrame:
+    """The events that the KPIs dropped, as a live job with the layer ``late_events`` kept them."""
+    return lake["late_events"].read()
 
 
 def late_data_report(lake: Lake, windows: Windowing = MINUTE_WINDOWS) -> DataFrame:
@@ -86,7 +104,7 @@ def late_data_report(lake: Lake, windows: Windowing = MINUTE_WINDOWS) -> DataFra
         .groupBy(*start, *named(closes_at=closing_time(windows)))
         .agg(*named(stored_count="count(*)", newest=f"max({windows.clock})"))
     )
-    late = late_events(lake, windows).groupBy(*start).agg(*named(late_count="count(*)"))
+    late = late_events(lake).groupBy(*start).agg(*named(late_count="count(*)"))
     kpis = lake["gold_tower_kpi"].read()
     counted = kpis.groupBy("window_start").agg(*named(kpi_count="sum(event_count)"))
     is_closed = F.col("closes_at") <= stored.agg(F.max("newest")).scalar()

@@ -80,6 +80,8 @@ QUARANTINE = {
 }
 SILVER = {"delivery_id": LONG, "publish_ts": TIMESTAMP, **EVENT, **FEATURES, "extra_fields": STRING}
 GOLD_EVENTS = {**READING, **FEATURES, "timestamp": TIMESTAMP}
+UNDECODABLE = {"delivery_id": LONG, "publish_ts": TIMESTAMP, "undecoded": BINARY}
+DELIVERED_EVENTS = {"delivery_id": LONG, "publish_ts": TIMESTAMP, **GOLD_EVENTS}
 GOLD_TOWER_KPI = {"tower_id": STRING, **KPI, **WINDOW}
 GOLD_TIME_KPI = {**TIME_SLOT, **KPI, **WINDOW}
 

@@ -1,12 +1,14 @@
 """The Bronze, Silver and Gold layers, as both the live job and the batch jobs write them."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import SparkSession
 
 from mastwatch import schemas
 from mastwatch.files import Folder
+from mastwatch.functions.aggregates import EXACT_SUMS
 from mastwatch.functions.clocks import utc_date
+from mastwatch.sinks.raw_text import RawTextArchive
 from mastwatch.sinks.table import ByDate, Table
 
 BY_PUBLISH_DATE = ByDate("publish_date", utc_date("publish_ts"))
@@ -15,10 +17,11 @@ BY_WINDOW_DATE = ByDate("publish_date", utc_date("window_start"))
 KPI_LAYERS = {"gold_tower_kpi": schemas.TOWER_KEYS, "gold_time_kpi": schemas.TIME_KEYS}
 GOLD_LAYERS = ("gold_events", *KPI_LAYERS)
 LAYERS = ("bronze", "silver", *GOLD_LAYERS)
+OPTIONAL_LAYERS = ("quarantine", "late_events", "bronze_text")
 
 
 class Lake:
-    """The tables under one root folder, by name: the five layers and ``quarantine``.
+    """The tables under one root folder, by name: the five layers and their side outputs.
 
     ``locations`` moves single layers elsewhere, for example Bronze to cheaper storage. With
     ``keep_publish_time`` the Gold events have ``publish_ts`` after their 21 columns. Without
@@ -44,11 +47,14 @@ class Lake:
             "quarantine": (schemas.QUARANTINE, BY_PUBLISH_DATE),
             "silver": (schemas.SILVER, BY_PUBLISH_DATE, silver_format),
             "gold_events": (schemas.GOLD_EVENTS | publish_time, BY_PUBLISH_DATE),
-            "gold_tower_kpi": (schemas.GOLD_TOWER_KPI, BY_WINDOW_DATE),
-            "gold_time_kpi": (schemas.GOLD_TIME_KPI, BY_WINDOW_DATE),
+            "gold_tower_kpi": (schemas.GOLD_TOWER_KPI, BY_WINDOW_DATE, "parquet", EXACT_SUMS),
+            "gold_time_kpi": (schemas.GOLD_TIME_KPI, BY_WINDOW_DATE, "parquet", EXACT_SUMS),
+            "late_events": (schemas.DELIVERED_EVENTS, BY_PUBLISH_DATE),
+            "undecodable": (schemas.UNDECODABLE, BY_PUBLISH_DATE),
         }
-        self._paths = {layer: f"{root}/{layer}" for layer in self._layout} | dict(locations or {})
-        if unknown := self._paths.keys() - self._layout.keys():
+        usual = {layer: f"{root}/{layer}" for layer in (*self._layout, "bronze_text")}
+        self._paths = usual | dict(locations or {})
+        if unknown := self._paths.keys() - usual.keys():
             raise ValueError(f"unknown layers: {sorted(unknown)}")
         self._tables: dict[str, Table] = {}
 
@@ -63,10 +69,24 @@ class Lake:
             self._tables[layer] = Table(self.spark, path, *self._layout[layer])
         return self._tables[layer]
 
-    def register_views(self) -> None:
-        """Open the current content of the three Gold tables to ``spark.sql``, by layer name.
+    def raw_text(self) -> RawTextArchive:
+        """The layer ``bronze_text``. What can't be stored as text is in ``undecodable``."""
+        return RawTextArchive(self.spark, self._paths["bronze_text"])
+
+    def view_definitions(self, temporary: bool = True) -> list[str]:
+        """Plain SQL statements that open the three Gold tables by name, in any Spark session.
 
-        Each view also has ``publish_date``; a filter on it skips the files of other dates.
+        Whenever such a view is queried, it shows the rows of that moment, and ``publish_date``.
         """
+        create = f"CREATE OR REPLACE {'TEMPORARY ' * temporary}VIEW"
+        return [f"{create} {layer} AS\n{self[layer].live_query()}" for layer in GOLD_LAYERS]
+
+    def register_views(self) -> None:
+        """Open the Gold tables to ``spark.sql`` by layer name, as views that follow them."""
+        for statement in self.view_definitions():
+            self.spark.sql(statement)
+
+    def register_snapshots(self, dates: Collection[str] | None = None) -> None:
+        """Open the Gold tables as they are now, or only some dates. These views plan faster."""
         for layer in GOLD_LAYERS:
-            self[layer].scan().createOrReplaceTempView(layer)
+            self[layer].read_dates(dates).createOrReplaceTempView(layer)

@@ -8,7 +8,8 @@ current data folders::
     <table>/versions/0000000007.json
 
 Spark writes every change into a new folder, and one small file then switches readers over. A failed
-job leaves the table as it was. Only the newest version file is needed.
+job leaves the table as it was. A version file names the folders that came and went. Now and then
+one lists all of them, and the files before it are no longer needed.
 """
 
 import json
@@ -27,6 +28,9 @@ _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"},
 }
+# A full list is written once the changes since the last are this share of it. So the version files
+# grow in proportion to the changes, and opening a table reads only a fraction of them.
+_CHANGES_PER_FULL_LIST = 1 / 8
 
 
 class ConcurrentChange(RuntimeError):
@@ -66,6 +70,34 @@ class Version:
         """Whether the load is already part of this version."""
         return load is not None and self.loads.get(load.writer, -1) >= load.number
 
+    def next_load(self, writer: str) -> Load:
+        """The first load of a writer that is not yet part of this version."""
+        return Load(writer, self.loads.get(writer, -1) + 1)
+
+
+@dataclass(frozen=True)
+class _Change:
+    """A version file. It adds to the ``depth`` files before it; with none, it stands alone."""
+
+    number: int
+    schema: str
+    folders: list[str] = field(default_factory=list)
+    loads: dict[str, int] = field(default_factory=dict)
+    retired: list[str] = field(default_factory=list)
+    depth: int = 0
+
+    def applied_to(self, earlier: Version | None) -> Version:
+        if not self.depth:
+            return Version(self.number, self.schema, self.folders, self.loads)
+        retired = set(self.retired)
+        folders = [name for name in earlier.folders if name not in retired] + self.folders
+        return Version(self.number, earlier.schema, folders, earlier.loads | self.loads)
+
+
+def batch_of(folder: str) -> int:
+    """The batch number of a data folder."""
+    return int(folder.split("/")[1].removeprefix("batch="))
+
 
 def date_of(folder: str) -> str:
     """The date, as text, of a data folder of a partitioned table."""
@@ -73,7 +105,10 @@ def date_of(folder: str) -> str:
 
 
 class Table:
-    """A table with a fixed schema, created at ``path`` if it is missing."""
+    """A table with a fixed schema, created at ``path`` if it is missing.
+
+    ``hidden`` columns are stored for the jobs that maintain the table; its readers don't get them.
+    """
 
     def __init__(
         self,
@@ -82,9 +117,11 @@ class Table:
         columns: Columns,
         partition: ByDate | None = None,
         file_format: str = "parquet",
+        hidden: Columns | None = None,
     ):
         self.spark = spark
-        self.columns = dict(columns)
+        self.columns = {**columns, **(hidden or {})}
+        self._shown = list(columns)
         self.partition = partition
         self._dates = {partition.column: DATE} if partition else {}
         self._format = file_format
@@ -96,18 +133,14 @@ class Table:
 
         schema = f"{file_format} {struct(self.columns | self._dates).simpleString()}"
         if self._versions.last("*.json") is None:
-            self._publish(Version(0, schema))
-        self._known = self._read_version(self._versions.last("*.json"))
-        if self._known.schema != schema:
-            raise ValueError(f"{path} holds {self._known.schema}, not {schema}")
+            self._publish(_Change(0, schema), None)
+        self._known = self._read_newest()
+        if self._known[0].schema != schema:
+            raise ValueError(f"{path} holds {self._known[0].schema}, not {schema}")
 
     def version(self) -> Version:
-        """The newest version. The folder is listed only if another writer has been at work."""
-        known = self._known
-        exists = self._versions.exists
-        if exists(_file_name(known.number + 1)) or not exists(_file_name(known.number)):
-            self._known = known = self._read_version(self._versions.last("*.json"))
-        return known
+        """The newest version. Only the version files that are new to this object are read."""
+        return self._catch_up()[0]
 
     def folders(self, dates: Collection[str] | None = None) -> list[str]:
         """The current data folders, of all dates or of the given ones."""
@@ -123,13 +156,41 @@ class Table:
         hidden = ["write"] if with_batch else ["write", "batch"]
         if not folders:
             return from_records(self.spark, [], stored).drop(*hidden)
-        paths = [f"{self._data.path}/{name}" for name in folders]
+        paths = [self.path_of(name) for name in folders]
         reader = self.spark.read.options(basePath=self._data.path, **self._options)
         return reader.load(paths, self._format, struct(stored)).drop(*hidden)
 
     def read(self) -> DataFrame:
         """The rows of the table, with exactly its declared columns."""
-        return self.scan().drop(*self._dates)
+        return self.scan().select(*self._shown)
+
+    def read_dates(self, dates: Collection[str] | None = None) -> DataFrame:
+        """The declared columns and the date. The folders of other dates are not even listed."""
+        return self.scan(self.folders(dates)).select(*self._shown, *self._dates)
+
+    def live_query(self) -> str:
+        """Plain Spark SQL that gives the table's content as of the moment at which it is run.
+
+        It needs none of this library, so it can define a view in any session or catalog. The
+        version files come first in it: whatever they name is complete before the data is listed.
+        """
+        if self._format != "parquet":
+            raise ValueError("only Parquet files tell SQL their schema")
+        dates = [f"{name}=1970-01-01" for name in self._dates]
+        empty = "/".join([self._data.path, "write=schema", "batch=0", *dates])
+        from_records(self.spark, [], self.columns).write.parquet(empty, mode="ignore")
+        lists = "folders array<string>, retired array<string>"
+        folder = ", ".join(f"'{name}=' || {name}" for name in ("write", "batch", *self._dates))
+        return f"""WITH changes AS (
+    SELECT from_json(value, '{lists}') AS change
+    FROM text.`{self._versions.qualified}` WHERE _metadata.file_name LIKE '%.json'
+), live AS (
+    SELECT explode(change.folders) AS folder FROM changes
+    EXCEPT SELECT explode(change.retired) FROM changes
+)
+SELECT {", ".join([*self._shown, *self._dates])}
+FROM parquet.`{self._data.qualified}`
+LEFT SEMI JOIN live ON folder = concat_ws('/', {folder})"""
 
     def dated(self, rows: DataFrame) -> DataFrame:
         """The rows with the partition column, unless they have it already."""
@@ -137,6 +198,19 @@ class Table:
             return rows
         return rows.select("*", *named(**{self.partition.column: self.partition.expression}))
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt out by date, so that the number of files follows their size."""
+        return self.dated(rows).hint("rebalance", *self._dates)
+
+    def strays(self) -> tuple[list[str], list[str]]:
+        """What is on disk but not in the table: whole data folders, and unfinished writes."""
+        on_disk = self._data.find(self._folder_pattern("write=*"))
+        return sorted(set(on_disk) - set(self.folders())), self._data.find("write=*/_temporary")
+
+    def path_of(self, folder: str) -> str:
+        """Where a data folder is."""
+        return f"{self._data.path}/{folder}"
+
     def folders_for(self, rows: DataFrame) -> list[str]:
         """The current data folders of the dates to which the rows belong."""
         if self.partition is None:
@@ -160,7 +234,7 @@ class Table:
             partitionBy=["batch", *self._dates],
             **self._options,
         )
-        folders = self._data.find("/".join([write, "batch=*", *(f"{c}=*" for c in self._dates)]))
+        folders = self._data.find(self._folder_pattern(write))
         if not folders:
             self._data.discard(write)
         self._written.update(folders)
@@ -170,15 +244,18 @@ class Table:
         self, add: Sequence[str], retire: Sequence[str] = (), load: Load | None = None
     ) -> None:
         """Show readers the staged folders in place of the retired ones, in one step."""
-        retired = set(retire)
-        while not (current := self.version()).has(load):
+        retired, loads = set(retire), {load.writer: load.number} if load else {}
+        while add or retired or loads:
+            current, depth = self._catch_up()
+            if current.has(load):
+                return
             if not retired.issubset(current.folders):
                 raise ConcurrentChange(f"{self._data.path} was rewritten meanwhile; run again")
-            folders = [name for name in current.folders if name not in retired] + list(add)
-            loads = current.loads | ({load.writer: load.number} if load else {})
-            if (folders, loads) == (current.folders, current.loads):
-                return
-            if self._publish(Version(current.number + 1, current.schema, folders, loads)):
+            change = _Change(current.number + 1, "", list(add), loads, sorted(retired), depth + 1)
+            changed = change.applied_to(current)
+            if change.depth >= _CHANGES_PER_FULL_LIST * len(changed.folders):
+                change = _Change(**asdict(changed), retired=change.retired)
+            if self._publish(change, current):
                 self._retired.update(retired)
                 return
 
@@ -203,17 +280,37 @@ class Table:
         in_use = {_write_of(name) for name in self._written}
         for name in {name if _write_of(name) in in_use else _write_of(name) for name in own}:
             self._data.discard(name)
-        return [f"{self._data.path}/{name}" for name in sorted(others)]
-
-    def _read_version(self, name: str) -> Version:
-        return Version(**json.loads(self._versions.read_text(name)))
-
-    def _publish(self, version: Version) -> bool:
+        return [self.path_of(name) for name in sorted(others)]
+
+    def _folder_pattern(self, write: str) -> str:
+        return "/".join([write, "batch=*", *(f"{name}=*" for name in self._dates)])
+
+    def _read_change(self, name: str) -> _Change:
+        return _Change(**json.loads(self._versions.read_text(name)))
+
+    def _read_newest(self) -> tuple[Version, int]:
+        newest, version = self._read_change(self._versions.last("*.json")), None
+        for number in range(newest.number - newest.depth, newest.number):
+            version = self._read_change(_file_name(number)).applied_to(version)
+        return newest.applied_to(version), newest.depth
+
+    def _catch_up(self) -> tuple[Version, int]:
+        """The newest version, and how many changes have followed the last full list."""
+        version, depth = self._known
+        if not self._versions.exists(_file_name(version.number)):
+            version, depth = self._read_newest()
+        while self._versions.exists(name := _file_name(version.number + 1)):
+            change = self._read_change(name)
+            version, depth = change.applied_to(version), change.depth
+        self._known = version, depth
+        return version, depth
+
+    def _publish(self, change: _Change, earlier: Version | None) -> bool:
         try:
-            self._versions.publish_text(_file_name(version.number), json.dumps(asdict(version)))
+            self._versions.publish_text(_file_name(change.number), json.dumps(asdict(change)))
         except FileExistsError:
             return False
-        self._known = version
+        self._known = change.applied_to(earlier), change.depth
         return True
 
 

@@ -1,6 +1,8 @@
 """Raw messages from the bus, in the one shape that all jobs expect (``schemas.BUS_MESSAGES``)."""
 
-from collections.abc import Iterator
+import re
+import time
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +11,15 @@ from mastwatch.functions import named
 from mastwatch.functions.clocks import period_number
 from mastwatch.schemas import BUS_MESSAGES, struct
 
+# Left to itself, Spark silently skips a file that is a week older than the newest that it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 _KAFKA_OFFSET_BITS = 48
+# Spark ignores options that it doesn't know, so a misplaced one has to be caught here.
+_FILE_OPTIONS = """cleanSource datetimeRebaseMode discardCachedInputRatio fileNameOnly
+    ignoreCorruptFiles ignoreMissingFiles int96RebaseMode latestFirst maxBytesPerTrigger
+    maxCachedFiles maxFileAge maxFilesPerTrigger pathGlobFilter recursiveFileLookup
+    sourceArchiveDir""".lower().split()
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -18,24 +28,39 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_messages(
-    spark: SparkSession, path: str, max_bytes_per_batch: int | None = None
+    spark: SparkSession, path: str, options: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Deliveries that land as Parquet files in a folder, or under a glob pattern.
 
-    Limit the batch size only if files are written in publish order. Otherwise an early batch moves
-    the watermark past the events of a later one, and the KPIs drop those as late.
+    ``options`` are those of Spark's file source. Limit the batch size only if files are written in
+    publish order. Otherwise an early batch moves the watermark past the events of a later one, and
+    the KPIs drop those as late.
     """
+    options = options or {}
+    for name in options:
+        if name.lower() not in _FILE_OPTIONS and not name.startswith(("fs.", "parquet.")):
+            raise ValueError(f"a folder of files has no option {name}")
     reader = spark.readStream.schema(struct(BUS_MESSAGES)).option("recursiveFileLookup", True)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(path)
+    return reader.options(**FILES_OF_ANY_AGE).options(**options).parquet(path)
+
+
+def files_within(spark: SparkSession, path: str, max_rows: int) -> int:
+    """How many of the files now at a path are sure to hold no more than so many rows together."""
+    stored = spark.read.schema(struct(BUS_MESSAGES)).parquet(path, recursiveFileLookup=True)
+    sizes = stored.groupBy("_metadata.file_path").count()
+    largest = sizes.selectExpr("coalesce(max(count), 1)").first()[0]
+    if largest > max_rows:
+        raise ValueError(f"a file of {largest} deliveries can't be cut into batches of {max_rows}")
+    return min(max_rows // largest, 2**31 - 1)
 
 
-def stream_kafka(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """Deliveries from one Kafka topic. Needs Spark's Kafka connector on the class path."""
+def stream_kafka(
+    spark: SparkSession, servers: str, topic: str, options: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Deliveries from one Kafka topic, with any options of Spark's connector, which it needs."""
     settings = {"kafka.bootstrap.servers": servers, "subscribe": topic}
     reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
-    return from_kafka_records(reader.options(**settings, **options).load())
+    return from_kafka_records(reader.options(**settings | dict(options or {})).load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -59,14 +84,25 @@ class Inbox:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._folder.create("arrived")
+        self.path = f"{self._folder.path}/arrived"
 
     def stream(self) -> DataFrame:
         """The stream of everything delivered so far and from now on."""
-        return stream_messages(self._spark, f"{self._folder.path}/arrived")
+        return stream_messages(self._spark, self.path)
 
     def deliver(self, messages: DataFrame) -> None:
         """Add messages to the stream."""
-        messages.write.mode("append").parquet(f"{self._folder.path}/arrived")
+        messages.write.mode("append").parquet(self.path)
+
+    def deliver_backlog(self, messages: DataFrame, rows_per_file: int) -> None:
+        """Add messages as files of limited size, dated so that a stream takes them as published."""
+        order, name = ("publish_ts", "delivery_id"), self._folder.claim("backlog-")
+        writer = messages.repartitionByRange(*order).sortWithinPartitions(*order).write
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{self._folder.path}/{name}")
+        files = sorted(self._folder.find(f"{name}/part-*"), key=_place_of_part)
+        for seconds, file in enumerate(files, int(time.time()) - len(files)):
+            self._folder.set_modified(file, seconds)
+        self._folder.rename(name, f"arrived/{name}")
 
     def deliver_in_order(self, messages: DataFrame, seconds: int) -> Iterator[int]:
         """Deliver one period of ``receive_ts`` per step, oldest first, and yield its number.
@@ -79,3 +115,9 @@ class Inbox:
         for period in sorted(int(name.rpartition("=")[2]) for name in waiting):
             self._folder.rename(f"waiting/period={period}", f"arrived/{period}")
             yield period
+
+
+def _place_of_part(file: str) -> tuple[int, int]:
+    """The number of the task that wrote a file, and the file's number within that task."""
+    task, number = re.search(r"/part-(\d+)-.*[-.]c(\d+)\.", file).groups()
+    return int(task), int(number)

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch import schemas
-from mastwatch.files import Folder
 from mastwatch.operators.events import enrich, keep_valid, refine
+from mastwatch.sources.messages import FILES_OF_ANY_AGE
 
 _TABLES = {
     "archive_lines": schemas.ARCHIVE_LINES,
     "bus_messages": schemas.BUS_MESSAGES,
+    "followup_events": schemas.NETWORK_EVENTS,
     "network_events": schemas.NETWORK_EVENTS,
     "subscribers": schemas.SUBSCRIBERS,
     "tower_incidents": schemas.TOWER_INCIDENTS,
     "towers": schemas.TOWERS,
 }
-_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,23 +24,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream. The path is given as a pattern, since a plain one must be a folder."""
-    reader = spark.readStream.schema(schemas.struct(_TABLES[name]))
+    reader = spark.readStream.schema(schemas.struct(_TABLES[name])).options(**FILES_OF_ANY_AGE)
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid events of ``network_events``, enriched."""
-    return enrich(keep_valid(read_table(spark, data_dir, "network_events")))
+def history(spark: SparkSession, data_dir: str, table: str = "network_events") -> DataFrame:
+    """The valid events of a table of stored events, enriched."""
+    return enrich(keep_valid(read_table(spark, data_dir, table)))
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries of ``bus_messages``."""
-    return _across_cores(read_table(spark, data_dir, "bus_messages"), data_dir)
+    return read_table(spark, data_dir, "bus_messages")
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries of ``bus_messages`` as a stream."""
-    return _across_cores(stream_table(spark, data_dir, "bus_messages"), data_dir)
+    return stream_table(spark, data_dir, "bus_messages")
 
 
 def live_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +51,3 @@ def live_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid events of ``bus_messages``, enriched, as a stream."""
     return refine(message_stream(spark, data_dir))
-
-
-def _across_cores(deliveries: DataFrame, data_dir: str) -> DataFrame:
-    """Deal out a table of too few pieces, since parsing costs far more than moving a payload."""
-    spark = deliveries.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files, size = Folder(spark, data_dir).usage("bus_messages.parquet")
-    if 2 * max(files, size // _ROW_GROUP_BYTES) > cores:
-        return deliveries
-    return deliveries.repartition(cores, "delivery_id")

@@ -1,11 +1,20 @@
 """Raw text archives with one message per line and no publish time."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line of the files in a folder as one message ``payload``."""
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr("binary(value) AS payload")
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The full paths of the files in a folder or under a pattern, however that is spelled."""
+    return sorted(map(unquote, spark.read.text(path, recursiveFileLookup=True).inputFiles()))
+
+
+def read_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Each line of the given files as one message ``payload``."""
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+    return spark.read.text(literal).selectExpr("binary(value) AS payload")
 
 
 def write_lines(rows: DataFrame, column: str, path: str) -> None:

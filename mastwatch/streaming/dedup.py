@@ -1,59 +1,69 @@
 """Drops redeliveries and senders' retries from a stream that arrives in order of ``receive_ts``.
 
 Spark's ``dropDuplicatesWithinWatermark`` won't do: it keeps an arbitrary copy, and doesn't extend
-its memory when a copy comes again.
+its memory when a copy comes again. So each batch is joined to a log of recent ids and appends its
+own. The log is never rewritten; a batch's part of it is dropped whole once it is too old.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.functions import named
-from mastwatch.functions.clocks import HOUR, period_number, shifted
-from mastwatch.schemas import GOLD_EVENTS, LONG, STRING, TIMESTAMP
+from mastwatch.functions.clocks import HOUR, MICROS, period_number, shifted
+from mastwatch.operators.joins import Lookup
+from mastwatch.schemas import DELIVERED_EVENTS, STRING, TIMESTAMP
 from mastwatch.session import pinned
 from mastwatch.sinks.lake import BY_PUBLISH_DATE
-from mastwatch.sinks.table import Load, Table
+from mastwatch.sinks.table import Load, Table, batch_of
 from mastwatch.streaming.runner import Runner
 
-_KEPT = {"delivery_id": LONG, "publish_ts": TIMESTAMP, **GOLD_EVENTS}
 _SEEN = {"event_id": STRING, "last_receive_ts": TIMESTAMP}
 
 
 def unique_events_table(spark: SparkSession, path: str) -> Table:
     """One row per kept delivery: its id, its publish time and the Gold columns."""
-    return Table(spark, path, _KEPT, BY_PUBLISH_DATE)
+    return Table(spark, path, DELIVERED_EVENTS, BY_PUBLISH_DATE)
 
 
 def start_dedup(
     events: DataFrame, table: Table, runner: Runner, memory_seconds: int = HOUR
 ) -> StreamingQuery:
     """Append each delivery whose ``event_id`` was not received in the last ``memory_seconds``."""
+    log = Table(events.sparkSession, f"{runner.checkpoints}/dedup/memory", _SEEN)
 
-    def advance(batch: DataFrame, seen: DataFrame, load: Load) -> DataFrame:
-        sightings = pinned(_sightings(batch, seen, memory_seconds))
-        table.append(sightings.where("is_fresh").select("first.*"), load)
-        oldest = sightings.selectExpr(shifted("max(last_receive_ts)", -memory_seconds)).scalar()
-        return sightings.where("is_latest").where(F.col("last_receive_ts") >= oldest)
+    def store(batch: DataFrame, load: Load) -> None:
+        if log.version().has(load):
+            return
+        sightings = pinned(_sightings(batch, memory_seconds))
+        newest = sightings.selectExpr("unix_micros(max(last_receive_ts))").first()[0]
+        if newest is None:
+            return
+        seen = Lookup(sightings.select("event_id"), ["event_id"]).attach(log.read(), "left_semi")
+        table.append(_fresh(sightings, seen, memory_seconds), load)
 
-    return runner.with_memory(events.select("receive_ts", *_KEPT), "dedup", _SEEN, advance)
+        expired = [f for f in log.folders() if batch_of(f) < newest - memory_seconds * MICROS]
+        log.commit(log.stage(sightings, batch=f"{newest}L"), expired, load)
+        log.purge()
 
+    return runner.for_each_batch(events.select("receive_ts", *DELIVERED_EVENTS), "dedup", store)
 
-def _sightings(batch: DataFrame, seen: DataFrame, memory_seconds: int) -> DataFrame:
-    """One row per id and period as long as the memory, after the id's remembered row.
+
+def _sightings(batch: DataFrame, memory_seconds: int) -> DataFrame:
+    """One row per id and period as long as the memory.
 
     Only a period's first delivery can be fresh, so any number of copies folds before the shuffle.
     """
-    in_order = "OVER (PARTITION BY event_id ORDER BY period NULLS FIRST)"
+    first = f"min(struct(receive_ts, {', '.join(DELIVERED_EVENTS)}))"
+    periods = batch.groupBy("event_id", *named(period=period_number("receive_ts", memory_seconds)))
+    return periods.agg(*named(first=first, last_receive_ts="max(receive_ts)"))
+
+
+def _fresh(sightings: DataFrame, seen: DataFrame, memory_seconds: int) -> DataFrame:
+    in_order = "OVER (PARTITION BY event_id ORDER BY period NULLS FIRST, last_receive_ts)"
     forgotten_at = shifted(f"lag(last_receive_ts) {in_order}", memory_seconds)
-    first = f"min(struct(receive_ts, {', '.join(_KEPT)}))"
     return (
-        batch.groupBy("event_id", *named(period=period_number("receive_ts", memory_seconds)))
-        .agg(*named(first=first, last_receive_ts="max(receive_ts)"))
-        .unionByName(seen, allowMissingColumns=True)
-        .selectExpr(
-            "*",
-            f"first IS NOT NULL AND coalesce(first.receive_ts > {forgotten_at}, true) AS is_fresh",
-            f"lead(period) {in_order} IS NULL AS is_latest",
-        )
+        sightings.unionByName(seen, allowMissingColumns=True)
+        .select("first", *named(forgotten_at=forgotten_at))
+        .where("first IS NOT NULL AND coalesce(first.receive_ts > forgotten_at, true)")
+        .select("first.*")
     )

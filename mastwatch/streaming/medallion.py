@@ -1,33 +1,41 @@
 """The live job: one message stream in, the Bronze, Silver and Gold layers out.
 
-It runs as three queries, so that the archive never waits for parsing and events never wait for
-their window::
+The source is read and parsed once. A second query keeps the open windows, so that events never wait
+for their window::
 
-    messages -+- bronze: decode ---------------------> bronze
-              +- events: parse, validate, enrich ----> silver, gold_events
-              +- kpi:    the same, summed per window -> gold_tower_kpi, gold_time_kpi
+    messages -- events: decode, parse, validate, enrich -+-> bronze, bronze_text, quarantine
+                                                         +-> silver, gold_events, late_events
+                                                         +-> sums -- kpi -> the two KPI tables
 
-Only the KPI query has a watermark. A late event is missing from the KPIs and from nothing else.
-That query parses the messages for itself, which is no dearer than reading Silver's JSON back and
-leaves Silver free to be compacted and erased while the job runs.
+A late event is missing from the KPIs and from nothing else. No query reads a layer, so all of them
+can be compacted and erased while the job runs.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+import logging
+from collections.abc import Collection
+from contextlib import suppress
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.config import MINUTE_WINDOWS, THRESHOLDS, Thresholds, Windowing
-from mastwatch.operators.events import refine, rejects, with_extra_fields
-from mastwatch.operators.ingest import decode
+from mastwatch.functions import named
+from mastwatch.operators.events import REJECT_REASON, enrich, refine, with_extra_fields
+from mastwatch.operators.ingest import decode, parse, restore_payloads
 from mastwatch.operators.kpi import roll_up, window_sums
-from mastwatch.sinks.lake import KPI_LAYERS, LAYERS, Lake
-from mastwatch.sinks.table import Table
+from mastwatch.schemas import BRONZE, EVENT
+from mastwatch.sinks.lake import KPI_LAYERS, LAYERS, OPTIONAL_LAYERS, Lake
+from mastwatch.sinks.table import Load
+from mastwatch.streaming.hand_off import HandOff
 from mastwatch.streaming.runner import Runner
 
 KPI_QUERY = "kpi"
 
+_LOG = logging.getLogger(__name__)
+_RAW_LAYERS = {"bronze", "bronze_text"}
+
 
 def start_live_job(
     messages: DataFrame,
@@ -39,35 +47,68 @@ def start_live_job(
 ) -> list[StreamingQuery]:
     """Start filling the given layers, or resume where the last run stopped.
 
-    ``quarantine`` can be added to the five layers at any time, as a fourth query. The other layers
-    and the windows must stay the same for the life of the runner's checkpoints.
+    The optional layers can be added to the five at any time. The other layers and the windows must
+    stay the same for the life of the runner's checkpoints. If the runner only catches up, the KPI
+    query starts when the first has ended, and this call waits for that.
     """
-    tables = {layer: lake[layer] for layer in layers}
-    event_tables = [tables[layer] for layer in ("silver", "gold_events") if layer in tables]
-    kpi_tables = {tables[layer]: keys for layer, keys in KPI_LAYERS.items() if layer in tables}
-
-    queries = []
-    for layer, view in (("bronze", decode), ("quarantine", rejects)):
-        if layer in tables:
-            queries.append(runner.append_tables(messages, layer, {tables[layer]: view}))
-    if event_tables:
-        queries.append(_start_events(refine(messages, thresholds), event_tables, runner))
-    if kpi_tables:
-        queries.append(_start_kpis(refine(messages, thresholds), kpi_tables, runner, windows))
-    return queries
-
-
-def _start_events(events: DataFrame, tables: Sequence[Table], runner: Runner) -> StreamingQuery:
-    """Only stored columns are selected, as Spark can't prune a batch that it hands over."""
-    stored = {"publish_ts"}.union(*(table.columns for table in tables))
-    rows = with_extra_fields(events).select(*sorted(stored))
-    return runner.append_tables(rows, "events", dict.fromkeys(tables, lambda batch: batch))
-
-
-def _start_kpis(
-    events: DataFrame, keys_of: Mapping[Table, Sequence[str]], runner: Runner, windows: Windowing
+    if unknown := set(layers) - {*LAYERS, *OPTIONAL_LAYERS}:
+        raise ValueError(f"unknown layers: {sorted(unknown)}")
+    keys_of = {layer: keys for layer, keys in KPI_LAYERS.items() if layer in layers}
+    others = set(layers) - keys_of.keys()
+    if not keys_of:
+        return [_start_events(messages, lake, runner, others, thresholds, None)]
+
+    # One set of sums, by all keys, feeds both tables. So they always count the same events.
+    keys = [key for own in keys_of.values() for key in own]
+    views = {lake[layer]: partial(roll_up, keys=own) for layer, own in keys_of.items()}
+    if not others:
+        sums = window_sums(refine(messages, thresholds), keys, windows)
+        return [runner.append_tables(sums, KPI_QUERY, views)]
+
+    hand_off = HandOff(messages.sparkSession, f"{runner.checkpoints}/hand-off", keys, windows)
+    events = _start_events(messages, lake, runner, others, thresholds, hand_off)
+    if runner.every is None:
+        # A failure stays with the query, and is raised for whoever awaits it.
+        with suppress(StreamingQueryException):
+            events.awaitTermination()
+    kpis = runner.append_tables(hand_off.closed_sums(), KPI_QUERY, views, hand_off.release)
+    return [events, kpis]
+
+
+def _start_events(
+    messages: DataFrame,
+    lake: Lake,
+    runner: Runner,
+    layers: set[str],
+    thresholds: Thresholds,
+    hand_off: HandOff | None,
 ) -> StreamingQuery:
-    """One set of sums, by all keys, feeds both tables. So they always count the same events."""
-    sums = window_sums(events, [key for keys in keys_of.values() for key in keys], windows)
-    views = {table: partial(roll_up, keys=keys) for table, keys in keys_of.items()}
-    return runner.append_tables(sums, KPI_QUERY, views)
+    def events(batch: DataFrame) -> DataFrame:
+        return enrich(batch.where("reject_reason IS NULL"), thresholds)
+
+    def hand_over(batch: DataFrame, load: Load) -> None:
+        if late := hand_off.add(events(batch), load):
+            _LOG.warning("batch %d has %d events that came after their window", load.number, late)
+
+    def keep_late(batch: DataFrame, load: Load) -> None:
+        lake["late_events"].append(events(batch).where(hand_off.is_late(load)), load)
+
+    views = {
+        "bronze": lambda batch: batch,
+        "quarantine": lambda batch: restore_payloads(batch.where("reject_reason IS NOT NULL")),
+        "silver": lambda batch: with_extra_fields(events(batch)),
+        "gold_events": events,
+    }
+    outputs = {lake[layer]: view for layer, view in views.items() if layer in layers}
+    stores = [hand_over] if hand_off else []
+    if hand_off and "late_events" in layers:
+        stores.append(keep_late)
+    if "bronze_text" in layers:
+        outputs[lake["undecodable"]] = lambda batch: batch.where("undecoded IS NOT NULL")
+        stores.append(lake.raw_text().append)
+
+    # Only the columns in use are selected, as Spark can't prune a batch that it hands over.
+    rows = decode(messages).select(*BRONZE)
+    if hand_off or layers - _RAW_LAYERS:
+        rows = parse(rows).select(*BRONZE, *EVENT, *named(reject_reason=REJECT_REASON))
+    return runner.append_tables(rows, "events", outputs, *stores)

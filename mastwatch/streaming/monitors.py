@@ -1,13 +1,14 @@
 """Live views of the network, built from Spark's own streaming aggregations and joins.
 
-Each function turns a stream into a stream for append mode: a row is emitted once, when it is final.
+A view turns a stream into a stream for append mode: a row is emitted once, when it is final.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch import schemas
-from mastwatch.config import Windowing
+from mastwatch.config import MINUTE_WINDOWS, Windowing
 from mastwatch.functions import named
 from mastwatch.functions.aggregates import (
     HEALTH_MEASURES,
@@ -23,6 +24,7 @@ from mastwatch.functions.validity import REJECT_REASONS
 from mastwatch.operators.events import with_reject_reason
 from mastwatch.operators.kpi import kpi_by, per_window, tower_kpi, with_means, with_watermark
 from mastwatch.operators.ordering import top_n
+from mastwatch.streaming.runner import Runner
 
 FIVE_MINUTES = Windowing(seconds=5 * MINUTE)
 
@@ -36,6 +38,10 @@ WORST_TOWERS = {
 
 # A watermark starts at 1970 and would drop anything older, so event time is windowed this far on.
 _BEYOND_THE_EPOCH = 800_000 * DAY
+# A watermark also has only milliseconds, so sessions run on a clock that takes one for each
+# microsecond. That clock reaches to the year 2255.
+_SLOWDOWN = 1000
+_LAST_SLOWED_MICROS = 9 * 10**15
 
 
 def sliding_tower_kpi(
@@ -69,6 +75,14 @@ def event_time_kpi(plausible: DataFrame) -> DataFrame:
     return tower_kpi(moved, Windowing(clock="timestamp")).withColumns(back)
 
 
+def start_event_time_kpi(events: DataFrame, folder: str, runner: Runner) -> list[StreamingQuery]:
+    """Append :func:`event_time_kpi` to a folder's ``kpi``, and the rest to ``future_events``."""
+    plausible, future = split_future_events(events)
+    set_aside = future.select(*schemas.DELIVERED_EVENTS)
+    outputs = {"future_events": set_aside, "kpi": event_time_kpi(plausible)}
+    return [runner.append_files(rows, name, f"{folder}/{name}") for name, rows in outputs.items()]
+
+
 def reject_rate(messages: DataFrame) -> DataFrame:
     """Per minute of raw messages: how many were accepted, and how many rejected for each reason."""
     counts = {
@@ -147,9 +161,12 @@ def worst_towers(closed_periods: DataFrame, places: int = 10) -> DataFrame:
 
 def subscriber_sessions(events: DataFrame, gap_seconds: int = 5 * MINUTE) -> DataFrame:
     """Each subscriber's sessions by publish time. A gap of exactly the limit continues one."""
+    slowed = f"timestamp_millis(least(greatest(unix_micros(publish_ts), 0), {_LAST_SLOWED_MICROS}))"
+    delay = Windowing(delay_seconds=MINUTE_WINDOWS.delay_seconds * _SLOWDOWN)
+    gap = f"{gap_seconds * _SLOWDOWN} seconds"
     return (
-        with_watermark(events)
-        .groupBy("subscriber_id", F.session_window("publish_ts", f"{gap_seconds} seconds"))
+        with_watermark(events.withColumn("publish_ts", F.expr(slowed)), delay)
+        .groupBy("subscriber_id", F.session_window("publish_ts", gap))
         .agg(
             *named(
                 event_count="count(*)",
@@ -160,8 +177,8 @@ def subscriber_sessions(events: DataFrame, gap_seconds: int = 5 * MINUTE) -> Dat
         )
         .selectExpr(
             "subscriber_id",
-            "session_window.start AS session_start",
-            "session_window.end AS session_end",
+            "timestamp_micros(unix_millis(session_window.start)) AS session_start",
+            "timestamp_micros(unix_millis(session_window.end)) AS session_end",
             "* EXCEPT (subscriber_id, session_window)",
         )
     )

@@ -1,4 +1,4 @@
-"""A drill that shows, on a given storage system, that the live job survives an abrupt stop."""
+"""Drills that show, on a given storage system, that the live job's tables can be relied on."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,8 +7,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from mastwatch.reports.layers import layer_totals
-from mastwatch.sinks.lake import Lake
+from mastwatch.maintenance.compaction import compact
+from mastwatch.reports.layers import GOLD_TOTALS_SQL, layer_totals
+from mastwatch.schemas import LONG, STRING
+from mastwatch.session import concurrently, from_records
+from mastwatch.sinks.lake import GOLD_LAYERS, Lake
 from mastwatch.sources.messages import Inbox
 from mastwatch.streaming.medallion import KPI_QUERY, start_live_job
 from mastwatch.streaming.runner import Runner, await_all
@@ -27,21 +30,57 @@ def restart_drill(messages: DataFrame, folder: str) -> DataFrame:
     spark = messages.sparkSession
     inbox, lake = Inbox(spark, f"{folder}/inbox"), Lake(spark, f"{folder}/lake")
     checkpoints = f"{folder}/checkpoints"
-    published = "unix_micros(publish_ts)"
-    cut = messages.selectExpr(f"coalesce(min({published}) + max({published}), 0)").first()[0] // 2
+    earlier, later = _halves(messages)
 
-    inbox.deliver(messages.where(f"{published} < {cut}"))
+    inbox.deliver(earlier)
     doomed = Runner(checkpoints, after_batch=_stop_after_last_batch)
     _await_planned_stops(start_live_job(inbox.stream(), lake, doomed))
     counts = [layer_totals(lake).selectExpr("1L AS run_no", "*")]
 
-    inbox.deliver(messages.where(f"{published} >= {cut}"))
+    inbox.deliver(later)
     for run_no in (2, 3):
         await_all(*start_live_job(inbox.stream(), lake, Runner(checkpoints)))
         counts.append(layer_totals(lake).selectExpr(f"{run_no}L AS run_no", "*"))
     return reduce(DataFrame.union, counts)
 
 
+def reader_drill(messages: DataFrame, folder: str) -> DataFrame:
+    """Count the Gold tables through views that another session opened once, before any delivery.
+
+    It counts at four stages: at the start, after the first half of the publish span, after a
+    compaction, and after the rest.
+    """
+    spark = messages.sparkSession
+    inbox, lake = Inbox(spark, f"{folder}/inbox"), Lake(spark, f"{folder}/lake")
+    earlier, later = _halves(messages)
+    reader = spark.newSession()
+    for statement in lake.view_definitions():
+        reader.sql(statement)
+
+    def process(portion: DataFrame) -> None:
+        inbox.deliver(portion)
+        await_all(*start_live_job(inbox.stream(), lake, Runner(f"{folder}/checkpoints")))
+
+    def count(stage_no: int) -> list[dict]:
+        return [{"stage_no": stage_no} | r.asDict() for r in reader.sql(GOLD_TOTALS_SQL).collect()]
+
+    counts = count(1)
+    process(earlier)
+    counts += count(2)
+    concurrently(spark, lambda layer: compact(lake[layer]), GOLD_LAYERS)
+    counts += count(3)
+    process(later)
+    counts += count(4)
+    totals = dict.fromkeys(("row_count", "event_count", "tower_count"), LONG)
+    return from_records(spark, counts, {"stage_no": LONG, "layer": STRING, **totals})
+
+
+def _halves(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    published = "unix_micros(publish_ts)"
+    cut = messages.selectExpr(f"coalesce(min({published}) + max({published}), 0)").first()[0] // 2
+    return messages.where(f"{published} < {cut}"), messages.where(f"{published} >= {cut}")
+
+
 def _stop_after_last_batch(query: str, batch: int) -> None:
     """All input comes in batch 0, and the KPI query emits the closed windows in the next one."""
     if batch == (1 if query == KPI_QUERY else 0):

@@ -2,23 +2,24 @@
 
 import logging
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from mastwatch.files import Folder
 from mastwatch.schemas import Columns
-from mastwatch.session import is_local
+from mastwatch.session import concurrently
 from mastwatch.sinks.table import Load, Table
 
 Transform = Callable[[DataFrame], DataFrame]
+Store = Callable[[DataFrame, Load], None]
+
+PROMPTLY = "50 milliseconds"
 
 _LOG = logging.getLogger(__name__)
 _STARTING = threading.Lock()
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 
 # State lives on disk, since catching up on a backlog opens every window at once. A subscriber's
@@ -28,8 +29,9 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# A mounted disk renames atomically and keeps checksums by itself, at a fraction of the cost.
-_ON_A_MOUNTED_DISK = {
+# For a session whose checkpoints are on a disk that renames atomically and keeps checksums by
+# itself. There these settings make each batch much cheaper. They are never applied unasked.
+LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -56,27 +58,31 @@ class Runner:
         return self._start(stream.sparkSession, writer, name)
 
     def append_tables(
-        self, stream: DataFrame, name: str, outputs: Mapping[Table, Transform]
+        self, stream: DataFrame, name: str, outputs: Mapping[Table, Transform], *others: Store
     ) -> StreamingQuery:
-        """Compute each batch once and append a view of it to each table, exactly once."""
+        """Compute each batch once and append a view of it to each table, exactly once.
+
+        ``others`` get the same batch at the same time, and must bear with a repeat of it.
+        """
+
+        def append_to(table: Table) -> Store:
+            return lambda batch, load: table.append(outputs[table](batch), load)
 
         def store(batch: DataFrame, load: Load) -> None:
-            pending = [table for table in outputs if not table.version().has(load)]
-            if not pending:
-                _drain(batch)
-            elif len(pending) > 1:
-                batch.persist()
+            appends = [append_to(table) for table in outputs if not table.version().has(load)]
+            pending = [*appends, *others]
             try:
-                for table in pending:
-                    table.append(outputs[table](batch), load)
+                if len(pending) > 1:
+                    batch.persist()
+                if not appends:
+                    _drain(batch)
+                concurrently(batch.sparkSession, lambda task: task(batch, load), pending)
             finally:
                 batch.unpersist()
 
         return self.for_each_batch(stream, name, store)
 
-    def for_each_batch(
-        self, stream: DataFrame, name: str, store: Callable[[DataFrame, Load], None]
-    ) -> StreamingQuery:
+    def for_each_batch(self, stream: DataFrame, name: str, store: Store) -> StreamingQuery:
         """Hand each batch to ``store``, with a load name that a repeat of the batch shares.
 
         The name holds the query's id, which lives in the checkpoint. A query with a new checkpoint
@@ -100,6 +106,8 @@ class Runner:
     ) -> StreamingQuery:
         """Run stateful logic that is written with DataFrames, its state in a table.
 
+        All of it is rewritten in every batch, so this is for a few rows per tower.
+
         ``advance`` gets a batch and the rows that it returned for the batch before, and stores its
         results under the load. The memory is renewed last, so a batch that was cut off is repeated
         from the same state. Unlike with per-key Python state, rows combine before the shuffle.
@@ -121,7 +129,7 @@ class Runner:
         checkpoint = f"{self.checkpoints}/{name}"
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
-        with _streaming_settings(spark, checkpoint):
+        with _streaming_settings(spark):
             return writer.outputMode("append").trigger(**trigger).start()
 
 
@@ -139,6 +147,19 @@ def await_all(*queries: StreamingQuery) -> None:
             _LOG.warning("%s dropped %d rows that came after their window", query.name, dropped)
 
 
+def follow(arrivals: Iterable[object], *queries: StreamingQuery) -> None:
+    """Let running queries, in their order, work off each arrival by itself. Then stop them."""
+    try:
+        for _ in arrivals:
+            for query in queries:
+                # The first wait may be ended by a look at the source that began before the arrival.
+                query.processAllAvailable()
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def rows_dropped_as_late(query: StreamingQuery) -> int:
     """The rows that the query's recent batches dropped. Events of one group count as one row."""
     return sum(
@@ -154,17 +175,10 @@ def _drain(batch: DataFrame) -> None:
 
 
 @contextmanager
-def _streaming_settings(spark: SparkSession, checkpoint: str) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, while a starting query copies them.
-
-    Every partition of state costs time in every batch, so one machine gets no more than its cores.
-    """
-    defaults = _DEFAULTS | (_ON_A_MOUNTED_DISK if Folder(spark, checkpoint).is_mounted else {})
+def _streaming_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, while a starting query copies them."""
     with _STARTING:
-        settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
-        if is_local(spark):
-            cores = spark.sparkContext.defaultParallelism
-            settings[_PARTITIONS] = str(min(cores, int(spark.conf.get(_PARTITIONS))))
+        settings = {key: spark.conf.get(key, default) for key, default in _DEFAULTS.items()}
         before = {key: spark.conf.get(key, None) for key in settings}
         try:
             _apply(spark, settings)

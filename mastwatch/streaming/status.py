@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.functions import named
 from mastwatch.functions.aggregates import POOR_COUNT, merged
+from mastwatch.functions.clocks import turn
 from mastwatch.schemas import DOUBLE, LONG, STRING, TIMESTAMP
 from mastwatch.sinks.merge import merge
 from mastwatch.sinks.table import Load, Table
@@ -30,15 +31,19 @@ def status_table(spark: SparkSession, path: str) -> Table:
 def start_status(events: DataFrame, table: Table, runner: Runner) -> StreamingQuery:
     """Keep the status table current. An old event adds to the counts but is no new reading."""
     newest = f"max(struct({', '.join(_LATEST_READING)}))"
-    reading = {name: f"{newest}.{name}" for name in _LATEST_READING}
+    combined = merged("event_count", "poor_count") | {n: f"{newest}.{n}" for n in _LATEST_READING}
+    # With the texts among the keys, the events are folded by hashing instead of being sorted.
+    labels = [name for name, kind in _LATEST_READING.items() if kind == STRING]
+    numbers = {name: f"max_by({name}, turn)" for name in _LATEST_READING if name not in labels}
 
     def store(batch: DataFrame, load: Load) -> None:
-        news = batch.groupBy("tower_id").agg(
-            *named(event_count="count(*)", poor_count=POOR_COUNT, **reading)
+        by_labels = batch.groupBy("tower_id", *labels).agg(
+            *named(event_count="count(*)", poor_count=POOR_COUNT, **numbers)
         )
         table.purge()
-        merge(table, news, merged("event_count", "poor_count") | reading, load)
+        merge(table, by_labels.groupBy("tower_id").agg(*named(**combined)), combined, load)
 
     renamed = {"publish_ts": "last_publish_ts", "delivery_id": "last_delivery_id"}
-    readings = events.withColumnsRenamed(renamed).select("tower_id", *_LATEST_READING)
+    readings = events.select("*", *named(turn=turn(*renamed))).withColumnsRenamed(renamed)
+    readings = readings.select("tower_id", "turn", *_LATEST_READING)
     return runner.for_each_batch(readings, "status", store)

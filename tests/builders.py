@@ -16,6 +16,7 @@ MONDAY = datetime(2025, 3, 3, tzinfo=UTC)
 HOUR, DAY = 3600, 86400
 TABLES = {
     "network_events": schemas.NETWORK_EVENTS,
+    "followup_events": schemas.NETWORK_EVENTS,
     "bus_messages": schemas.BUS_MESSAGES,
     "archive_lines": schemas.ARCHIVE_LINES,
     "towers": schemas.TOWERS,

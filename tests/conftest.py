@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from mastwatch.operators.joins import BROADCAST_LIMIT
 from mastwatch.plans.catalogue import JOBS
+from mastwatch.streaming.runner import LOCAL_DISK_SETTINGS
 from tests import awkward
 from tests.builders import write_tables
 from tests.checks import rows
@@ -31,6 +32,7 @@ def spark():
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=LOCAL_DISK_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -51,6 +51,50 @@ def test_one_date_of_the_archive_goes_through_text_files_into_another_lake(spark
     assert column(Lake(spark, second)["gold_events"].read(), "event_id") == ["wanted"]
 
 
+def test_reader_options_and_the_row_limit_reach_the_bus(tmp_path, monkeypatch):
+    def connect(spark, servers, topic, options):
+        raise RuntimeError(servers, topic, options)
+
+    monkeypatch.setattr("mastwatch.cli.stream_kafka", connect)
+    settings = ["--option", "kafka.security.protocol", "SSL", "--max-batch-rows", "500"]
+    with pytest.raises(RuntimeError) as attempt:
+        main(["live", "--kafka", "broker:9092", "telemetry", "--lake", str(tmp_path), *settings])
+    options = {"kafka.security.protocol": "SSL", "maxOffsetsPerTrigger": 500}
+    assert attempt.value.args == ("broker:9092", "telemetry", options)
+
+
+@pytest.mark.parametrize(
+    ("settings", "refusal"),
+    [
+        ("--kafka broker:9092 telemetry --max-batch-bytes 9", "not by bytes"),
+        ("--source {} --option startingOffsets latest", "no option startingOffsets"),
+        ("--source {} --max-batch-rows 1", "can't be cut"),
+        ("--source {} --max-batch-rows 9 --every 1s", "yet to come"),
+    ],
+)
+def test_a_setting_that_the_source_cannot_honour_is_refused(spark, tmp_path, settings, refusal):
+    messages(spark, delivery(), delivery()).coalesce(1).write.parquet(f"{tmp_path}/inbox")
+    with pytest.raises(ValueError, match=refusal):
+        main(["live", "--lake", f"{tmp_path}/lake", *settings.format(tmp_path / "inbox").split()])
+
+
+def test_a_lake_is_redriven_expired_and_opened_to_other_sessions(spark, tmp_path, capsys):
+    lake, reader = ["--lake", f"{tmp_path}/lake"], spark.newSession()
+    sent = delivery(0), delivery(1, latency_ms="15"), delivery(2, payload=b"\xff")
+    messages(spark, *sent, delivery(9 * DAY)).write.parquet(f"{tmp_path}/inbox")
+    main(["live", "--source", f"{tmp_path}/inbox", "--quarantine", *lake])
+    main(["views", *lake])
+    for statement in capsys.readouterr().out.split(";")[:-1]:
+        reader.sql(statement)
+
+    main(["redrive", *lake])
+    assert column(reader.table("gold_tower_kpi"), "event_count") == [2]
+    main(["expire", *lake])
+    assert reader.table("gold_events").count() == 1
+    main(["export-text", *lake, "--output", f"{tmp_path}/text"])
+    assert "not text: 1" in capsys.readouterr().out
+
+
 def test_a_mistyped_lake_is_an_error_and_is_not_created(tmp_path):
     with pytest.raises(FileNotFoundError, match="gold_events"):
         main(["report", "quality_mix", "--lake", str(tmp_path / "mistyped")])

@@ -12,7 +12,7 @@ from tests.checks import rows, runs
 HANDSETS = {f"S{n}": f"Model {n % 4}" for n in range(40)}
 
 
-def causes(spark, is_faulty) -> list[dict]:
+def causes(spark, is_faulty, is_new=lambda event: False) -> list[dict]:
     rng = random.Random(0)
     events = []
     for _ in range(12_000):
@@ -25,7 +25,8 @@ def causes(spark, is_faulty) -> list[dict]:
             subscriber_id=rng.choice([*HANDSETS, "unregistered"]),
         )
         is_poor = rng.random() < (0.8 if seconds >= 14 * DAY and is_faulty(event) else 0.2)
-        events.append(event | {"latency_ms": 90.0 if is_poor else 10.0})
+        if seconds >= 14 * DAY or not is_new(event):
+            events.append(event | {"latency_ms": 90.0 if is_poor else 10.0})
     register = [{"subscriber_id": name, "handset_model": model} for name, model in HANDSETS.items()]
     found = root_causes(enriched(spark, events), frame(spark, register, SUBSCRIBERS))
     return [
@@ -43,6 +44,16 @@ def test_two_planted_faults_are_named_at_their_own_level(spark):
     assert causes(spark, is_faulty) == expected
 
 
+@pytest.mark.parametrize("segment", [{"handset_model": "Model 3"}, {"tower_id": "T7"}])
+def test_a_segment_without_history_is_named_only_if_it_is_worse(spark, segment):
+    def is_new(event):
+        handset = {"handset_model": HANDSETS.get(event["subscriber_id"])}
+        return segment.items() <= (event | handset).items()
+
+    assert causes(spark, is_faulty=is_new, is_new=is_new) == [segment]
+    assert causes(spark, is_faulty=lambda event: False, is_new=is_new) == []
+
+
 def test_a_rise_everywhere_is_not_blamed_on_a_part(spark):
     assert causes(spark, lambda event: True) == [{}]
 
@@ -51,7 +62,7 @@ def test_a_steady_network_has_no_cause(spark):
     assert causes(spark, lambda event: False) == []
 
 
-@runs("degradation_root_cause")
+@runs("degradation_root_cause", "followup_root_cause")
 def test_causes_are_few_and_each_got_worse(result):
     assert sorted(row["cause_rank"] for row in result) == list(range(1, len(result) + 1))
     assert len(result) <= 5

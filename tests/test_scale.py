@@ -15,7 +15,7 @@ from mastwatch.operators.ordering import running_totals, with_following
 from mastwatch.plans.catalogue import JOBS
 from mastwatch.schemas import LONG
 from tests.builders import HOUR, frame, stored, ticket, write_tables
-from tests.checks import assert_same_rows, column, grouped, rows, stated
+from tests.checks import FIRST_PARSE, assert_same_rows, column, grouped, rows, stated
 
 
 @pytest.fixture
@@ -37,8 +37,8 @@ def plan(spark, data_dirs, explain):
 @pytest.mark.parametrize("job", ["tower_kpi", "time_kpi", "reject_reasons"])
 def test_messages_are_parsed_once_and_combined_before_one_shuffle(plan, job):
     text = plan(job)
-    assert text.count("from_json(") == 1
-    assert text.count("ENSURE_REQUIREMENTS") == 1
+    assert len(re.findall(FIRST_PARSE, text)) == 1
+    assert text.count("Exchange") == 1
     assert "partial_count" in text
     assert "Python" not in text
 

@@ -2,27 +2,35 @@
 
 import json
 import math
+import os
+import re
+import time
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from mastwatch import schemas
 from mastwatch.config import Windowing
+from mastwatch.files import Folder
+from mastwatch.maintenance.compaction import compact
 from mastwatch.models.outliers import fit_download_lines, score_downloads
 from mastwatch.operators.events import refine
 from mastwatch.operators.kpi import tower_kpi
-from mastwatch.reports.layers import late_events
+from mastwatch.reports.layers import late_data_report, late_events
 from mastwatch.sinks.lake import LAYERS, Lake
 from mastwatch.sinks.table import Table
 from mastwatch.sources.messages import Inbox, from_kafka_records
 from mastwatch.sources.tables import history, read_table, stream_table
 from mastwatch.streaming import alerts, dedup, monitors, silences, status
 from mastwatch.streaming.medallion import start_live_job
-from mastwatch.streaming.runner import Runner, await_all, rows_dropped_as_late
-from tests.builders import HOUR, at, delivery, frame, messages, ticket
-from tests.checks import assert_same_rows, column, rows, runs, stated
+from mastwatch.streaming.runner import PROMPTLY, Runner, await_all, follow, rows_dropped_as_late
+from tests.builders import DAY, HOUR, at, delivery, frame, messages, ticket
+from tests.checks import FIRST_PARSE, assert_same_rows, column, rows, runs, stated
+
+SEEN = {"event_id": schemas.STRING, "last_receive_ts": schemas.TIMESTAMP}
 
 
 class Bench:
@@ -76,22 +84,102 @@ def test_json_lines_keep_microseconds_and_extreme_numbers(bench):
 
 def test_a_late_event_misses_only_the_kpis_and_a_reject_closes_no_window(bench):
     lake = Lake(bench.spark, bench.output, keep_publish_time=True)
-    layers, windows = (*LAYERS, "quarantine"), Windowing(delay_seconds=0)
+    layers, windows = (*LAYERS, "quarantine", "late_events"), Windowing(delay_seconds=0)
 
     def run(*deliveries):
         bench.send(*deliveries)
-        queries = start_live_job(bench.inbox.stream(), lake, bench.runner, layers, windows=windows)
-        await_all(*queries)
+        stream, late_before = bench.inbox.stream(), late_events(lake).count()
+        await_all(*start_live_job(stream, lake, bench.runner, layers, windows=windows))
         counts = [column(lake[layer].read(), "event_count") for layer in LAYERS[-2:]]
         assert counts[0] == counts[1]
-        return counts[0], sum(map(rows_dropped_as_late, queries))
+        return counts[0], late_events(lake).count() - late_before
 
     assert run(*map(delivery, (0, 59, 60, 90)), delivery(HOUR, latency_ms=-1)) == ([2], 0)
     assert run(delivery(30), delivery(70)) == ([2], 1)
     assert run(delivery(120)) == ([2, 3], 0)
     stored = [lake[layer].read().count() for layer in (*LAYERS[:3], "quarantine")]
     assert stored == [8, 7, 7, 1]
-    assert column(late_events(lake, windows), "publish_ts") == [at(30)]
+    for layer in layers:
+        compact(lake[layer])
+    assert column(late_events(lake), "publish_ts") == [at(30)]
+    report = sorted(tuple(row.values()) for row in rows(late_data_report(lake, windows)))
+    assert report == [(at(0), 3, 1, 2), (at(60), 3, 0, 3), (at(120), 1, 0, None)]
+
+
+def test_the_kpis_alone_drop_a_late_event_too(bench):
+    lake = Lake(bench.spark, bench.output)
+    for sent, dropped in (([0, 180], 0), ([59, 60], 1)):
+        bench.send(*map(delivery, sent))
+        (query,) = start_live_job(bench.inbox.stream(), lake, bench.runner, ["gold_tower_kpi"])
+        await_all(query)
+        assert rows_dropped_as_late(query) == dropped
+    assert column(lake["gold_tower_kpi"].read(), "event_count") == [1]
+
+
+def test_a_running_job_parses_once_keeps_late_events_and_tidies_its_hand_off(bench, capsys):
+    lake, runner = Lake(bench.spark, bench.output), Runner(bench.runner.checkpoints, PROMPTLY)
+    layers = ("bronze", "quarantine", "gold_events", "late_events", "gold_tower_kpi")
+    arrivals = (bench.send(delivery(seconds)) for seconds in (0, 600, 1, 1200, 1800, 2400))
+    queries = start_live_job(bench.inbox.stream(), lake, runner, layers)
+    follow(arrivals, *queries)
+    for query in queries:
+        query.explain()
+    assert len(re.findall(FIRST_PARSE, capsys.readouterr().out)) == 1
+    assert column(late_events(lake), "publish_ts") == [at(1)]
+    assert column(lake["gold_tower_kpi"].read(), "event_count") == [1] * 4
+    assert len(list(Path(runner.checkpoints).glob("hand-off/*/*"))) == 2
+
+
+def test_a_file_a_month_older_than_the_rest_is_still_taken(bench):
+    lake = Lake(bench.spark, bench.output)
+    for age in (0, 30 * DAY):
+        known = set(Path(bench.inbox.path).glob("part-*"))
+        bench.send(delivery())
+        for file in set(Path(bench.inbox.path).glob("part-*")) - known:
+            os.utime(file, (time.time() - age,) * 2)
+        await_all(*start_live_job(bench.inbox.stream(), lake, bench.runner, LAYERS[:3]))
+    assert [lake[layer].read().count() for layer in LAYERS[:3]] == [2, 2, 2]
+
+
+def test_raw_text_is_exact_and_survives_a_stop_between_two_files(bench, monkeypatch):
+    lake = Lake(bench.spark, bench.output)
+
+    def run() -> None:
+        await_all(*start_live_job(bench.inbox.stream(), lake, bench.runner, ["bronze_text"]))
+
+    def rename_but_the_second_window(folder, name, new_name):
+        if f"window={int(at(60).timestamp())}" in new_name:
+            cut_power()
+        rename(folder, name, new_name)
+
+    bench.send(delivery(0, payload="\ufeff a\r\nb".encode()), delivery(60, payload=b""))
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="power cut"):
+        rename = Folder.rename
+        broken.setattr(Folder, "rename", rename_but_the_second_window)
+        run()
+    bench.send(delivery(61, payload=b"\xff"), delivery(1, payload=b"late"))
+    run()
+
+    files = Path(bench.output).glob("bronze_text/publish_date=2025-03-03/*/raw_data*.json")
+    assert sorted(f.read_bytes() for f in files) == [b"\n", b"late\n", "\ufeff a\r\nb\n".encode()]
+    lines = sorted(tuple(row.values()) for row in rows(lake.raw_text().read()))
+    assert lines == [(at(0), "b"), (at(0), "late"), (at(0), "\ufeff a\r"), (at(60), "")]
+    assert column(lake["undecodable"].read(), "undecoded") == [b"\xff"]
+
+
+@runs("stream_bus_backlog")
+def test_a_backlog_is_taken_in_order_and_within_the_limit(result, data_dir):
+    kpis = {(k["tower_id"], k["window_start"]): k for k in stated("stream_tower_kpi", data_dir)}
+    keys = {e["delivery_id"]: (e["tower_id"], e["window_start"]) for e in stated("live", data_dir)}
+    sent = sorted(row["delivery_id"] for row in stated("deliveries", data_dir))
+    assert sorted(row["delivery_id"] for row in result) == sent
+    for row in result:
+        assert row["kpi_count"] == kpis.get(keys.get(row["delivery_id"]), {}).get("event_count")
+
+    batches = [batch for _, batch in sorted((r["publish_ts"], r["batch_no"]) for r in result)]
+    assert batches == sorted(batches)
+    assert set(batches) == set(range(1, len(set(batches)) + 1))
+    assert all(batches.count(batch) <= math.ceil(len(sent) / 4) for batch in set(batches))
 
 
 def test_a_stop_between_two_tables_of_one_batch_is_made_good(bench, monkeypatch):
@@ -227,11 +315,53 @@ def test_ids_are_forgotten_an_hour_after_their_last_delivery(bench):
         bench.send(*(delivery(seconds, event_id=name) for name in ids))
         await_all(dedup.start_dedup(bench.events(), table, bench.runner))
     assert column(table.read(), "event_id") == ["a", "b", "b", "c"]
-    seen = {"event_id": schemas.STRING, "last_receive_ts": schemas.TIMESTAMP}
-    memory = Table(bench.spark, f"{bench.runner.checkpoints}/dedup/memory", seen)
+    memory = Table(bench.spark, f"{bench.runner.checkpoints}/dedup/memory", SEEN)
     assert column(memory.read(), "event_id") == ["c"]
 
 
+def test_a_small_batch_writes_little_however_many_ids_are_remembered(bench):
+    table = dedup.unique_events_table(bench.spark, bench.output)
+    memory = Table(bench.spark, f"{bench.runner.checkpoints}/dedup/memory", SEEN)
+    for seconds, ids in ((0, range(5000)), (30, [7])):
+        before = memory.folders()
+        bench.send(*(delivery(seconds, event_id=str(number)) for number in ids))
+        await_all(dedup.start_dedup(bench.events(), table, bench.runner))
+    assert memory.folders()[:-1] == before
+    assert (memory.scan(memory.folders()[-1:]).count(), table.read().count()) == (1, 5000)
+
+
+@pytest.mark.parametrize(("newest", "ended"), [(420.000499, []), (420.0005, [at(300.0005)])])
+def test_a_session_ends_to_the_microsecond(bench, newest, ended):
+    bench.send(delivery(0.0005), delivery(newest, subscriber_id="S2"))
+    sessions = monitors.subscriber_sessions(bench.events())
+    await_all(bench.runner.append_files(sessions, "sessions", bench.output))
+    assert column(bench.spark.read.parquet(bench.output), "session_end") == ended
+
+
+def test_event_time_windows_and_their_side_output_survive_a_restart(bench):
+    def sent(published: int, happened: int) -> dict:
+        return delivery(published, timestamp=at(happened).isoformat())
+
+    first = [sent(70, 10), sent(70, DAY)]
+    for portion in (first, [sent(80, 20), sent(90, 2 * DAY), sent(200, 180)]):
+        bench.send(*portion)
+        await_all(*monitors.start_event_time_kpi(bench.events(), bench.output, bench.runner))
+    (kpi,) = rows(bench.spark.read.parquet(f"{bench.output}/kpi"))
+    future = bench.spark.read.parquet(f"{bench.output}/future_events")
+    assert (kpi["window_start"], kpi["event_count"]) == (at(0), 2)
+    assert column(future, "timestamp") == [at(DAY), at(2 * DAY)]
+
+
+def test_a_subscriber_seen_before_and_after_a_restart_counts_once(bench):
+    portions = [[(0, "A", 90), (1, "B", 9)], [(2, "A", 90), (3, "C", 9), (HOUR, "A", 9)]]
+    for portion in portions:
+        bench.send(*(delivery(s, subscriber_id=who, latency_ms=ms) for s, who, ms in portion))
+        estimates = monitors.active_subscribers(bench.events())
+        await_all(bench.runner.append_files(estimates, "subscribers", bench.output))
+    (row,) = rows(bench.spark.read.parquet(bench.output))
+    assert list(row.values()) == ["North", at(0), 4, 3, 1]
+
+
 @pytest.mark.parametrize("first", ["tickets", "events"])
 def test_evidence_does_not_depend_on_which_stream_comes_first(bench, tmp_path, first):
     (tmp_path / "tower_incidents.parquet").mkdir()
@@ -265,7 +395,7 @@ def test_evidence_forgets_rows_that_can_no_longer_match(bench, tmp_path):
 
 def test_only_events_over_a_minute_ahead_are_set_aside(spark):
     leads = [at(0) + timedelta(seconds=60, microseconds=extra) for extra in (0, 1)]
-    events = refine(messages(spark, *(delivery(timestamp=time.isoformat()) for time in leads)))
+    events = refine(messages(spark, *(delivery(timestamp=lead.isoformat()) for lead in leads)))
     sides = [column(side, "timestamp") for side in monitors.split_future_events(events)]
     assert sides == [leads[:1], leads[1:]]
 

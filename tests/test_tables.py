@@ -4,6 +4,7 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -108,6 +109,41 @@ def test_old_version_files_can_be_given_up(table, reopen, calls, tmp_path):
     assert content(reopen()) == "abcd"
 
 
+def test_version_files_grow_in_proportion_to_the_commits(table, reopen, tmp_path):
+    sizes, folders = {}, [f"write={n:032}/batch={n}/publish_date={FIRST_DATE}" for n in range(600)]
+    for number, folder in enumerate(folders):
+        table.commit([folder], load=Load("feed", number))
+        if number in (299, 599):
+            sizes[number] = sum(f.stat().st_size for f in tmp_path.glob("table/versions/*.json"))
+    table.commit([], retire=folders[:2])
+    assert sizes[599] < 2.3 * sizes[299]
+    assert reopen().version() == table.version()
+    assert (table.folders(), table.version().loads) == (folders[2:], {"feed": 599})
+
+
+def test_reading_one_date_lists_no_other(table, calls):
+    table.append(calls("a").union(calls("b", day=1)))
+    (file,) = table.read_dates([str(SECOND_DATE)]).inputFiles()
+    assert str(SECOND_DATE) in file
+
+
+def test_a_plain_sql_view_follows_the_table(spark, table, calls):
+    reader = spark.newSession()
+    reader.sql(f"CREATE TEMPORARY VIEW calls AS {table.live_query()}")
+
+    def seen() -> str:
+        return "".join(column(reader.table("calls"), "subscriber_id"))
+
+    assert seen() == ""
+    for subscribers in "abcdefghijk":
+        table.append(calls(subscribers))
+    table.stage(calls("z"))
+    assert seen() == "abcdefghijk"
+    compact(table)
+    assert seen() == "abcdefghijk"
+    assert reader.table("calls").dtypes == table.read_dates().dtypes
+
+
 def test_nothing_but_a_folder_of_its_own_can_be_discarded(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     folder = Folder(spark, str(tmp_path))
@@ -179,6 +215,30 @@ def test_erasure_reports_but_does_not_delete_the_files_of_earlier_runs(spark, ta
     assert Path(folder).is_dir()
 
 
+def test_erasure_lists_every_folder_outside_the_table_that_holds_the_rows(
+    spark, table, reopen, calls, tmp_path
+):
+    for subscribers in ("ax", "b"):
+        table.append(calls(subscribers))
+    table.stage(calls("x", day=1))
+    compact(reopen())
+    unfinished = tmp_path / "table" / "data" / "write=cut-off" / "_temporary"
+    unfinished.mkdir(parents=True)
+
+    listed = erase_closed_accounts(reopen(), closed_accounts(spark, "x")).folders_to_delete
+    files = tmp_path.glob("table/data/*/*/*/*.parquet")
+    holding = {f.parent for f in files if "x" in pq.ParquetFile(f).read()[0].to_pylist()}
+    assert len(holding) == 3
+    assert set(map(Path, listed)) == {*holding, unfinished}
+
+
+def test_an_upsert_writes_as_many_files_as_its_size_calls_for(spark, tmp_path):
+    table = current_events_table(spark, str(tmp_path))
+    events = enriched(spark, [stored(n % 5 * DAY) for n in range(500)])
+    upsert_events(table, newest_versions(events, "history").repartition(16, "event_id"))
+    assert len(table.read().inputFiles()) == 5
+
+
 def test_upsert_keeps_the_newest_version_and_is_idempotent(spark, tmp_path):
     table = current_events_table(spark, str(tmp_path))
     history = [stored(event_id="moved"), stored(event_id="tied"), stored(DAY, event_id="kept")]
@@ -241,3 +301,27 @@ def test_a_text_archive_is_judged_line_by_line_and_added_once(spark, tmp_path):
     (kpi,) = rows(lake["gold_tower_kpi"].read())
     assert (kpi["event_count"], kpi["window_end"].year) == (4, 2000)
     assert lake["gold_events"].read().count() == 4
+
+
+def test_a_grown_or_respelled_archive_counts_once_in_one_kpi_row(spark, tmp_path, monkeypatch):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    backfill(messages(spark, delivery(latency_ms=0.004)), lake)
+
+    def add_file(name: str, latency_ms: float) -> None:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(json.dumps(event(latency_ms=latency_ms)))
+
+    add_file("y/first.json", 0.004)
+    replay_text_archive(f"{tmp_path}/y", lake)
+    add_file("y/second [100%].json", 0.004)
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(lake["gold_tower_kpi"], "commit", None)
+        replay_text_archive(f"file://{tmp_path}/y/", lake)
+    add_file("z/first.json", 0.012)
+    for path in ("z", "y/../y", "[yz]/*"):
+        replay_text_archive(f"{tmp_path}/{path}", lake)
+
+    for layer in LAYERS[-2:]:
+        (kpi,) = rows(lake[layer].read())
+        assert (kpi["event_count"], kpi["avg_latency_ms"]) == (4, 0.01)
+    assert lake["gold_events"].read().count() == 4
