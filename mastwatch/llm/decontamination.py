@@ -9,7 +9,7 @@ spared the embedding. The corpus is never shuffled.
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -178,9 +178,15 @@ class _WindowTables:
         intact = {n: size - n + 1 - n * self._edits for n in (1, 2, 3)}
         self.gram = max([n for n, left in intact.items() if left >= 2] or [1])
         self._intact = intact[self.gram]
-        self._known = np.zeros(2**_SCREEN_BITS, bool)
-        slots = _screen_slots(hashes, self.gram)
-        self._known[slots[ranges(starts, starts + size - self.gram + 1)]] = True
+        slots = _screen_slots(hashes, self.gram).astype(np.int32)
+        self._known_slots = slots[ranges(starts, starts + size - self.gram + 1)]
+
+    @cached_property
+    def _known(self) -> np.ndarray:
+        """Nearly all of this table is empty, so it is built where it is used and never sent."""
+        known = np.zeros(2**_SCREEN_BITS, bool)
+        known[self._known_slots] = True
+        return known
 
     def candidates(
         self, words: Words, slots: np.ndarray
