@@ -80,11 +80,18 @@ class Folder:
 
     def discard(self, name: str) -> None:
         """Delete a subfolder that this object claimed, or a part of one. All else is refused."""
+        self._system.delete(self._own(name), True)
+        self._claimed.discard(name)
+
+    def discard_at_exit(self, name: str) -> None:
+        """Like :meth:`discard`, but only when the application ends."""
+        self._system.deleteOnExit(self._own(name))
+
+    def _own(self, name: str):
         top, *below = name.split("/")
         if top not in self._claimed or ".." in below:
             raise PermissionError(f"{name} in {self.path} was not written by this run")
-        self._system.delete(self._resolve(name), True)
-        self._claimed.discard(name)
+        return self._resolve(name)
 
     def _resolve(self, name: str):
         return self._path_class(f"{self.path}/{name}")

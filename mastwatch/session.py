@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from mastwatch.files import Folder
 from mastwatch.schemas import Columns, struct
 
 Item = TypeVar("Item")
@@ -70,10 +71,14 @@ def spooled(rows: DataFrame, purpose: str = "spool") -> DataFrame:
     """Write the rows as a Parquet table in the shared folder, and read that back.
 
     It costs more than :func:`pinned`, but is compact, prunable and of a size the planner knows.
+    The table is removed when the application ends.
     """
-    path = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = Folder(spark, f"{shared_folder(spark)}/mastwatch")
+    name = folder.claim(f"{purpose}-")
+    rows.write.parquet(f"{folder.path}/{name}")
+    folder.discard_at_exit(name)
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
 
 
 def from_records(spark: SparkSession, records: list[dict], columns: Columns) -> DataFrame:

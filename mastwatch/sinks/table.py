@@ -153,12 +153,12 @@ class Table:
         """
         folders = self.folders() if folders is None else folders
         stored = self.columns | {"write": STRING, "batch": LONG} | self._dates
-        hidden = ["write"] if with_batch else ["write", "batch"]
+        unwanted = ["write"] if with_batch else ["write", "batch"]
         if not folders:
-            return from_records(self.spark, [], stored).drop(*hidden)
+            return from_records(self.spark, [], stored).drop(*unwanted)
         paths = [self.path_of(name) for name in folders]
         reader = self.spark.read.options(basePath=self._data.path, **self._options)
-        return reader.load(paths, self._format, struct(stored)).drop(*hidden)
+        return reader.load(paths, self._format, struct(stored)).drop(*unwanted)
 
     def read(self) -> DataFrame:
         """The rows of the table, with exactly its declared columns."""
@@ -223,7 +223,8 @@ LEFT SEMI JOIN live ON folder = concat_ws('/', {folder})"""
 
         Rows that differ in the SQL expression ``batch`` go to different files.
         """
-        write = self._data.claim("write=")
+        # The letter keeps readers that infer partition types from taking the id for a number.
+        write = self._data.claim("write=w")
         typed = [
             f"CAST({name} AS {kind.simpleString()}) AS {name}"
             for name, kind in self.columns.items()
