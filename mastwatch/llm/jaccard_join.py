@@ -27,6 +27,7 @@ from mastwatch.schemas import BINARY, LONG
 from mastwatch.session import spooled
 
 _GRAMS_PER_PLACE = 512
+_TILES_PER_TASK = 4
 
 
 def similarity_classes(
@@ -88,7 +89,8 @@ def _sign(texts: list[str], n: int, banding: Banding) -> Sequence:
 def _blocks(nodes: DataFrame, block_size: int) -> DataFrame:
     """The nodes that share a bucket, each with those ``buckets`` and its ``block``.
 
-    Any packing is correct. Packing by the least node two buckets away keeps tiles few.
+    Any packing is correct. Packing by the least node two buckets away keeps tiles few. A group is
+    cut into parts that fit a task, and into enough for its tiles to fill its share of all tasks.
     """
     placed = nodes.select("node", "grams", *named(anchor="node", buckets="bands"))
     for _ in range(2):
@@ -100,7 +102,10 @@ def _blocks(nodes: DataFrame, block_size: int) -> DataFrame:
         summary = named(anchor="min(anchor)", buckets="collect_list(bucket)")
         placed = spooled(met.groupBy("node", "grams").agg(*summary), "candidates")
 
-    parts = f"ceil(sum(greatest(grams / {_GRAMS_PER_PLACE}, 1)) / {block_size})"
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles_due = f"count(*) * {_TILES_PER_TASK * tasks} / {max(placed.count(), 1)}"
+    to_fit = f"ceil(sum(greatest(grams / {_GRAMS_PER_PLACE}, 1)) / {block_size})"
+    parts = f"greatest({to_fit}, floor(sqrt(2 * {tiles_due})))"
     anchors = spooled(placed.groupBy("anchor").agg(*named(parts=parts, members="count(*)")))
     block = named(block="xxhash64(anchor, pmod(xxhash64(node), parts))")
     return spooled(join_groups(placed, anchors, "anchor", "node").select("node", "buckets", *block))
