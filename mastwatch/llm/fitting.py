@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.functions import named
+from mastwatch.llm.minhash import Banding, text_grams
 from mastwatch.llm.rows import identified
 from mastwatch.llm.tasks import spans
+from mastwatch.llm.words import spaced_words
 from mastwatch.operators.joins import Lookup
 from mastwatch.session import pinned, spooled
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
+_NEAR_COPIES = Banding(bands=8, rows=4)
 _REMEMBERED_STEPS = 8
 
 
@@ -44,6 +47,19 @@ class Examples:
         for start, end in spans([len(text) for text in self.texts]):
             yield start, self.texts[start:end]
 
+    def without_near_copies(self) -> "Examples":
+        """Only the first of the texts that have one label and agree in a band of MinHashes."""
+        seen, chosen = set(), []
+        for first, texts in self.in_parts():
+            bands = _NEAR_COPIES.hashes(*text_grams(spaced_words(texts), 5))
+            for number, own in enumerate(bands.tolist(), first):
+                marks = {(self.labels[number], band) for band in own}
+                if seen.isdisjoint(marks):
+                    chosen.append(number)
+                seen |= marks
+        kept = ([values[n] for n in chosen] for values in (self.ids, self.texts, self.labels))
+        return Examples(*kept, self.weights[chosen])
+
 
 def sample_examples(
     documents: DataFrame, label: str, bound: SampleBound, labels: DataFrame | None = None

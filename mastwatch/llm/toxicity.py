@@ -29,6 +29,7 @@ from mastwatch.schemas import BOOLEAN, DOUBLE, LONG, STRING, struct
 
 _FOLDS = 5
 _FEWEST_TERMS = 8
+_LEAST_LIFT = 3
 _PATIENCE = 2
 _EVIDENCE_EXAMPLES = 3
 _EVIDENCE_TERMS = 5
@@ -99,9 +100,10 @@ def fit_toxicity_model(
     """Index a sample of at most ``bound`` of the documents labelled by ``doc_id`` and ``toxic``.
 
     Document frequencies are counted over all documents. Null labels are ignored, and a text with
-    both labels is an example of each. Without any example every score is one half.
+    both labels is an example of each. Without any example every score is one half. Near copies
+    count once, or every word of a much-copied toxic text would look telling.
     """
-    examples = sample_examples(documents, "toxic", bound, labels)
+    examples = sample_examples(documents, "toxic", bound, labels).without_near_copies()
     toxic = np.array(examples.labels, bool)
     vocabulary, counts = _word_counts(examples)
     folds = np.arange(len(toxic)) % _FOLDS
@@ -180,12 +182,15 @@ def _restricted(counts: SparseRows, columns: np.ndarray) -> SparseRows:
 
 
 def _telling_words(counts: SparseRows, toxic: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """The words that toxic examples have more often than others do, by falling G statistic."""
+    """The words that toxic examples have several times as often as others, by falling G statistic.
+
+    In a large sample even common words differ significantly, say because toxic texts run longer.
+    """
     width = counts.columns.max(initial=-1) + 1
     classes = used & toxic, used & ~toxic
     sizes = np.array([[members.sum()] for members in classes])
     having = np.array([np.bincount(counts.columns[c[counts.rows]], None, width) for c in classes])
-    words = np.flatnonzero(having[0] * sizes[1] > having[1] * sizes[0])
+    words = np.flatnonzero(having[0] * sizes[1] > _LEAST_LIFT * having[1] * sizes[0])
     observed = np.stack([having[:, words], sizes - having[:, words]])
     expected = observed.sum(axis=1, keepdims=True) * sizes / max(sizes.sum(), 1)
     surprise = observed * np.log(observed.clip(min=1) / expected.clip(min=1e-12))

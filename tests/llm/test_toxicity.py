@@ -11,7 +11,16 @@ from mastwatch.llm import queries
 from mastwatch.llm.block_max import BlockMaxIndex, SparseRows
 from mastwatch.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.checks import rows
-from tests.llm.corpora import LONG_TEXT, by_id, documents, odd_documents, prose, stored, table
+from tests.llm.corpora import (
+    LONG_TEXT,
+    by_id,
+    changed,
+    documents,
+    odd_documents,
+    prose,
+    stored,
+    table,
+)
 
 RUDE = ["grobnik", "zlorp", "fnargle", "blatz", "skrunk"]
 
@@ -20,12 +29,17 @@ def _sparse(dense: np.ndarray) -> SparseRows:
     return SparseRows(len(dense), *np.nonzero(dense), dense[dense > 0])
 
 
+def _fitted(spark, more_toxic=()):
+    rude = [" ".join(random.Random(n).sample(RUDE, 2)) * (n % 8 == 0) for n in range(800)]
+    texts = [f"{prose(n, 80)} {words}" for n, words in enumerate(rude)]
+    toxic = [int(bool(words)) for words in (*rude, *more_toxic)]
+    labels = table(spark, doc_id=list(range(len(toxic))), toxic=toxic)
+    return fit_toxicity_model(documents(spark, [*texts, *more_toxic]), labels)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    rude = [" ".join(random.Random(n).sample(RUDE, 2)) * (n % 8 == 0) for n in range(800)]
-    corpus = documents(spark, [f"{prose(n, 80)} {words}" for n, words in enumerate(rude)])
-    labels = table(spark, doc_id=list(range(800)), toxic=[int(n % 8 == 0) for n in range(800)])
-    return fit_toxicity_model(corpus, labels)
+    return _fitted(spark)
 
 
 @pytest.mark.parametrize(
@@ -65,6 +79,13 @@ def test_a_score_comes_with_its_evidence(model):
     assert [(number % 8, toxic) for number, toxic, _ in examples[0]] == [(0, True)] * 3
 
 
+def test_a_much_copied_toxic_text_does_not_crowd_out_the_rude_words(spark):
+    spam = prose("spam", 200, "bb")
+    model = _fitted(spark, [f"{changed(spam, 2, n)} grobnik" for n in range(400)])
+    scores, _, _ = model.score([f"{prose('new', 80)} zlorp blatz", prose("new", 200, "bb")])
+    assert scores[0] > 0.9 > 0.05 > scores[1]
+
+
 def test_odd_rows_and_labels(spark, model):
     found = rows(score_toxicity(odd_documents(spark), model))
     assert len(found) == 10 and all(0 < row["score"] < 0.05 for row in found)
