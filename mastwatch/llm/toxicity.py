@@ -28,11 +28,11 @@ from mastwatch.llm.words import Words, plain_words
 from mastwatch.schemas import BOOLEAN, DOUBLE, LONG, STRING, struct
 
 _FOLDS = 5
-_FEWEST_TERMS = 8
 _LEAST_LIFT = 3
-_PATIENCE = 2
-_EVIDENCE_EXAMPLES = 3
-_EVIDENCE_TERMS = 5
+# The G statistics that a word may be asked to reach.
+_EVIDENCE_LEVELS = (96, 64, 48, 32, 24, 20, 16, 12, 8)
+_EXAMPLES_SHOWN = 3
+_TERMS_SHOWN = 5
 
 
 class _Voters:
@@ -78,12 +78,12 @@ class ToxicityModel:
         shares, numbers, similarities = self.voters.poll(vectors)
 
         examples, terms = [[] for _ in texts], [[] for _ in texts]
-        for text, place in np.argwhere(numbers[:, :_EVIDENCE_EXAMPLES] >= 0).tolist():
+        for text, place in np.argwhere(numbers[:, :_EXAMPLES_SHOWN] >= 0).tolist():
             number, similarity = numbers[text, place], float(similarities[text, place])
             examples[text].append((self.ids[number], bool(self.voters.toxic[number]), similarity))
         order = np.lexsort((places, -vectors.values, vectors.rows))
         rank = np.arange(len(order)) - np.searchsorted(vectors.rows, vectors.rows)
-        for entry in order[rank < _EVIDENCE_TERMS]:
+        for entry in order[rank < _TERMS_SHOWN]:
             text, word = vectors.rows[entry], places[entry]
             origin = words.origins[text]
             terms[text].append(texts[text][words.starts[word] - origin : words.ends[word] - origin])
@@ -107,28 +107,27 @@ def fit_toxicity_model(
     toxic = np.array(examples.labels, bool)
     vocabulary, counts = _word_counts(examples)
     folds = np.arange(len(toxic)) % _FOLDS
-    rankings = [_telling_words(counts, toxic, folds != f)[:max_terms] for f in range(_FOLDS + 1)]
-
-    candidates = np.unique(np.concatenate(rankings))
-    counts, rankings = _restricted(counts, candidates), map(candidates.searchsorted, rankings)
-    *fold_rankings, ranking = rankings
+    # One ranking without each fold, and a last one from all examples.
+    rankings = [_telling_words(counts, toxic, folds != f, max_terms) for f in range(_FOLDS + 1)]
+    candidates = np.unique(np.concatenate([words for words, _ in rankings]))
+    counts = _restricted(counts, candidates)
     idf = _inverse_document_frequencies(documents, vocabulary[candidates])
 
-    def trial(size: int) -> tuple[float, int, np.ndarray]:
+    def is_chosen(fold: int, level: float) -> np.ndarray:
+        words, evidence = rankings[fold]
+        return np.isin(candidates, words[evidence >= level])
+
+    def trial(level: float) -> tuple[float, np.ndarray]:
         shares = np.zeros(len(toxic))
-        for fold, ranked in enumerate(fold_rankings):
-            chosen, tested = np.isin(np.arange(len(idf)), ranked[:size]), folds == fold
-            voters = _Voters(counts.only(~tested), toxic[~tested], idf * chosen, neighbours)
+        for fold in range(_FOLDS):
+            tested, own_idf = folds == fold, idf * is_chosen(fold, level)
+            voters = _Voters(counts.only(~tested), toxic[~tested], own_idf, neighbours)
             shares[tested] = voters.poll(voters.vectors(counts.only(tested)))[0]
-        loss, calibration = _calibrate(shares, toxic, examples.weights)
-        return loss, size, calibration
-
-    trials = [trial(_FEWEST_TERMS)]
-    while trials[-1][1] < min(len(ranking), min(trials)[1] * 2**_PATIENCE):
-        trials.append(trial(trials[-1][1] * 3 // 2))
-    _, size, calibration = min(trials)
+        return _calibrate(shares, toxic, examples.weights)
 
-    chosen = np.sort(ranking[:size])
+    trials = {level: trial(level) for level in _EVIDENCE_LEVELS}
+    level = min(trials, key=lambda level: trials[level][0])
+    chosen, (_, calibration) = np.flatnonzero(is_chosen(_FOLDS, level)), trials[level]
     voters = _Voters(_restricted(counts, chosen), toxic, idf[chosen], neighbours)
     return ToxicityModel(examples.ids, vocabulary[candidates[chosen]], voters, calibration)
 
@@ -181,8 +180,10 @@ def _restricted(counts: SparseRows, columns: np.ndarray) -> SparseRows:
     return SparseRows(counts.height, counts.rows[kept], renumbered, counts.values[kept])
 
 
-def _telling_words(counts: SparseRows, toxic: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """The words that toxic examples have several times as often as others, by falling G statistic.
+def _telling_words(
+    counts: SparseRows, toxic: np.ndarray, used: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The words that toxic examples have several times as often as others, and their G statistic.
 
     In a large sample even common words differ significantly, say because toxic texts run longer.
     """
@@ -194,7 +195,9 @@ def _telling_words(counts: SparseRows, toxic: np.ndarray, used: np.ndarray) -> n
     observed = np.stack([having[:, words], sizes - having[:, words]])
     expected = observed.sum(axis=1, keepdims=True) * sizes / max(sizes.sum(), 1)
     surprise = observed * np.log(observed.clip(min=1) / expected.clip(min=1e-12))
-    return words[np.argsort(-surprise.sum(axis=(0, 1)), kind="stable")]
+    evidence = 2 * surprise.sum(axis=(0, 1))
+    strongest = np.argsort(-evidence, kind="stable")[:most]
+    return words[strongest], evidence[strongest]
 
 
 def _inverse_document_frequencies(documents: DataFrame, terms: np.ndarray) -> np.ndarray:
