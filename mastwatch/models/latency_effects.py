@@ -47,7 +47,7 @@ def adjusted_latency(events: DataFrame, penalty: float = 10, tolerance: float =
 
     with (
         Links(weights.toDF("source", "target", "weight"), tower_pull) as outward,
-        Links(weights.toDF("target", "source", "weight"), subscriber_pull) as back,
+        Links(weights.toDF("target", "source", "weight"), subscriber_pull, tower_pull) as back,
     ):
         constants = (
             tower_pull.union(back.push(subscriber_pull).selectExpr("node", "-value"))

@@ -1,11 +1,10 @@
 """Iterative computations on graphs that are held as DataFrames from start to end."""
 
 from collections.abc import Callable
-from functools import reduce
-from itertools import combinations_with_replacement, count, pairwise
+from itertools import combinations_with_replacement, count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mastwatch.functions import named
@@ -15,6 +14,7 @@ from mastwatch.session import pinned, spooled
 VECTOR = ("node", "value")
 
 _STEPS_PER_CYCLE = 10
+_TERMS = [f"term{n}" for n in range(_STEPS_PER_CYCLE + 1)]
 _MAX_CYCLES = 500
 _PASSES_BY_ID = 3
 
@@ -22,19 +22,29 @@ _PASSES_BY_ID = 3
 class Links:
     """A sparse matrix of ``source``, ``target`` and ``weight``, kept for many multiplications.
 
-    Vectors have the columns ``node`` and ``value``, and no node that ``fullest`` lacks. They are
-    broadcast if that one is small enough. Otherwise the links are partitioned once, with hubs
-    split, and only the vectors are shuffled to meet them.
+    Vectors have the columns ``node`` and ``value``, and no node that ``fullest`` or ``carried``
+    lacks. If they are small enough they are broadcast to links that lie by target; that takes no
+    shuffle, and no target has more links than such a vector has rows. Otherwise the links lie by
+    source, with hubs split, and only the vectors are shuffled to meet them.
+
+    The nodes of ``carried``, by default those of ``fullest``, keep a vector's further columns.
     """
 
-    def __init__(self, links: DataFrame, fullest: DataFrame):
-        links = pinned(links.select("source", "target", "weight"))
+    def __init__(self, links: DataFrame, fullest: DataFrame, carried: DataFrame | None = None):
+        carried = fullest if carried is None else carried
+        loops = carried.selectExpr("node", "node AS target", "0D", "true")
+        links = links.selectExpr("source", "target", "weight", "false AS carries")
+        links = pinned(links.union(loops))
+        nodes = fullest.select("node").union(carried.select("node"))
         self._salting = None
-        if not fits_broadcast(fullest):
+        if fits_broadcast(nodes.withColumns(dict.fromkeys(_TERMS, F.lit(0.0)))):
+            links = links.repartition("target")
+        else:
             self._salting = Salting(links, ["source"])
             keys = self._salting.keys
             links = self._salting.split(links).repartition(*keys).sortWithinPartitions(*keys)
         self._links = links.persist()
+        self._links.write.format("noop").mode("overwrite").save()
 
     def __enter__(self) -> "Links":
         return self
@@ -44,12 +54,13 @@ class Links:
 
     def push(self, vector: DataFrame) -> DataFrame:
         """Give each target the weighted sum of its sources' values."""
-        values = vector.selectExpr("node AS source", "value")
+        values = vector.withColumnRenamed("node", "source")
         if self._salting is None:
             flows = self._links.join(F.broadcast(values), "source")
         else:
             flows = self._salting.join(self._links, values)
-        return flows.groupBy(*named(node="target")).agg(*named(value="sum(weight * value)"))
+        kept = {name: f"sum(if(carries, {name}, 0))" for name in vector.drop(*VECTOR).columns}
+        return flows.groupBy(*named(node="target")).agg(*named(value="sum(weight * value)", **kept))
 
 
 def fixed_point(
@@ -60,29 +71,32 @@ def fixed_point(
 ) -> DataFrame:
     """Solve ``x = constants + step(x)``, where ``step`` is linear and shrinks vectors.
 
+    ``step`` must carry further columns along, as :class:`Links` do. They hold the earlier steps,
+    so that a whole cycle needs only one checkpoint.
+
     It ends when no residual exceeds ``tolerance`` times the greatest constant. Each cycle takes a
     few plain steps and then the mix of them with the least residual (restarted GMRES), for which
     only their inner products leave the cluster. Should a mix ever gain less than plain steps are
     known to, a factor of ``sure_rate`` each, those finish the job.
     """
     state = pinned(constants).selectExpr("node", "0D AS value", "value AS residual")
-    limit = tolerance * _greatest_residual(state)
-    names = [f"term{n}" for n in range(_STEPS_PER_CYCLE + 1)]
-    is_mixing = True
+    residual = _greatest_residual(state)
+    limit, is_mixing = tolerance * residual, True
     for _ in range(_MAX_CYCLES):
-        if _greatest_residual(state) <= limit:
+        if residual <= limit:
             return state.select(*VECTOR)
-        terms = _successive_steps(state, step, names)
-        weights, shrinkage = _best_mix(_inner_products(terms, names))
+        terms, products = _stored_with_products(_successive_steps(state, step))
+        weights, shrinkage = _best_mix(products)
         is_mixing = is_mixing and shrinkage <= sure_rate**_STEPS_PER_CYCLE
         if not is_mixing:
             weights = np.ones(_STEPS_PER_CYCLE)
         left_over = -np.diff([1, *weights, 0])
         state = terms.selectExpr(
             "node",
-            f"value + {_weighted_sum(weights, names[:-1])} AS value",
-            f"{_weighted_sum(left_over, names)} AS residual",
+            f"so_far + {_weighted_sum(weights, _TERMS[:-1])} AS value",
+            f"{_weighted_sum(left_over, _TERMS)} AS residual",
         )
+        residual = _greatest_residual(state)
     raise ArithmeticError(f"no convergence within {_MAX_CYCLES * _STEPS_PER_CYCLE} steps")
 
 
@@ -114,25 +128,23 @@ def _greatest_residual(state: DataFrame) -> float:
     return state.selectExpr("coalesce(max(abs(residual)), 0)").first()[0]
 
 
-def _successive_steps(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], names: list[str]
-) -> DataFrame:
-    """Per node: its value, and the residual after 0, 1, 2 ... steps under the given names."""
-    vectors = {"value": state, names[0]: state.selectExpr("node", "residual AS value")}
-    for before, after in pairwise(names):
-        vectors[after] = pinned(step(vectors[before]))
-    parts = [vector.selectExpr(*VECTOR, f"'{name}' AS name") for name, vector in vectors.items()]
-    columns = {name: f"sum(if(name = '{name}', value, 0))" for name in vectors}
-    return spooled(reduce(DataFrame.union, parts).groupBy("node").agg(*named(**columns)))
-
-
-def _inner_products(terms: DataFrame, names: list[str]) -> np.ndarray:
-    pairs = combinations_with_replacement(names, 2)
-    upper = np.zeros((len(names), len(names)))
-    upper[np.triu_indices(len(names))] = terms.selectExpr(
-        *[f"sum({left} * {right})" for left, right in pairs]
-    ).first()
-    return upper + np.triu(upper, 1).T
+def _successive_steps(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per node: its value ``so_far``, and the residual after 0, 1, 2 ... steps."""
+    vector = state.selectExpr("node", "residual AS value", "value AS so_far")
+    for name in _TERMS[:-1]:
+        vector = step(vector.withColumn(name, F.col("value")))
+    return vector.withColumnRenamed("value", _TERMS[-1])
+
+
+def _stored_with_products(terms: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Write the terms, and take their inner products on the way."""
+    pairs = combinations_with_replacement(_TERMS, 2)
+    sums = {f"{left}_{right}": f"sum({left} * {right})" for left, right in pairs}
+    observed = Observation()
+    stored = spooled(terms.observe(observed, *named(**sums)))
+    totals, upper = observed.get, np.zeros((len(_TERMS), len(_TERMS)))
+    upper[np.triu_indices(len(_TERMS))] = [totals[name] for name in sums]
+    return stored, upper + np.triu(upper, 1).T
 
 
 def _best_mix(products: np.ndarray) -> tuple[np.ndarray, float]:
