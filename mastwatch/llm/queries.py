@@ -99,5 +99,18 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return grades.select("doc_id", "kept", "expected_grade", "tail_probability", held_out)
 
 
+JOBS = (
+    exact_dedup,
+    source_mix,
+    decontamination,
+    pii_surrogates,
+    jaccard_join,
+    language_id,
+    toxicity,
+    token_counts,
+    quality_grades,
+)
+
+
 def _held_out(fold: int, folds: int) -> Column:
     return F.expr(f"crc32(string(doc_id)) % {folds} <=> {fold}").alias("held_out")
