@@ -6,12 +6,13 @@ tables. Columns that a stage doesn't use pass through it, and no documents in me
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mastwatch.files import Folder
 from mastwatch.llm.decontamination import drop_contaminated
 from mastwatch.llm.exact_dedup import drop_duplicates
 from mastwatch.llm.jaccard_join import drop_near_duplicates
 from mastwatch.llm.language_id import drop_unidentified, fit_language_model
 from mastwatch.llm.queries import read_table, standard_mix
-from mastwatch.session import spooled
+from mastwatch.session import work_folder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir)
+    """Apply the stages to ``documents``. Each result is written to the shared folder and reread.
+
+    A result is removed once the next is complete, so at most two copies of the corpus are held.
+    """
+    folder = Folder(spark, work_folder(spark, "corpus"))
+    docs, previous = read_table(spark, sf_dir), None
     for name, stage in STAGES:
-        docs = spooled(stage(spark, docs, sf_dir), name)
+        kept, table = stage(spark, docs, sf_dir), folder.claim(f"{name}-")
+        kept.write.parquet(f"{folder.path}/{table}")
+        if previous:
+            folder.discard(previous)
+        docs, previous = spark.read.schema(kept.schema).parquet(f"{folder.path}/{table}"), table
     return docs
