@@ -41,8 +41,8 @@ def replace_personal_data(
     """Rewrite names, addresses for mail and networks, phone and account numbers, and secrets.
 
     Returns ``doc_id``, the new ``text``, ``n_entities``, and ``entities``: the ``kind``, ``start``
-    and ``end`` of each surrogate, in characters from 0. No real value is returned, but the tables
-    left in the shared folder hold them, and need the same care as the input.
+    and ``end`` of each surrogate, in characters from 0. No real value is returned, but the
+    shared folder holds them until the application ends, and needs the same care as the input.
 
     An entity has one surrogate in all documents and spellings, and no two entities share one.
     Gender, script, layout and check digits fit. Card and bank numbers that fail their check are

@@ -90,10 +90,11 @@ def _propose(attempts: DataFrame, key: bytes, given_names: GivenNames) -> DataFr
             pool=f"CASE WHEN false THEN array('') {pools} END",
         ),
     )
+    # The generator is a fence: without it, later filters would each draw the candidate again.
     return (
         seeded.withColumn("model", F.expr(f"concat(value, repeat({filler}, stretch))"))
         .withColumn("drawn", F.expr(_scrambled("model")))
-        .select("kind", "value", "attempt", *named(surrogate=_well_formed()))
+        .select("kind", "value", "attempt", *named(surrogate=f"explode(array({_well_formed()}))"))
     )
 
 
