@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 from mastwatch.functions import named
 from mastwatch.llm.minhash import Banding, overlaps, text_grams
 from mastwatch.llm.rows import fetch_documents, identified, join_groups, keep_documents, sift
-from mastwatch.llm.tasks import Batches, in_batches, map_batches, map_texts, slices
+from mastwatch.llm.tasks import Batches, in_batches, map_batches, map_texts, slices, small_batches
 from mastwatch.llm.words import spaced_words
 from mastwatch.operators.graph import connected_components
 from mastwatch.schemas import BINARY, LONG
@@ -54,7 +54,8 @@ def similarity_classes(
     banding = Banding.for_recall(threshold, target_recall, max_hashes)
     columns = {"digest": BINARY, "grams": LONG, "bands": ArrayType(LONG)}
     signed = map_texts(identified(documents), columns, partial(_sign, n=n, banding=banding))
-    signed = spooled(signed.withColumn("row_id", F.monotonically_increasing_id()), "signatures")
+    with small_batches(documents.sparkSession):
+        signed = spooled(signed.withColumn("row_id", F.monotonically_increasing_id()), "signatures")
     nodes = signed.groupBy("digest").agg(
         *named(node="min(row_id)", copies="count(*)", grams="min(grams)", bands="first(bands)"),
         *named(head="min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash, row_id))"),
@@ -63,7 +64,8 @@ def similarity_classes(
 
     tiles = _tiles(documents, nodes, _blocks(nodes, block_size))
     verify = partial(_verify, n=n, threshold=threshold)
-    links = spooled(map_batches(tiles, dict.fromkeys(("node", "other", "links"), LONG), verify))
+    with small_batches(documents.sparkSession):
+        links = spooled(map_batches(tiles, dict.fromkeys(("node", "other", "links"), LONG), verify))
 
     rows = signed.select("doc_id", "text_hash", "row_id", "digest")
     return join_groups(rows, _classes(nodes, links), "digest", "row_id").select(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions import named
+from mastwatch.llm.tasks import small_batches
 from mastwatch.session import spooled
 
 DOCUMENT_KEY = "struct(doc_id, text_hash)"
@@ -89,7 +90,8 @@ def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     verdict are shuffled to meet it; the others are passed or dropped where they are read.
     """
     fate = "CASE WHEN bool_and(kept) THEN 'all' WHEN bool_or(kept) THEN 'one' ELSE 'none' END"
-    fates = spooled(verdicts.groupBy(*named(key=DOCUMENT_KEY)).agg(*named(fate=fate)), "fates")
+    with small_batches(documents.sparkSession):
+        fates = spooled(verdicts.groupBy(*named(key=DOCUMENT_KEY)).agg(*named(fate=fate)), "fates")
     counts = dict(fates.groupBy("fate").count().collect())
     usual = max("none", "all", key=lambda name: counts.get(name, 0))
     unusual = fates.where(F.col("fate") != usual)

@@ -3,6 +3,7 @@
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext, SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -19,6 +20,7 @@ from mastwatch.schemas import Columns, struct
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 2**20
 _BYTES_PER_ROW = 256
 
@@ -81,6 +83,21 @@ def map_texts(rows: DataFrame, added: Columns, work: Callable[[list[str]], Seque
     return map_batches(rows.withColumn("text", F.make_valid_utf8("text")), carried | added, run)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that this thread runs meanwhile hand Python 4 MB at a time, unless the session differs.
+
+    Executors and their Python workers keep the memory of their largest batch, by default 64 MB.
+    """
+    context = spark.sparkContext
+    before = context.getLocalProperty(_BATCH_BYTES)
+    context.setLocalProperty(_BATCH_BYTES, str(4 * _SLICE_BYTES))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_BATCH_BYTES, before)
+
+
 @lru_cache(maxsize=1)
 def _send_library(context: SparkContext) -> None:
     """Hand the library's source to Spark, so that executors need no installation of it."""
