@@ -4,7 +4,7 @@ from collections.abc import Callable
 from itertools import combinations_with_replacement, count
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions import named
@@ -85,8 +85,8 @@ def fixed_point(
     for _ in range(_MAX_CYCLES):
         if residual <= limit:
             return state.select(*VECTOR)
-        terms, products = _stored_with_products(_successive_steps(state, step))
-        weights, shrinkage = _best_mix(products)
+        terms = spooled(_successive_steps(state, step))
+        weights, shrinkage = _best_mix(_inner_products(terms))
         is_mixing = is_mixing and shrinkage <= sure_rate**_STEPS_PER_CYCLE
         if not is_mixing:
             weights = np.ones(_STEPS_PER_CYCLE)
@@ -136,15 +136,13 @@ def _successive_steps(state: DataFrame, step: Callable[[DataFrame], DataFrame])
     return vector.withColumnRenamed("value", _TERMS[-1])
 
 
-def _stored_with_products(terms: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Write the terms, and take their inner products on the way."""
+def _inner_products(terms: DataFrame) -> np.ndarray:
     pairs = combinations_with_replacement(_TERMS, 2)
-    sums = {f"{left}_{right}": f"sum({left} * {right})" for left, right in pairs}
-    observed = Observation()
-    stored = spooled(terms.observe(observed, *named(**sums)))
-    totals, upper = observed.get, np.zeros((len(_TERMS), len(_TERMS)))
-    upper[np.triu_indices(len(_TERMS))] = [totals[name] for name in sums]
-    return stored, upper + np.triu(upper, 1).T
+    upper = np.zeros((len(_TERMS), len(_TERMS)))
+    upper[np.triu_indices(len(_TERMS))] = terms.selectExpr(
+        *[f"sum({left} * {right})" for left, right in pairs]
+    ).first()
+    return upper + np.triu(upper, 1).T
 
 
 def _best_mix(products: np.ndarray) -> tuple[np.ndarray, float]:
