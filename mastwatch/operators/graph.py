@@ -137,6 +137,7 @@ def _successive_steps(state: DataFrame, step: Callable[[DataFrame], DataFrame])
 
 
 def _inner_products(terms: DataFrame) -> np.ndarray:
+    """A pass of its own, since an ``Observation`` makes later MLlib jobs of the session fail."""
     pairs = combinations_with_replacement(_TERMS, 2)
     upper = np.zeros((len(_TERMS), len(_TERMS)))
     upper[np.triu_indices(len(_TERMS))] = terms.selectExpr(
