@@ -21,9 +21,9 @@ class SparseRows:
     columns: np.ndarray
     values: np.ndarray
 
-    def normalised(self) -> "SparseRows":
-        """The vectors scaled to length 1. Zero vectors stay."""
-        lengths = np.sqrt(np.bincount(self.rows, self.values**2, self.height))
+    def normalised(self, rest: float = 0.0) -> "SparseRows":
+        """The vectors scaled to length 1, counting an entry ``rest`` that is not stored."""
+        lengths = np.sqrt(np.bincount(self.rows, self.values**2, self.height) + rest**2)
         return SparseRows(self.height, self.rows, self.columns, self.values / lengths[self.rows])
 
     def only(self, chosen: np.ndarray) -> "SparseRows":

@@ -2,11 +2,15 @@
 
 Nearness is the exact cosine of TF-IDF vectors. A few words make a long text toxic, and over all
 words its neighbours would only share its topic. So the vectors keep the words most over-represented
-in toxic examples. Cross-validation chooses how many, and calibrates the votes into probabilities.
+in toxic examples. One more dimension, which no two texts share, stands for the rest of a text.
+Without it, a single stray word would be as near to a toxic example as a tirade is.
+
+Cross-validation chooses the words and the weight of the rest, and turns votes into probabilities.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -31,6 +35,8 @@ _FOLDS = 5
 _LEAST_LIFT = 3
 # The G statistics that a word may be asked to reach.
 _EVIDENCE_LEVELS = (96, 64, 48, 32, 24, 20, 16, 12, 8)
+# The TF-IDF weights tried for the rest of a text. The words are chosen with the first.
+_REST_WEIGHTS = (6, 0, 3, 9, 12)
 _EXAMPLES_SHOWN = 3
 _TERMS_SHOWN = 5
 
@@ -38,17 +44,19 @@ _TERMS_SHOWN = 5
 class _Voters:
     """Labelled examples that vote with the square of their similarity."""
 
-    def __init__(self, counts: SparseRows, toxic: np.ndarray, idf: np.ndarray, neighbours: int):
+    def __init__(
+        self, counts: SparseRows, toxic: np.ndarray, idf: np.ndarray, rest: float, neighbours: int
+    ):
         self.toxic = np.append(toxic, False)
-        self._idf, self._neighbours = idf, neighbours
+        self._idf, self._rest, self._neighbours = idf, rest, neighbours
         self._index = BlockMaxIndex(self.vectors(counts), len(idf))
 
     def vectors(self, counts: SparseRows) -> SparseRows:
-        """TF-IDF vectors of length 1, without the terms whose IDF is set to 0."""
+        """TF-IDF vectors of length 1 with their rest, and without the terms whose IDF is 0."""
         used = self._idf[counts.columns] > 0
         values = (1 + np.log(counts.values[used])) * self._idf[counts.columns[used]]
         weighted = SparseRows(counts.height, counts.rows[used], counts.columns[used], values)
-        return weighted.normalised()
+        return weighted.normalised(self._rest)
 
     def poll(self, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The toxic share of the votes, the neighbours and their similarities.
@@ -117,18 +125,19 @@ def fit_toxicity_model(
         words, evidence = rankings[fold]
         return np.isin(candidates, words[evidence >= level])
 
-    def trial(level: float) -> tuple[float, np.ndarray]:
+    @cache
+    def trial(level: float, rest: float) -> tuple[float, np.ndarray]:
         shares = np.zeros(len(toxic))
         for fold in range(_FOLDS):
             tested, own_idf = folds == fold, idf * is_chosen(fold, level)
-            voters = _Voters(counts.only(~tested), toxic[~tested], own_idf, neighbours)
+            voters = _Voters(counts.only(~tested), toxic[~tested], own_idf, rest, neighbours)
             shares[tested] = voters.poll(voters.vectors(counts.only(tested)))[0]
         return _calibrate(shares, toxic, examples.weights)
 
-    trials = {level: trial(level) for level in _EVIDENCE_LEVELS}
-    level = min(trials, key=lambda level: trials[level][0])
-    chosen, (_, calibration) = np.flatnonzero(is_chosen(_FOLDS, level)), trials[level]
-    voters = _Voters(_restricted(counts, chosen), toxic, idf[chosen], neighbours)
+    level = min(_EVIDENCE_LEVELS, key=lambda level: trial(level, _REST_WEIGHTS[0])[0])
+    rest = min(_REST_WEIGHTS, key=lambda rest: trial(level, rest)[0])
+    chosen, (_, calibration) = np.flatnonzero(is_chosen(_FOLDS, level)), trial(level, rest)
+    voters = _Voters(_restricted(counts, chosen), toxic, idf[chosen], rest, neighbours)
     return ToxicityModel(examples.ids, vocabulary[candidates[chosen]], voters, calibration)
 
 

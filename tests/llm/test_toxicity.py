@@ -66,8 +66,8 @@ def test_the_job_separates_held_out_documents(spark, data_dirs):
     assert tested == [r for r in labelled if r["held_out"]]
     assert all(r["predicted"] == (r["score"] >= 0.7) for r in found.values())
     assert np.sign(toxic[:, None] - harmless).mean() / 2 + 0.5 > 0.95
-    assert mean(r["toxic"] for r in tested if r["predicted"]) > 0.9
-    assert mean(r["predicted"] for r in tested if r["toxic"]) > 0.75
+    assert mean(r["toxic"] for r in tested if r["predicted"]) > 0.95
+    assert mean(r["predicted"] for r in tested if r["toxic"]) > 0.85
     assert mean(r["score"] - r["toxic"] for r in tested) == pytest.approx(0, abs=0.02)
 
 
