@@ -5,10 +5,13 @@ share a bucket are candidates. Candidate pairs never become rows, since a group
 quadratically many. Instead neighbouring nodes are packed into blocks of bounded size, and two
 blocks with a bucket in common make a tile. Every candidate pair lies in exactly one tile, where it
 is verified on the full n-gram sets; only link counts and a spanning forest come out.
+
+Where only the classes are wanted, tiles of nodes that are already known to be connected are left
+out. A group of near copies then costs time in proportion to its size, and no class changes.
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
 
@@ -26,7 +29,9 @@ from mastwatch.operators.graph import connected_components
 from mastwatch.schemas import BINARY, LONG
 from mastwatch.session import spooled
 
-_GRAMS_PER_PLACE = 512
+_CANDIDATE = ("node", "grams", "anchor", "buckets")
+# The room that some texts take in a block. A long text counts as several.
+_PLACES = "sum(greatest(grams / 512, 1))"
 _TILES_PER_TASK = 4
 
 
@@ -37,13 +42,15 @@ def similarity_classes(
     target_recall: float = 0.9999,
     max_hashes: int = 200,
     block_size: int = 1024,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of ``n`` consecutive words have a similarity of ``threshold``.
 
     Words stand between blanks and are compared in lower case. A pair right at the threshold is
     found with the chance ``target_recall``, closer ones more often; no false link is ever made.
     ``block_size`` bounds the texts that a task holds, long ones counting as several, and does not
-    change the result.
+    change the result. Without ``count_links`` there is no ``n_links``, which spares comparing all
+    pairs of a large group.
 
     Returns for every row ``doc_id``, ``class_id`` (the least id connected to it by links),
     ``n_links`` (the other rows similar to it, copies included), ``class_size``, ``kept`` (true for
@@ -62,24 +69,29 @@ def similarity_classes(
     )
     nodes = spooled(nodes, "distinct-texts")
 
-    tiles = _tiles(documents, nodes, _blocks(nodes, block_size))
-    verify = partial(_verify, n=n, threshold=threshold)
-    with small_batches(documents.sparkSession):
-        links = spooled(map_batches(tiles, dict.fromkeys(("node", "other", "links"), LONG), verify))
+    def verified(blocks: DataFrame) -> DataFrame:
+        tiles, verify = _tiles(documents, nodes, blocks), partial(_verify, n=n, threshold=threshold)
+        found = map_batches(tiles, dict.fromkeys(("node", "other", "links"), LONG), verify)
+        with small_batches(documents.sparkSession):
+            return spooled(found, "links")
+
+    blocks = _blocks(_candidates(nodes).withColumn("side", F.lit(None).cast(LONG)), block_size)
+    links = verified(blocks) if count_links else _spanning_links(blocks, verified, block_size)
 
     rows = signed.select("doc_id", "text_hash", "row_id", "digest")
-    return join_groups(rows, _classes(nodes, links), "digest", "row_id").select(
+    classes = join_groups(rows, _classes(nodes, links), "digest", "row_id").select(
         "doc_id",
         *named(class_id="head.doc_id"),
         *("n_links", "class_size"),
         *named(kept="row_id = head.row_id"),
         "text_hash",
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """The one row with the least id from each class of similar texts, with all its columns."""
-    return keep_documents(documents, similarity_classes(documents, n, threshold))
+    return keep_documents(documents, similarity_classes(documents, n, threshold, count_links=False))
 
 
 def _sign(texts: list[str], n: int, banding: Banding) -> Sequence:
@@ -88,12 +100,8 @@ def _sign(texts: list[str], n: int, banding: Banding) -> Sequence:
     return digests, np.diff(bounds), banding.hashes(grams, bounds).tolist()
 
 
-def _blocks(nodes: DataFrame, block_size: int) -> DataFrame:
-    """The nodes that share a bucket, each with those ``buckets`` and its ``block``.
-
-    Any packing is correct. Packing by the least node two buckets away keeps tiles few. A group is
-    cut into parts that fit a task, and into enough for its tiles to fill its share of all tasks.
-    """
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """The nodes that share ``buckets``. The least node two buckets away is their ``anchor``."""
     placed = nodes.select("node", "grams", *named(anchor="node", buckets="bands"))
     for _ in range(2):
         entries = placed.select("node", "grams", "anchor", F.explode("buckets").alias("bucket"))
@@ -103,22 +111,60 @@ def _blocks(nodes: DataFrame, block_size: int) -> DataFrame:
         met = join_groups(likely.select("bucket", "node", "grams"), shared, "bucket", "node")
         summary = named(anchor="min(anchor)", buckets="collect_list(bucket)")
         placed = spooled(met.groupBy("node", "grams").agg(*summary), "candidates")
+    return placed
+
+
+def _blocks(candidates: DataFrame, block_size: int) -> DataFrame:
+    """Add each candidate's ``block``, and which ``part`` of its anchor's group that is.
+
+    Any packing is correct, but packing by anchor keeps tiles few. A group is cut into parts that
+    fit a task, and into enough for its tiles to fill its share of all tasks.
+    """
+    tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles_due = f"count(*) * {_TILES_PER_TASK * tasks} / {max(candidates.count(), 1)}"
+    parts = f"greatest(ceil({_PLACES} / {block_size}), floor(sqrt(2 * {tiles_due})))"
+    anchors = spooled(candidates.groupBy("anchor").agg(*named(parts=parts, members="count(*)")))
+    placed = join_groups(candidates, anchors, "anchor", "node")
+    placed = placed.select(*_CANDIDATE, "side", *named(part="pmod(xxhash64(node), parts)"))
+    return spooled(placed.withColumn("block", F.xxhash64("anchor", "part")), "blocks")
+
+
+def _spanning_links(
+    blocks: DataFrame, verified: Callable[[DataFrame], DataFrame], block_size: int
+) -> DataFrame:
+    """Enough links to connect whatever all links would.
 
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles_due = f"count(*) * {_TILES_PER_TASK * tasks} / {max(placed.count(), 1)}"
-    to_fit = f"ceil(sum(greatest(grams / {_GRAMS_PER_PLACE}, 1)) / {block_size})"
-    parts = f"greatest({to_fit}, floor(sqrt(2 * {tiles_due})))"
-    anchors = spooled(placed.groupBy("anchor").agg(*named(parts=parts, members="count(*)")))
-    block = named(block="xxhash64(anchor, pmod(xxhash64(node), parts))")
-    return spooled(join_groups(placed, anchors, "anchor", "node").select("node", "buckets", *block))
+    First one part of each group meets all its candidates, which connects most of a group of near
+    copies. Then the other nodes meet theirs, except within one large component.
+    """
+    links = verified(blocks.withColumn("side", F.expr("if(part > 0, 0L, NULL)")))
+    rest = blocks.where("part > 0").select(*_CANDIDATE)
+    if rest.isEmpty():
+        return links
+    rest = spooled(connected_components(rest, links), "unsettled")
+    summary = named(side=f"if(2 * {_PLACES} >= {block_size}, component, NULL)", members="count(*)")
+    rest = join_groups(rest, spooled(rest.groupBy("component").agg(*summary)), "component", "node")
+    # No node is negative, so a large component gets blocks of its own.
+    rest = spooled(rest.withColumn("anchor", F.expr("coalesce(-1 - side, anchor)")), "candidates")
+    return links.union(verified(_blocks(rest, block_size)))
 
 
 def _tiles(documents: DataFrame, nodes: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each candidate's text, once for every block in which it has a candidate, sorted by tile."""
-    entries = blocks.select("node", "block", F.explode("buckets").alias("bucket"))
-    reach = entries.groupBy("bucket").agg(*named(reach="collect_set(block)", members="count(*)"))
+    """Each candidate's text, once for every block in which it has a candidate, sorted by tile.
+
+    Blocks of the same ``side`` don't meet. A block without a side meets all, and itself.
+    """
+    entries = blocks.select("node", "block", "side", F.explode("buckets").alias("bucket"))
+    entries = entries.withColumn("cell", F.xxhash64("bucket", "side"))
+    opposite = "flatten(filter(sides, other -> (other.side = side) IS NOT TRUE).blocks)"
+    reach = (
+        entries.groupBy("bucket", "side", "cell")
+        .agg(*named(blocks="collect_set(block)", members="count(*)"))
+        .select("*", *named(sides="collect_list(struct(side, blocks)) OVER (PARTITION BY bucket)"))
+        .select("cell", "members", *named(reach=opposite))
+    )
     wanted = (
-        join_groups(entries, spooled(reach), "bucket", "node")
+        join_groups(entries, spooled(reach).where("size(reach) > 0"), "cell", "node")
         .groupBy("node", "block")
         .agg(*named(reach="array_distinct(flatten(collect_list(reach)))"))
         .join(nodes, "node")

@@ -3,14 +3,16 @@
 import numpy as np
 import pytest
 
-from mastwatch.llm import queries
+from mastwatch.llm import jaccard_join, queries
 from mastwatch.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from mastwatch.llm.minhash import Banding, overlaps
 from tests.checks import grouped, rows
 from tests.llm.corpora import LONG_TEXT, by_id, changed, documents, odd_documents, prose, stored
 
 
-def _assert_like_brute_force(found: dict, texts: list[str], n: int = 5, threshold: float = 0.8):
+def _assert_like_brute_force(
+    found: dict, texts: list[str], n: int = 5, threshold: float = 0.8, count_links: bool = True
+):
     words = [text.lower().split() for text in texts]
     sets = [{hash(tuple(w[k : k + n])) for k in range(max(1, len(w) - n + 1))} for w in words]
     links, classes = [0] * len(texts), list(range(len(texts)))
@@ -22,10 +24,12 @@ def _assert_like_brute_force(found: dict, texts: list[str], n: int = 5, threshol
                 links[a], links[b] = links[a] + 1, links[b] + 1
                 merged = classes[a], classes[b]
                 classes = [min(merged) if own in merged else own for own in classes]
-    fields = ("class_id", "n_links", "class_size", "kept")
+    fields = ("class_id", "class_size", "kept")
     assert [tuple(found[a][name] for name in fields) for a in range(len(texts))] == [
-        (own, links[a], classes.count(own), own == a) for a, own in enumerate(classes)
+        (own, classes.count(own), own == a) for a, own in enumerate(classes)
     ]
+    if count_links:
+        assert [found[a]["n_links"] for a in range(len(texts))] == links
 
 
 def test_the_job_finds_every_link(spark, data_dirs):
@@ -34,14 +38,31 @@ def test_the_job_finds_every_link(spark, data_dirs):
     _assert_like_brute_force(found, [record["text"] for record in records])
 
 
-@pytest.mark.parametrize("block_size", [8, 1024])
-def test_dense_groups_chains_and_shared_passages(strained, block_size):
+@pytest.mark.parametrize(("block_size", "count_links"), [(8, True), (1024, True), (2, False)])
+def test_dense_groups_chains_and_shared_passages(strained, block_size, count_links):
     base, passage, running = prose("base", 120), prose("shared", 60), prose("chain", 600).split()
     texts = [changed(base, n % 4, n) for n in range(200)] + [base.upper()] * 300
     texts += [" ".join(running[start : start + 100]) for start in range(0, 500, 8)][::-1]
     texts += [f"{passage} {prose(n, 5 + n)}" for n in range(40)]
-    found = similarity_classes(documents(strained, texts), block_size=block_size)
-    _assert_like_brute_force(by_id(found), texts)
+    corpus = documents(strained, texts)
+    found = similarity_classes(corpus, block_size=block_size, count_links=count_links)
+    _assert_like_brute_force(by_id(found), texts, count_links=count_links)
+
+
+def test_classes_alone_move_each_text_of_a_large_group_a_few_times(spark, monkeypatch):
+    moved, tiles = [], jaccard_join._tiles
+
+    def counted(*arguments):
+        made = tiles(*arguments)
+        moved.append(made.count())
+        return made
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    texts = [changed(prose("base", 200), 1, n) for n in range(2000)]
+    found = similarity_classes(documents(spark, texts), block_size=16, count_links=False)
+    assert "n_links" not in found.columns
+    assert {(row["class_id"], row["class_size"]) for row in rows(found)} == {(0, 2000)}
+    assert sum(moved) < 4 * len(texts)
 
 
 def test_the_threshold_is_inclusive_and_repeats_within_a_text_count_once(spark):
