@@ -1,7 +1,10 @@
 """Helpers that fetch rows from Spark and DuckDB and compare them."""
 
 import math
+import uuid
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import duckdb
@@ -49,6 +52,22 @@ def stated(name: str, data_dir: str) -> list[dict]:
         return as_rows(database.sql(sql.statement(name)).to_arrow_table())
 
 
+@contextmanager
+def finished_stages(spark) -> Iterator[list]:
+    """Gives a list that ends up with the metrics of the stages that the block has run."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty(120_000)
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    stages.extend(map(engine.statusStore().lastStageAttempt, filter(tracker.getStageInfo, numbers)))
+
+
 def grouped(records: list[dict], *keys: str) -> dict[tuple, list[dict]]:
     """The records by the values of some keys."""
     groups = defaultdict(list)

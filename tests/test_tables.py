@@ -25,9 +25,12 @@ from mastwatch.schemas import LONG, STRING, SUBSCRIBERS, TIMESTAMP
 from mastwatch.session import concurrently
 from mastwatch.sinks.lake import BY_PUBLISH_DATE, LAYERS, Lake
 from mastwatch.sinks.table import ConcurrentChange, Load, Table, VerificationError
+from mastwatch.sources.messages import Inbox
 from mastwatch.sources.text_archive import write_lines
+from mastwatch.streaming.medallion import start_live_job
+from mastwatch.streaming.runner import Runner, await_all
 from tests.builders import DAY, at, delivery, enriched, event, frame, messages, stored
-from tests.checks import column, grouped, rows, runs, stated
+from tests.checks import column, finished_stages, grouped, rows, runs, stated
 
 COLUMNS = {"subscriber_id": STRING, "publish_ts": TIMESTAMP}
 FIRST_DATE, SECOND_DATE = date(2025, 3, 3), date(2025, 3, 4)
@@ -166,6 +169,36 @@ def test_compaction_merges_only_crowded_dates(table, calls):
     assert (content(table), table.folders([str(SECOND_DATE)])) == ("aabc", untouched)
 
 
+def test_compaction_writes_without_a_sort(spark, table, calls):
+    for subscribers, day in [("a", 0), ("b", 0), ("c", 1), ("d", 1)]:
+        table.append(calls(subscribers, day))
+    before = sorted(table.scan().collect())
+    with finished_stages(spark) as stages:
+        compact(table)
+    assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords()] == [0, 0]
+    assert sorted(table.scan().collect()) == before
+
+
+def archived(spark, folder: Path, deliveries: list[dict]) -> Table:
+    inbox, lake = Inbox(spark, f"{folder}/inbox"), Lake(spark, f"{folder}/lake")
+    inbox.deliver(messages(spark, *deliveries).coalesce(1))
+    await_all(*start_live_job(inbox.stream(), lake, Runner(f"{folder}/checkpoints"), ["bronze"]))
+    return lake["bronze"]
+
+
+def test_a_batch_that_spans_midnight_is_written_without_a_sort(spark, tmp_path):
+    with finished_stages(spark) as stages:
+        archived(spark, tmp_path, [delivery(n % 2 * DAY) for n in range(40)])
+    assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords()] == [0, 0]
+
+
+def test_a_batch_of_many_mixed_dates_gives_one_file_for_each(spark, tmp_path):
+    deliveries = [delivery(n % 9 * DAY) for n in range(40)]
+    found = archived(spark, tmp_path, deliveries).scan().select("delivery_id", "publish_date")
+    expected = [(row["delivery_id"], row["publish_ts"].date()) for row in deliveries]
+    assert (sorted(found.collect()), len(found.inputFiles())) == (expected, 9)
+
+
 def test_compaction_does_not_switch_to_files_with_other_rows(table, calls, monkeypatch):
     table.append(calls("a"))
     table.append(calls("b"))
